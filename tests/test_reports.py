@@ -1,0 +1,18 @@
+from __future__ import annotations
+
+import pytest
+
+from starmart.plans import reports
+from starmart.plans import sql as oracle
+from starmart.sources.store import read_star
+from oracle import assert_same_rows
+
+
+@pytest.mark.parametrize("name", ["craftsman_report", "customer_report", "orders_report", "order_detail"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_report_matches_duckdb(spark, data_root, name, folder):
+    path = str(data_root / folder)
+    star = read_star(spark, path)
+    df = getattr(reports, name)(star)
+    n = assert_same_rows(df, oracle.load(name), path)
+    assert n > 0
