@@ -33,6 +33,7 @@ def build_session(
     app_name: str = "starmart",
     shuffle_partitions: int | None = None,
     extra: dict[str, str] | None = None,
+    driver_memory: str | None = None,
 ) -> SparkSession:
     """Create or reuse a session with the recommended settings."""
     builder = SparkSession.builder.appName(app_name)
@@ -40,6 +41,8 @@ def build_session(
         builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.ui.enabled"] = "false"
+    if driver_memory:
+        conf["spark.driver.memory"] = driver_memory
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
