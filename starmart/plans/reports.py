@@ -16,6 +16,7 @@ seller when it is skewed.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,11 +66,12 @@ def _order_columns() -> list:
     ]
 
 
-def _restrict(detail: DataFrame, keys: DataFrame | None) -> DataFrame:
-    """Keep detail rows whose key columns appear in ``keys`` (a semi-join)."""
-    if keys is None:
-        return detail
-    return detail.join(keys, [c for c in keys.columns], "left_semi")
+Restrict = Callable[[DataFrame], DataFrame]
+
+
+def _restrict(detail: DataFrame, restrict: Restrict | None) -> DataFrame:
+    """Apply an optional restriction (for example a semi-join to changed keys) to detail rows."""
+    return detail if restrict is None else restrict(detail)
 
 
 def craftsman_detail(star: Star, as_of: dt.date = AS_OF) -> DataFrame:
@@ -84,14 +86,14 @@ def craftsman_detail(star: Star, as_of: dt.date = AS_OF) -> DataFrame:
     )
 
 
-def craftsman_report(star: Star, as_of: dt.date = AS_OF, keys: DataFrame | None = None) -> DataFrame:
+def craftsman_report(star: Star, as_of: dt.date = AS_OF, restrict: Restrict | None = None) -> DataFrame:
     """Seller by month report.
 
-    ``keys`` optionally limits the report to some sellers (a ``craftsman_id``
-    frame) or seller months (``craftsman_id``, ``report_period``); incremental
-    refreshes use it to recompute only what changed.
+    ``restrict`` optionally limits the order rows before aggregation (for
+    example to some sellers or seller months); incremental refreshes use it to
+    recompute only what changed.
     """
-    detail = _restrict(craftsman_detail(star, as_of), keys)
+    detail = _restrict(craftsman_detail(star, as_of), restrict)
     agg = detail.groupBy("craftsman_id", "report_period").agg(
         *partial_order_measures(
             [F.sum("customer_age").alias("_age_sum"), F.count("customer_age").alias("_age_n")]
@@ -112,9 +114,13 @@ def craftsman_report(star: Star, as_of: dt.date = AS_OF, keys: DataFrame | None
     )
 
 
-def customer_report(star: Star, keys: DataFrame | None = None) -> DataFrame:
-    """Buyer by month report; ``keys`` limits it to some buyers or buyer months."""
-    detail = _restrict(_facts_with_products(star).select(*_order_columns()), keys)
+def customer_report(star: Star, as_of: dt.date = AS_OF, restrict: Restrict | None = None) -> DataFrame:
+    """Buyer by month report; ``restrict`` limits the order rows before aggregation.
+
+    No buyer measure depends on the reporting date; ``as_of`` is accepted so
+    both marts share one refresh routine.
+    """
+    detail = _restrict(_facts_with_products(star).select(*_order_columns()), restrict)
     agg = detail.groupBy("customer_id", "report_period").agg(
         *partial_order_measures(
             [F.mode("craftsman_id", deterministic=True).alias("top_craftsman_id")]
