@@ -1,0 +1,59 @@
+"""Linking buyer records of several systems into persons.
+
+Records that share a source id, or whose emails are equal once trimmed and
+lower-cased, belong to the same person, transitively.  That is a connected
+components problem on a bipartite graph of records and keys (ids, emails).
+
+It is solved with min-label propagation written as grouped aggregates and
+joins: every record starts with its own id as label; each round, every key
+takes the smallest label of its records, every record takes the smallest
+label of its keys, and then jumps to the label of its label (pointer
+jumping), which shortens long chains geometrically.  Rounds repeat until no
+label changes; each round is checkpointed to cut the lineage.  Key-level
+minima are partial aggregates, so a key shared by very many records is
+combined map-side rather than in one task.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starmart.session import checkpoint_dir
+
+
+def normalized_email(email) -> F.Column:
+    return F.lower(F.trim(email))
+
+
+def connected_labels(records: DataFrame, record_key: list[str], start: str, keys: list[str]) -> DataFrame:
+    """Smallest ``start`` value of each record's component.
+
+    ``records`` has one row per record (``record_key`` columns), an orderable
+    ``start`` label column, and one column per linking key in ``keys``; rows
+    sharing a non-null value in any key column are linked.
+    """
+    checkpoint_dir(records.sparkSession)
+    labels = records.select(*record_key, *keys, F.col(start).alias("label")).checkpoint(eager=True)
+    while True:
+        hubs = [
+            labels.where(F.col(k).isNotNull()).groupBy(k).agg(F.min("label").alias(f"_h{i}"))
+            for i, k in enumerate(keys)
+        ]
+        step = labels
+        for i, (k, hub) in enumerate(zip(keys, hubs)):
+            step = step.join(hub, k, "left")
+        proposed = F.least("label", *[F.col(f"_h{i}") for i in range(len(keys))])
+        step = step.select(*record_key, *keys, "label", proposed.alias("_next"))
+        # Pointer jumping: a record whose proposed label is L also takes the
+        # smallest label proposed by the records currently labelled L, which
+        # lie in the same component.
+        jump = step.groupBy(F.col("label").alias("_from")).agg(F.min("_next").alias("_to"))
+        step = step.join(jump, step["_next"] == jump["_from"], "left").select(
+            *record_key, *keys, "label", F.least("_next", F.coalesce("_to", "_next")).alias("_next")
+        )
+        step = step.checkpoint(eager=True)
+        changed = step.where(F.col("_next") < F.col("label")).limit(1).count()
+        labels = step.select(*record_key, *keys, F.col("_next").alias("label"))
+        if changed == 0:
+            return labels

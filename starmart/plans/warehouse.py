@@ -198,9 +198,16 @@ def warehouse_store(spark: SparkSession, root: str, seed_folder: str | None = No
     return TableStore(spark, root, seeds)
 
 
-def stage_batch(store: TableStore, sources: dict[str, DataFrame]) -> int:
-    """Write the classified batch and its quarantine side table; returns the batch version."""
-    classified = quality.classify_batch(conform.union_sources(sources))
+def stage_batch(
+    store: TableStore, sources: dict[str, DataFrame] | None, conformed: DataFrame | None = None
+) -> int:
+    """Write the classified batch and its quarantine side table; returns the batch version.
+
+    The batch is the distinct conformed rows of ``sources``, or ``conformed``
+    rows given directly (already in the 19-column order shape).
+    """
+    union = conformed.select(*schemas.WIDE_COLUMNS).distinct() if conformed is not None else conform.union_sources(sources)
+    classified = quality.classify_batch(union)
     version = store.write(BATCH_TABLE, classified)
     staged = store.read(BATCH_TABLE, schema=None, version=version)
     store.write(QUARANTINE_TABLE, quality.quarantine_rows(staged))
@@ -214,19 +221,24 @@ def load_warehouse(
     load_ts: dt.datetime = LOAD_TS,
     strict: bool = False,
     on_step: Callable[[str], None] | None = None,
+    conformed: DataFrame | None = None,
+    from_versions: dict[str, int] | None = None,
 ) -> LoadOutcome:
     """Load one source batch into the star held by ``store``.
 
     ``strict`` refuses the whole batch (raising :class:`LoadRejected` with the
     count of rows per broken rule) when any row breaks a rule; otherwise
     rule-breaking rows are set aside and the rest is loaded.  ``on_step`` is
-    called with each step's name after it is durably written.
+    called with each step's name after it is durably written.  ``conformed``
+    replaces ``sources`` with rows already in the order shape, and
+    ``from_versions`` names the table versions to start from (by default the
+    current ones).
     """
     jpath = _journal_path(load_ts)
     journal = store.get_json(jpath)
     if journal is None:
-        base = {t: store.current_version(t) for t in STAR_TABLES}
-        empty = {t: not store.exists(t) for t in STAR_TABLES}
+        base = dict(from_versions) if from_versions else {t: store.current_version(t) for t in STAR_TABLES}
+        empty = {t: base[t] == 0 and t not in store.seeds for t in STAR_TABLES}
         star0 = {
             t: (store.read(t, version=base[t]) if not empty[t] else None) for t in STAR_TABLES
         }
@@ -257,7 +269,7 @@ def load_warehouse(
             on_step(step)
 
     if "stage" not in journal["steps"]:
-        version = stage_batch(store, sources)
+        version = stage_batch(store, sources, conformed)
         if strict:
             classified = store.read(BATCH_TABLE, schema=None, version=version)
             if classified.where(F.size("_reasons") > 0).limit(1).count() > 0:
