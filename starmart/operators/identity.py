@@ -9,7 +9,7 @@ joins: every record starts with its own id as label; each round, every key
 takes the smallest label of its records, every record takes the smallest
 label of its keys, and then jumps to the label of its label (pointer
 jumping), which shortens long chains geometrically.  Rounds repeat until no
-label changes; each round is checkpointed to cut the lineage.  Key-level
+label changes; each round is staged as Parquet to cut the lineage.  Key-level
 minima are partial aggregates, so a key shared by very many records is
 combined map-side rather than in one task.
 """
@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.session import checkpoint_dir
+from starmart.session import stage
 
 
 def normalized_email(email) -> F.Column:
@@ -33,8 +33,7 @@ def connected_labels(records: DataFrame, record_key: list[str], start: str, keys
     ``start`` label column, and one column per linking key in ``keys``; rows
     sharing a non-null value in any key column are linked.
     """
-    checkpoint_dir(records.sparkSession)
-    labels = records.select(*record_key, *keys, F.col(start).alias("label")).checkpoint(eager=True)
+    labels = stage(records.select(*record_key, *keys, F.col(start).alias("label")), "labels")
     while True:
         hubs = [
             labels.where(F.col(k).isNotNull()).groupBy(k).agg(F.min("label").alias(f"_h{i}"))
@@ -52,7 +51,7 @@ def connected_labels(records: DataFrame, record_key: list[str], start: str, keys
         step = step.join(jump, step["_next"] == jump["_from"], "left").select(
             *record_key, *keys, "label", F.least("_next", F.coalesce("_to", "_next")).alias("_next")
         )
-        step = step.checkpoint(eager=True)
+        step = stage(step, "labels")
         changed = step.where(F.col("_next") < F.col("label")).limit(1).count()
         labels = step.select(*record_key, *keys, F.col("_next").alias("label"))
         if changed == 0:

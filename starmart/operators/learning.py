@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from starmart.defaults import AS_OF
 from starmart.functions.scalar import age_years, days_between, month_label
+from starmart.session import stage
 
 Star = dict[str, DataFrame]
 
@@ -79,7 +80,7 @@ class _CategoryMedian:
     name = "category_median"
 
     def fit(self, train: DataFrame):
-        self.by_type = _median(train, ["product_type"]).checkpoint(eager=True)
+        self.by_type = stage(_median(train, ["product_type"]), "medians")
         self.fallback = _GlobalMedian().fit(train).value
         return self
 
@@ -131,7 +132,7 @@ def predict_completion_days(
     as_of: dt.date = AS_OF,
 ) -> DataFrame:
     """Predicted days to complete for completed orders created on or after ``split``."""
-    examples = completion_examples(star, as_of).checkpoint(eager=True)
+    examples = stage(completion_examples(star, as_of), "examples")
     train = examples.where(F.col("order_created_date") < F.lit(split))
     month = split.month - validation_months
     validate_from = dt.date(split.year + (month - 1) // 12, (month - 1) % 12 + 1, 1)

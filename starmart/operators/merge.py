@@ -21,7 +21,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.session import checkpoint_dir
+from starmart.session import stage
 
 
 def assign_surrogate_keys(
@@ -35,19 +35,19 @@ def assign_surrogate_keys(
 
     A global ``row_number`` would run in a single task, and
     ``monotonically_increasing_id`` depends on partitioning.  Instead the rows
-    are range-partitioned on the ordering columns and checkpointed, which fixes
-    each row's partition; each partition is counted (one number per partition
+    are range-partitioned on the ordering columns and staged with their partition
+    number, which fixes each row's partition; each partition is counted (one number per partition
     reaches the driver), and an id is the partition's offset plus the row's
     number within its partition.  The result equals a global rank, so a rerun
     over the same rows gives the same ids, whatever the cluster layout.
     """
     spark = rows.sparkSession
-    checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        rows.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order_by])
-        .withColumn("_pid", F.spark_partition_id())
-        .checkpoint(eager=True)
+    ranged = stage(
+        rows.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order_by]).withColumn(
+            "_pid", F.spark_partition_id()
+        ),
+        "ranked",
     )
     counts = {r["_pid"]: r["n"] for r in ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect()}
     offsets, acc = [], start

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart import schemas
-from starmart.session import checkpoint_dir
+from starmart.session import stage
 
 STATUSES = schemas.STATUSES
 
@@ -295,10 +295,9 @@ def classify_batch(batch: DataFrame) -> DataFrame:
     conflicting when its seller, buyer, product or order key appears with two
     or more attribute sets among those rows.
     """
-    # Checkpointing stages the batch once and cuts the row-rule expressions out
-    # of the plan, so the conflict joins below see a plain array column.
-    checkpoint_dir(batch.sparkSession)
-    flagged = row_reasons(batch).checkpoint(eager=True)
+    # Staging computes the batch once and cuts the row-rule expressions out of
+    # the plan, so the conflict joins below see a plain array column.
+    flagged = stage(row_reasons(batch), "batch")
     clean = flagged.where(F.size("_reasons") == 0)
     marked = flagged
     for i, (key, attrs) in enumerate(CONFLICT_RULES):

@@ -44,7 +44,7 @@ from starmart.defaults import AS_OF, PREVIOUS_WATERMARK, REFRESH_TS
 from starmart.functions.scalar import WATERMARK_FLOOR, month_label
 from starmart.operators.merge import assign_surrogate_keys
 from starmart.plans import reports
-from starmart.session import new_run_dir
+from starmart.session import new_run_dir, stage
 from starmart.sources.store import TableStore, read_star
 
 Star = dict[str, DataFrame]
@@ -252,19 +252,20 @@ def refresh_mart(
     spark = store.spark
     mart = store.read_or_empty(spec.mart, spec.schema)
     log = store.read_or_empty(spec.log, schemas.LOAD_LOG)
-    w = read_watermark(log)
+    w = read_watermark(log) if store.exists(spec.log) else WATERMARK_FLOOR
 
-    delta = detect_changes(star, w, spec.dimensions).checkpoint(eager=True)
-    changed = delta.count()
-    groups = classify_delta(delta, mart, spec.entity).checkpoint(eager=True)
-    recomputed = spec.build(star, as_of, restrict=recompute_scope(groups, spec)).checkpoint(eager=True)
+    delta = stage(detect_changes(star, w, spec.dimensions), "delta")
+    summary = delta.agg(F.count(F.lit(1)).alias("n"), F.max("_max_stamp").alias("newest")).first()
+    changed = summary["n"]
+    groups = stage(classify_delta(delta, mart, spec.entity), "groups")
+    recomputed = stage(spec.build(star, as_of, restrict=recompute_scope(groups, spec)), "recomputed")
     updated = apply_mart_delta(mart, recomputed, spec)
     version = store.write(spec.mart, updated, sort_within=["report_period", spec.entity])
     if on_step:
         on_step("mart")
 
-    w_out = advance_watermark(delta, now)
-    next_id = (log.agg(F.max("id")).first()[0] or 0) + 1
+    w_out = summary["newest"] if summary["newest"] is not None else now
+    next_id = ((log.agg(F.max("id")).first()[0] or 0) if store.exists(spec.log) else 0) + 1
     row = spark.createDataFrame([(next_id, w_out)], schemas.LOAD_LOG)
     store.write(spec.log, log.unionByName(row).coalesce(1))
     if on_step:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for.  AQE re-plans joins at run time from
 # measured sizes (broadcast only below the threshold, split skewed partitions),
@@ -84,3 +84,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder for one job run under the shared folder."""
     return f"{checkpoint_dir(spark)}/starmart/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Compute ``df`` once, store it as Parquet under the shared folder, and read it back.
+
+    This cuts the lineage as ``checkpoint()`` does, but computes the plan a
+    single time (a reliable checkpoint of an unpersisted frame computes it
+    twice), and the re-read frame carries real file sizes, so adaptive
+    execution can judge whether it is small enough to broadcast.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

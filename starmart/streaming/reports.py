@@ -29,7 +29,7 @@ from starmart.defaults import AS_OF
 from starmart.functions.measures import status_counts
 from starmart.functions.scalar import age_years, days_between, month_label
 from starmart.plans import incremental, reports
-from starmart.session import new_run_dir
+from starmart.session import new_run_dir, stage
 from starmart.sources.store import TableStore, read_star, table_path
 from starmart.streaming.feeds import stream_table
 
@@ -165,9 +165,7 @@ def start_craftsman_mart(
             .withColumn("kind", F.lit("new"))
             .withColumn("delta_orders", F.lit(0))
         )
-        recomputed = spec.build(current, as_of, restrict=incremental.recompute_scope(groups, spec)).checkpoint(
-            eager=True
-        )
+        recomputed = stage(spec.build(current, as_of, restrict=incremental.recompute_scope(groups, spec)), "recomputed")
         mart = store.read_or_empty(spec.mart, spec.schema)
         store.write(spec.mart, incremental.apply_mart_delta(mart, recomputed, spec))
 
