@@ -89,19 +89,26 @@ def check_primary_keys(star: dict[str, DataFrame]) -> DataFrame:
 
 
 def duplicate_natural_keys(star: dict[str, DataFrame]) -> DataFrame:
-    """Natural keys held by more than one row, with the ids holding them."""
+    """Natural keys held by more than one row, with the ids holding them.
+
+    Keys are counted first (a partial aggregate), and ids are collected only
+    for the few keys held twice, so no list is built for the billions of keys
+    held once.
+    """
     parts = []
     for table, keys in schemas.NATURAL_KEYS.items():
         id_col = schemas.STAR_ID[table]
-        grouped = star[table].groupBy(*keys).agg(
-            F.sort_array(F.collect_list(id_col)).alias("row_ids"),
-            F.count(F.lit(1)).alias("rows"),
-        )
-        parts.append(
-            grouped.where(F.col("rows") > 1).select(
-                F.lit(table).alias("table_name"), "row_ids", "rows"
-            )
+        df = star[table]
+        repeated = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
+        # Null-safe key match, so the semi-join agrees with the grouping above.
+        rep = repeated.select(*[F.col(k).alias(f"_r_{k}") for k in keys])
+        match = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys])
+        grouped = (
+            df.join(rep, match, "left_semi")
+            .groupBy(*keys)
+            .agg(F.sort_array(F.collect_list(id_col)).alias("row_ids"), F.count(F.lit(1)).alias("rows"))
         )
+        parts.append(grouped.select(F.lit(table).alias("table_name"), "row_ids", "rows"))
     return _union(parts)
 
 
