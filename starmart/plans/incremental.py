@@ -170,13 +170,16 @@ def detect_changes(star: Star, watermark: dt.datetime, dimensions: tuple[str, ..
 
 def classify_delta(delta: DataFrame, mart_keys: DataFrame, entity: str) -> DataFrame:
     """Changed (entity, month) groups with ``kind`` 'existing' or 'new' and their delta size."""
-    groups = delta.groupBy(entity, *GROUP).agg(F.count(F.lit(1)).alias("delta_orders"))
+    groups = delta.groupBy(entity, *GROUP).agg(
+        F.count(F.lit(1)).alias("delta_orders"), F.max("_max_stamp").alias("_newest")
+    )
     known = mart_keys.select(entity, *GROUP).distinct().withColumn("_known", F.lit(True))
     return groups.join(known, [entity, *GROUP], "left").select(
         entity,
         *GROUP,
         F.when(F.col("_known"), "existing").otherwise("new").alias("kind"),
         "delta_orders",
+        "_newest",
     )
 
 
@@ -250,23 +253,33 @@ def refresh_mart(
 ) -> RefreshResult:
     """Bring the mart in ``store`` up to date with ``star``; see the module text."""
     spark = store.spark
+    has_mart = store.exists(spec.mart)
     mart = store.read_or_empty(spec.mart, spec.schema)
-    log = store.read_or_empty(spec.log, schemas.LOAD_LOG)
-    w = read_watermark(log) if store.exists(spec.log) else WATERMARK_FLOOR
-
-    delta = stage(detect_changes(star, w, spec.dimensions), "delta")
-    summary = delta.agg(F.count(F.lit(1)).alias("n"), F.max("_max_stamp").alias("newest")).first()
-    changed = summary["n"]
-    groups = stage(classify_delta(delta, mart, spec.entity), "groups")
-    recomputed = stage(spec.build(star, as_of, restrict=recompute_scope(groups, spec)), "recomputed")
+    w, last_id = WATERMARK_FLOOR, 0
+    if store.exists(spec.log):
+        log = store.read(spec.log, schemas.LOAD_LOG)
+        latest = log.agg(F.max("load_dttm").alias("w"), F.max("id").alias("i")).first()
+        w, last_id = latest["w"] or WATERMARK_FLOOR, latest["i"] or 0
+    else:
+        log = spark.createDataFrame([], schemas.LOAD_LOG)
+
+    delta = detect_changes(star, w, spec.dimensions)
+    if has_mart:
+        groups = stage(classify_delta(delta, mart, spec.entity), "groups")
+        summary = groups.agg(F.sum("delta_orders").alias("n"), F.max("_newest").alias("newest")).first()
+        recomputed = stage(spec.build(star, as_of, restrict=recompute_scope(groups, spec)), "recomputed")
+    else:
+        # First build: every group is new, so the whole report is computed at once.
+        summary = delta.agg(F.count(F.lit(1)).alias("n"), F.max("_max_stamp").alias("newest")).first()
+        recomputed = stage(spec.build(star, as_of), "recomputed")
+    changed = summary["n"] or 0
     updated = apply_mart_delta(mart, recomputed, spec)
     version = store.write(spec.mart, updated, sort_within=["report_period", spec.entity])
     if on_step:
         on_step("mart")
 
     w_out = summary["newest"] if summary["newest"] is not None else now
-    next_id = ((log.agg(F.max("id")).first()[0] or 0) if store.exists(spec.log) else 0) + 1
-    row = spark.createDataFrame([(next_id, w_out)], schemas.LOAD_LOG)
+    row = spark.createDataFrame([(last_id + 1, w_out)], schemas.LOAD_LOG)
     store.write(spec.log, log.unionByName(row).coalesce(1))
     if on_step:
         on_step("log")
@@ -347,7 +360,7 @@ def _groups_at(star: Star, watermark: dt.datetime) -> tuple[DataFrame, DataFrame
 
 def run_changed_mart_groups(spark: SparkSession, folder: str, watermark: dt.datetime = PREVIOUS_WATERMARK) -> DataFrame:
     delta, existing = _groups_at(read_star(spark, folder), watermark)
-    return classify_delta(delta, existing, "craftsman_id")
+    return classify_delta(delta, existing, "craftsman_id").drop("_newest")
 
 
 def run_touched_craftsmen(spark: SparkSession, folder: str, watermark: dt.datetime = PREVIOUS_WATERMARK) -> DataFrame:
