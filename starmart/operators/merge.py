@@ -8,9 +8,10 @@ A type 1 upsert of ``source`` into ``target`` on a natural key:
 * every other target row is kept as it is; nothing is deleted.
 
 It is planned as a left outer join of the target to the source, plus an anti
-join of the source to the target's keys.  When the batch is small, adaptive
-execution broadcasts it and the target is read once without a shuffle; when
-it is large, both sides are shuffled on the key.  Keys compare with ``=``, so
+join of the source to the target's keys.  The source is staged first, so the
+planner knows its real size: when the batch is under the broadcast threshold
+it is broadcast and the target is read once without a shuffle; when it is
+larger, both sides are shuffled on the key.  Keys compare with ``=``, so
 null keys never match (batch validation removes them beforehand).
 """
 
@@ -84,6 +85,9 @@ def merge_upsert(
     rows get ids after ``id_start`` in key order.
     """
     stamp = F.lit(load_ts).cast("timestamp_ntz")
+    # Staged once: both joins below read it, and its real size lets the
+    # planner broadcast it when small instead of shuffling the target.
+    source = stage(source.select(*keys, *update_cols), "upsert-source")
     src = source.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in update_cols]).withColumn(
         "_matched", F.lit(True)
     )
@@ -97,7 +101,11 @@ def merge_upsert(
         *[updated_exprs.get(c, F.col(c)).alias(c) for c in columns], F.lit(False).alias("is_new")
     )
 
-    new_keys = source.join(target.select(*keys), keys, "left_anti")
+    # New keys are the batch keys no target row matches.  The target is
+    # semi-joined to the (broadcast) batch keys first, so only matching target
+    # rows, not every target key, reach the anti join.
+    matched = target.select(*keys).join(source.select(*keys), keys, "left_semi")
+    new_keys = source.join(matched, keys, "left_anti")
     inserted = assign_surrogate_keys(new_keys, keys, id_start, id_col).withColumn(stamp_col, stamp)
     inserted = inserted.select(*columns, F.lit(True).alias("is_new"))
     return kept.unionByName(inserted)

@@ -120,6 +120,11 @@ def advance_watermark(delta: DataFrame, now: dt.datetime) -> dt.datetime:
 # -- change detection ------------------------------------------------------------------
 
 
+def changed_ids(table: DataFrame, key: str, watermark: dt.datetime) -> DataFrame:
+    """Ids of rows loaded strictly after ``watermark``; the stamp filter reaches the scan."""
+    return table.where(F.col("load_dttm") > _ts(watermark)).select(key).distinct()
+
+
 def detect_changes(star: Star, watermark: dt.datetime, dimensions: tuple[str, ...]) -> DataFrame:
     """Detail rows changed after ``watermark``: one row per fact with all of ``dimensions``.
 
@@ -138,7 +143,9 @@ def detect_changes(star: Star, watermark: dt.datetime, dimensions: tuple[str, ..
     marked = facts
     for dim in dimensions:
         key = _DIM_KEY[dim]
-        changed = star[dim].where(F.col("load_dttm") > w).select(key).distinct()
+        # Staged so that its real (usually small) size is known when planning:
+        # below the broadcast threshold the fact is matched without a shuffle.
+        changed = stage(changed_ids(star[dim], key, watermark), "changed-ids")
         marked = marked.join(changed.withColumn(f"_hit_{dim}", F.lit(True)), key, "left")
     any_hit = reduce(
         lambda a, b: a | b,

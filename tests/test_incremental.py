@@ -90,6 +90,6 @@ def test_stamp_equal_to_watermark_is_not_a_change(spark, sf001):
 
 def test_change_filter_reaches_the_scan(spark, sf001):
     star = read_star(spark, sf001)
-    delta = incremental.detect_changes(star, PREVIOUS_WATERMARK, incremental.CRAFTSMAN_MART.dimensions)
-    plan = delta._jdf.queryExecution().executedPlan().toString()
-    assert "GreaterThan(load_dttm" in plan
+    for dim, key in (("d_craftsman", "craftsman_id"), ("d_customer", "customer_id"), ("d_product", "product_id")):
+        plan = incremental.changed_ids(star[dim], key, PREVIOUS_WATERMARK)._jdf.queryExecution().executedPlan().toString()
+        assert "PushedFilters: [IsNotNull(load_dttm), GreaterThan(load_dttm" in plan
