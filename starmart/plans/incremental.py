@@ -456,3 +456,41 @@ def run_refresh_restart_after_failure(spark: SparkSession, folder: str) -> DataF
         pass
     refresh_mart(store, star, CRAFTSMAN_MART, REFRESH_TS)
     return store.read(CRAFTSMAN_MART.mart)
+
+
+# -- reconciliation ---------------------------------------------------------------------------
+
+
+def mart_reconciliation(mart: DataFrame, star: Star, spec: MartSpec, as_of: dt.date = AS_OF) -> DataFrame:
+    """Compare a stored mart with a full rebuild from the star, group by group.
+
+    One row: stored and rebuilt row counts, groups equal in every value,
+    groups that differ, groups missing from the mart and groups the rebuild no
+    longer has.  An incrementally maintained mart that has not drifted has
+    zero differing, missing and extra groups.  One full outer join on the
+    group key; values are compared null-safely.
+    """
+    key = [spec.entity, *GROUP]
+    values = [c for c in spec.schema.fieldNames() if c not in ("id", *key)]
+    stored = mart.select(*key, F.struct(*values).alias("_s"))
+    rebuilt = spec.build(star, as_of).select(*key, F.struct(*values).alias("_r"))
+    both = F.col("_s").isNotNull() & F.col("_r").isNotNull()
+    same = F.col("_s").eqNullSafe(F.col("_r"))
+    return stored.join(rebuilt, key, "full_outer").agg(
+        F.count("_s").alias("stored_rows"),
+        F.count("_r").alias("rebuilt_rows"),
+        F.count_if(both & same).alias("matching"),
+        F.count_if(both & ~same).alias("differing"),
+        F.count_if(F.col("_s").isNull()).alias("missing"),
+        F.count_if(F.col("_r").isNull()).alias("extra"),
+    ).select(F.lit(spec.mart).alias("mart"), "*")
+
+
+def run_mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh both marts twice (as loaded at the previous watermark, then in full) and reconcile them."""
+    star = read_star(spark, folder)
+    parts = []
+    for spec in (CRAFTSMAN_MART, CUSTOMER_MART):
+        store = two_run_refresh(spark, folder, spec)
+        parts.append(mart_reconciliation(store.read(spec.mart), star, spec))
+    return reduce(DataFrame.unionByName, parts)

@@ -28,7 +28,7 @@ from starmart import schemas
 from starmart.defaults import AS_OF
 from starmart.functions.measures import status_counts
 from starmart.functions.scalar import age_years, days_between, month_label
-from starmart.plans import incremental, reports
+from starmart.plans import incremental
 from starmart.session import new_run_dir, stage
 from starmart.sources.store import TableStore, read_star, table_path
 from starmart.streaming.feeds import stream_table

@@ -7,9 +7,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from starmart import schemas
 from starmart.defaults import PREVIOUS_WATERMARK, REFRESH_TS
-from starmart.plans import incremental, reports
+from starmart.plans import incremental
 from starmart.sources.store import read_star
 from oracle import normalized
 
@@ -93,3 +92,20 @@ def test_change_filter_reaches_the_scan(spark, sf001):
     for dim, key in (("d_craftsman", "craftsman_id"), ("d_customer", "customer_id"), ("d_product", "product_id")):
         plan = incremental.changed_ids(star[dim], key, PREVIOUS_WATERMARK)._jdf.queryExecution().executedPlan().toString()
         assert "PushedFilters: [IsNotNull(load_dttm), GreaterThan(load_dttm" in plan
+
+
+def test_reconciliation_finds_drift(spark, sf001):
+    spec = incremental.CRAFTSMAN_MART
+    star = read_star(spark, sf001)
+    store = incremental.two_run_refresh(spark, sf001, spec)
+    mart = store.read(spec.mart)
+    clean = incremental.mart_reconciliation(mart, star, spec).first()
+    assert (clean.differing, clean.missing, clean.extra) == (0, 0, 0)
+    assert clean.matching == clean.stored_rows == clean.rebuilt_rows
+    # Made-up drift: one group's count altered, one group dropped.
+    first = mart.orderBy("id").first()
+    drifted = mart.where(F.col("id") != first.id).unionByName(
+        mart.where(F.col("id") == first.id).withColumn("count_order", F.col("count_order") + 1)
+    ).where(F.col("id") != mart.orderBy(F.col("id").desc()).first().id)
+    row = incremental.mart_reconciliation(drifted, star, spec).first()
+    assert (row.differing, row.missing, row.extra) == (1, 1, 0)
