@@ -86,3 +86,12 @@ def median_to(values: Column, precision: int, scale: int) -> Column:
 
 def greatest_stamp(*stamps: Column | str) -> Column:
     return F.greatest(*[col(s) for s in stamps])
+
+
+def ntz(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal built from text, so no time zone can shift it.
+
+    A literal made from a Python datetime goes through the driver's and the
+    session's time zones; load stamps and watermarks are zone-free wall times.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

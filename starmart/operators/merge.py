@@ -22,6 +22,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.scalar import ntz
 from starmart.session import stage
 
 
@@ -84,7 +85,7 @@ def merge_upsert(
     ``source`` holds ``keys + update_cols``, one attribute set per key.  New
     rows get ids after ``id_start`` in key order.
     """
-    stamp = F.lit(load_ts).cast("timestamp_ntz")
+    stamp = ntz(load_ts)
     # Staged once: both joins below read it, and its real size lets the
     # planner broadcast it when small instead of shuffling the target.
     source = stage(source.select(*keys, *update_cols), "upsert-source")
@@ -113,4 +114,4 @@ def merge_upsert(
 
 def touched_rows(table: DataFrame, load_ts: dt.datetime, stamp_col: str = "load_dttm") -> DataFrame:
     """Rows a load inserted or matched: those stamped with its time."""
-    return table.where(F.col(stamp_col) == F.lit(load_ts).cast("timestamp_ntz"))
+    return table.where(F.col(stamp_col) == ntz(load_ts))

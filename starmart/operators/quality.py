@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart import schemas
+from starmart.functions.scalar import ntz
 from starmart.session import stage
 
 STATUSES = schemas.STATUSES
@@ -156,7 +157,7 @@ def check_delete_restrict(star: dict[str, DataFrame], before: dt.datetime) -> Da
     """Dimension rows requested for purge (loaded before ``before``) that facts still use."""
     parts = []
     for _label, key, dim in _REFS:
-        requested = star[dim].where(F.col("load_dttm") < F.lit(before)).select(F.col(key).alias("id"))
+        requested = star[dim].where(F.col("load_dttm") < ntz(before)).select(F.col(key).alias("id"))
         parts.append(
             requested.join(_fact_refs(star, key), "id").select(
                 F.lit(dim).alias("table_name"), "id", "facts"

@@ -41,7 +41,7 @@ from pyspark.sql import types as T
 
 from starmart import schemas
 from starmart.defaults import AS_OF, PREVIOUS_WATERMARK, REFRESH_TS
-from starmart.functions.scalar import WATERMARK_FLOOR, month_label
+from starmart.functions.scalar import WATERMARK_FLOOR, month_label, ntz
 from starmart.operators.merge import assign_surrogate_keys
 from starmart.plans import reports
 from starmart.session import new_run_dir, stage
@@ -94,7 +94,7 @@ GROUP = ["report_period"]
 
 
 def _ts(value: dt.datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
+    return ntz(value)
 
 
 def star_as_of_load(star: Star, cutoff: dt.datetime) -> Star:

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from starmart import schemas
 from starmart.defaults import AS_OF, LOAD_TS, PREVIOUS_WATERMARK, REFRESH_TS
+from starmart.functions.scalar import ntz
 from starmart.plans import incremental, reports, warehouse
 from starmart.session import new_run_dir
 from starmart.sources.store import TableStore, read_sources, read_star
@@ -146,8 +147,8 @@ def run_cluster_by_load_time(
             files.agg(
                 F.count(F.lit(1)).alias("files"),
                 F.sum("rows").alias("rows"),
-                F.count_if(F.col("newest") > F.lit(since)).alias("files_changed_since"),
-                F.coalesce(F.sum(F.when(F.col("newest") > F.lit(since), F.col("rows"))), F.lit(0)).alias(
+                F.count_if(F.col("newest") > ntz(since)).alias("files_changed_since"),
+                F.coalesce(F.sum(F.when(F.col("newest") > ntz(since), F.col("rows"))), F.lit(0)).alias(
                     "rows_in_changed_files"
                 ),
             ).select(F.lit(table).alias("table_name"), "*")

@@ -161,3 +161,17 @@ def test_incremental_marts_restate_january(spark, tmp_path, spec):
     read = craftsman_rows if spec is incremental.CRAFTSMAN_MART else customer_rows
     expected = CRAFTSMAN_2 if spec is incremental.CRAFTSMAN_MART else CUSTOMER_2
     assert read(store.read(spec.mart)) == expected
+
+
+def test_refresh_does_not_depend_on_session_time_zone(spark, tmp_path):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    try:
+        spec = incremental.CRAFTSMAN_MART
+        store = TableStore(spark, str(tmp_path / "zoned"))
+        incremental.refresh_mart(store, star(spark, BATCH1), spec, T1 + dt.timedelta(minutes=30), AS_OF)
+        result = incremental.refresh_mart(store, star(spark, after_batch2()), spec, T2 + dt.timedelta(minutes=30), AS_OF)
+        assert result.watermark_in == T1 and result.watermark_out == T2
+        assert craftsman_rows(store.read(spec.mart)) == CRAFTSMAN_2
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
