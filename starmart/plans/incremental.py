@@ -140,13 +140,26 @@ def detect_changes(star: Star, watermark: dt.datetime, dimensions: tuple[str, ..
         "order_id", "product_id", "craftsman_id", "customer_id", "order_created_date",
         F.col("load_dttm").alias("_fact_stamp"),
     )
+    # The changed ids of every dimension, staged together as one small table:
+    # its real size is then known when planning, so below the broadcast
+    # threshold each id set meets the fact without a shuffle.
+    changed = stage(
+        reduce(
+            DataFrame.unionByName,
+            [
+                changed_ids(star[dim], _DIM_KEY[dim], watermark).select(
+                    F.lit(dim).alias("_dim"), F.col(_DIM_KEY[dim]).alias("_id")
+                )
+                for dim in dimensions
+            ],
+        ),
+        "changed-ids",
+    )
     marked = facts
     for dim in dimensions:
         key = _DIM_KEY[dim]
-        # Staged so that its real (usually small) size is known when planning:
-        # below the broadcast threshold the fact is matched without a shuffle.
-        changed = stage(changed_ids(star[dim], key, watermark), "changed-ids")
-        marked = marked.join(changed.withColumn(f"_hit_{dim}", F.lit(True)), key, "left")
+        ids = changed.where(F.col("_dim") == dim).select(F.col("_id").alias(key))
+        marked = marked.join(ids.withColumn(f"_hit_{dim}", F.lit(True)), key, "left")
     any_hit = reduce(
         lambda a, b: a | b,
         [F.col("_fact_stamp") > w] + [F.col(f"_hit_{d}").isNotNull() for d in dimensions],
