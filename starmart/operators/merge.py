@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.scalar import ntz
+from starmart.operators.quality import check_merge_cardinality
 from starmart.session import stage
 
 
@@ -89,6 +90,8 @@ def merge_upsert(
     # Staged once: both joins below read it, and its real size lets the
     # planner broadcast it when small instead of shuffling the target.
     source = stage(source.select(*keys, *update_cols), "upsert-source")
+    if check_merge_cardinality(target, source, keys).limit(1).count() > 0:
+        raise ValueError(f"a target row would match two source rows on {keys}")
     src = source.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in update_cols]).withColumn(
         "_matched", F.lit(True)
     )

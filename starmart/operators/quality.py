@@ -113,6 +113,24 @@ def duplicate_natural_keys(star: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
+def check_unique_grain(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Groups of ``cols`` held by more than one row (a mart has one row per entity and month)."""
+    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
+
+
+def check_merge_cardinality(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
+    """Source keys that come with two or more rows and match a target row.
+
+    Merging them would give one target row two updates; such keys are
+    reported instead.  The source is grouped first (small), then semi-joined
+    to the target's keys.
+    """
+    repeated = source.groupBy(*keys).agg(F.count(F.lit(1)).alias("source_rows")).where(
+        F.col("source_rows") > 1
+    )
+    return repeated.join(target.select(*keys), keys, "left_semi")
+
+
 def check_price_positive(d_product: DataFrame) -> DataFrame:
     return d_product.where(bad_price(F.col("product_price"))).select("product_id", "product_price")
 

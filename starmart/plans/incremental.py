@@ -43,6 +43,7 @@ from starmart import schemas
 from starmart.defaults import AS_OF, PREVIOUS_WATERMARK, REFRESH_TS
 from starmart.functions.scalar import WATERMARK_FLOOR, month_label, ntz
 from starmart.operators.merge import assign_surrogate_keys
+from starmart.operators.quality import check_unique_grain
 from starmart.plans import reports
 from starmart.session import new_run_dir, stage
 from starmart.sources.store import TableStore, read_star
@@ -293,6 +294,11 @@ def refresh_mart(
         summary = delta.agg(F.count(F.lit(1)).alias("n"), F.max("_max_stamp").alias("newest")).first()
         recomputed = stage(spec.build(star, as_of), "recomputed")
     changed = summary["n"] or 0
+    # Updates replace rows of equal key and inserts add only keys the mart
+    # lacks, so the mart keeps one row per group as long as the recomputed
+    # rows do.
+    if check_unique_grain(recomputed, [spec.entity, *GROUP]).limit(1).count() > 0:
+        raise ValueError(f"{spec.mart} would hold two rows for one {spec.entity} and month")
     updated = apply_mart_delta(mart, recomputed, spec)
     version = store.write(spec.mart, updated, sort_within=["report_period", spec.entity])
     if on_step:

@@ -138,3 +138,26 @@ def test_source_profile_counts_repeats_with_nulls_equal(spark):
     rows = [_row(1, customer_email=None), _row(1, customer_email=None), _row(2, product_price=-5)]
     report = {(r.check, r.rows) for r in quality.source_quality_report({"craft_market_wide": _wide(spark, rows)}).collect()}
     assert report == {("null:customer_email", 2), ("repeat", 1), ("price", 1)}
+
+
+def test_unique_grain_and_merge_cardinality(spark):
+    marts = spark.createDataFrame([(1, "2023-01"), (1, "2023-01"), (1, "2023-02")], "craftsman_id long, report_period string")
+    assert [tuple(r) for r in quality.check_unique_grain(marts, ["craftsman_id", "report_period"]).collect()] == [(1, "2023-01", 2)]
+    target = spark.createDataFrame([("Ada", "a@x.test"), ("Bo", "b@x.test")], "name string, email string")
+    # Made-up batch: Ada sent with two addresses, Cy twice but not stored.
+    source = spark.createDataFrame(
+        [("Ada", "a@x.test", "Kiln 1"), ("Ada", "a@x.test", "Kiln 2"), ("Cy", "c@x.test", "Elm"), ("Cy", "c@x.test", "Oak")],
+        "name string, email string, address string",
+    )
+    assert [tuple(r) for r in quality.check_merge_cardinality(target, source, ["name", "email"]).collect()] == [("Ada", "a@x.test", 2)]
+
+
+def test_upsert_refuses_a_key_matching_two_source_rows(spark):
+    import pytest
+
+    from starmart.operators.merge import merge_upsert
+
+    target = spark.createDataFrame([(1, "Ada", "a@x.test", "Kiln 1", T0)], "id long, name string, email string, address string, load_dttm timestamp_ntz")
+    source = spark.createDataFrame([("Ada", "a@x.test", "Kiln 2"), ("Ada", "a@x.test", "Kiln 3")], "name string, email string, address string")
+    with pytest.raises(ValueError):
+        merge_upsert(target, source, ["name", "email"], ["address"], "id", T1, 1, ["id", "name", "email", "address", "load_dttm"])
