@@ -52,6 +52,12 @@ def read_star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     }
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder (a table of many files) rather than a single file."""
+    fs = _FS(spark, path)
+    return bool(fs.fs.getFileStatus(fs.path(path)).isDirectory())
+
+
 class _FS:
     """Thin access to the Hadoop FileSystem behind a path."""
 

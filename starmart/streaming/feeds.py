@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from starmart import schemas
 from starmart.sources import conform
-from starmart.sources.store import _FS, read_source, table_path
+from starmart.sources.store import is_directory, read_source, table_path
 
 ORDER_FEEDS = [
     "craft_market_wide",
@@ -44,8 +44,7 @@ def stream_table(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    fs = _FS(spark, path)
-    if fs.fs.getFileStatus(fs.path(path)).isDirectory():
+    if is_directory(spark, path):
         return reader.parquet(path)
     parent, name = path.rsplit("/", 1)
     return reader.option("pathGlobFilter", name).parquet(parent)
