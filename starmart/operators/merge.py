@@ -18,6 +18,7 @@ null keys never match (batch validation removes them beforehand).
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -80,13 +81,19 @@ def merge_upsert(
     id_start: int,
     columns: list[str],
     stamp_col: str = "load_dttm",
+    stamp: str = "touched",
 ) -> DataFrame:
     """Type 1 upsert; returns the full new table plus ``is_new``.
 
     ``source`` holds ``keys + update_cols``, one attribute set per key.  New
-    rows get ids after ``id_start`` in key order.
+    rows get ids after ``id_start`` in key order.  With ``stamp="touched"``
+    every matched row takes the load stamp, changed or not; with
+    ``stamp="changed"`` only matched rows whose attributes differ (null-safe)
+    do, so an unchanged resend does not mark downstream groups as changed.
     """
-    stamp = ntz(load_ts)
+    if stamp not in ("touched", "changed"):
+        raise ValueError(f"unknown stamp mode {stamp!r}")
+    load_stamp = ntz(load_ts)
     # Staged once: both joins below read it, and its real size lets the
     # planner broadcast it when small instead of shuffling the target.
     source = stage(source.select(*keys, *update_cols), "upsert-source")
@@ -100,7 +107,13 @@ def merge_upsert(
     updated_exprs: dict[str, Column] = {
         c: F.when(matched, F.col(f"_new_{c}")).otherwise(F.col(c)) for c in update_cols
     }
-    updated_exprs[stamp_col] = F.when(matched, stamp).otherwise(F.col(stamp_col))
+    restamp = matched
+    if stamp == "changed":
+        differs = reduce(
+            lambda a, b: a | b, [~F.col(c).eqNullSafe(F.col(f"_new_{c}")) for c in update_cols]
+        )
+        restamp = matched & differs
+    updated_exprs[stamp_col] = F.when(restamp, load_stamp).otherwise(F.col(stamp_col))
     kept = joined.select(
         *[updated_exprs.get(c, F.col(c)).alias(c) for c in columns], F.lit(False).alias("is_new")
     )
@@ -110,7 +123,7 @@ def merge_upsert(
     # rows, not every target key, reach the anti join.
     matched = target.select(*keys).join(source.select(*keys), keys, "left_semi")
     new_keys = source.join(matched, keys, "left_anti")
-    inserted = assign_surrogate_keys(new_keys, keys, id_start, id_col).withColumn(stamp_col, stamp)
+    inserted = assign_surrogate_keys(new_keys, keys, id_start, id_col).withColumn(stamp_col, load_stamp)
     inserted = inserted.select(*columns, F.lit(True).alias("is_new"))
     return kept.unionByName(inserted)
 

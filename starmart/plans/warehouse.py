@@ -33,7 +33,7 @@ from starmart import schemas
 from starmart.defaults import LOAD_TS
 from starmart.operators import quality
 from starmart.operators.merge import max_id, merge_upsert, touched_rows
-from starmart.session import new_run_dir
+from starmart.session import new_run_dir, stage
 from starmart.sources import conform
 from starmart.sources.store import TableStore, read_sources, table_path
 
@@ -78,7 +78,8 @@ def batch_source_rows(accepted: DataFrame, table: str) -> DataFrame:
 
 
 def upsert_dimension(
-    dim: DataFrame, accepted: DataFrame, table: str, load_ts: dt.datetime, id_start: int
+    dim: DataFrame, accepted: DataFrame, table: str, load_ts: dt.datetime, id_start: int,
+    stamp: str = "touched",
 ) -> DataFrame:
     """Type 1 upsert of one dimension from the accepted batch rows, with ``is_new``."""
     return merge_upsert(
@@ -90,6 +91,7 @@ def upsert_dimension(
         load_ts=load_ts,
         id_start=id_start,
         columns=schemas.STAR[table].fieldNames(),
+        stamp=stamp,
     )
 
 
@@ -101,14 +103,19 @@ def resolve_surrogate_keys(
     With ``load_ts`` given, only dimension rows stamped by this load are
     joined: every batch key was matched or inserted by the upserts, so those
     rows are all the join can use, and the join stays batch-sized however
-    large the dimensions grow.
+    large the dimensions grow.  Without it (loads that restamp only changed
+    rows), the dimensions are first semi-joined to the batch's staged keys,
+    which is broadcast when small.
     """
 
     def side(table: str) -> DataFrame:
+        keys = schemas.NATURAL_KEYS[table]
         df = dims[table]
         if load_ts is not None:
             df = touched_rows(df, load_ts)
-        return df.select(schemas.STAR_ID[table], *schemas.NATURAL_KEYS[table])
+        else:
+            df = df.join(stage(accepted.select(*keys).distinct(), "batch-keys"), keys, "left_semi")
+        return df.select(schemas.STAR_ID[table], *keys)
 
     return (
         accepted.select(
@@ -134,7 +141,7 @@ def resolve_surrogate_keys(
 
 
 def upsert_order_fact(
-    facts: DataFrame, keyed: DataFrame, load_ts: dt.datetime, id_start: int
+    facts: DataFrame, keyed: DataFrame, load_ts: dt.datetime, id_start: int, stamp: str = "touched"
 ) -> DataFrame:
     """Upsert of resolved batch rows into ``f_order``, with ``is_new``."""
     table = "f_order"
@@ -147,6 +154,7 @@ def upsert_order_fact(
         load_ts=load_ts,
         id_start=id_start,
         columns=schemas.STAR[table].fieldNames(),
+        stamp=stamp,
     )
 
 
@@ -223,6 +231,7 @@ def load_warehouse(
     on_step: Callable[[str], None] | None = None,
     conformed: DataFrame | None = None,
     from_versions: dict[str, int] | None = None,
+    stamp: str = "touched",
 ) -> LoadOutcome:
     """Load one source batch into the star held by ``store``.
 
@@ -232,7 +241,8 @@ def load_warehouse(
     called with each step's name after it is durably written.  ``conformed``
     replaces ``sources`` with rows already in the order shape, and
     ``from_versions`` names the table versions to start from (by default the
-    current ones).
+    current ones).  ``stamp="changed"`` restamps only rows whose attributes
+    change, instead of every matched row.
     """
     jpath = _journal_path(load_ts)
     journal = store.get_json(jpath)
@@ -283,15 +293,15 @@ def load_warehouse(
     for table in DIMENSIONS:
         if table not in journal["steps"]:
             merged = upsert_dimension(
-                base_table(table), accepted, table, load_ts, journal["max_ids"][table]
+                base_table(table), accepted, table, load_ts, journal["max_ids"][table], stamp
             ).drop("is_new")
             finish(table, store.write(table, merged, sort_within=["load_dttm"]))
         dims[table] = store.read(table, version=journal["steps"][table])
 
     if "f_order" not in journal["steps"]:
-        keyed = resolve_surrogate_keys(accepted, dims, load_ts)
+        keyed = resolve_surrogate_keys(accepted, dims, load_ts if stamp == "touched" else None)
         merged = upsert_order_fact(
-            base_table("f_order"), keyed, load_ts, journal["max_ids"]["f_order"]
+            base_table("f_order"), keyed, load_ts, journal["max_ids"]["f_order"], stamp
         ).drop("is_new")
         finish("f_order", store.write("f_order", merged, sort_within=["order_created_date", "load_dttm"]))
 

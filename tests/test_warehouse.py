@@ -125,3 +125,31 @@ def test_initial_load_gives_one_row_per_key(spark, data_root):
     keys = ["craftsman_name", "craftsman_email", "customer_name", "customer_email",
             "product_name", "product_description", "product_price", "order_created_date"]
     assert facts.groupBy(*keys).count().where("count > 1").count() == 0
+
+
+def test_changed_only_stamping(spark, data_root):
+    folder = str(data_root / "odd")
+    sources = read_sources(spark, folder)
+    touched = warehouse.prepared_load(spark, folder, "stamp-touched")
+    store = warehouse.warehouse_store(spark, warehouse.new_run_dir(spark, "stamp-changed"), folder)
+    changed = warehouse.load_warehouse(spark, store, sources, stamp="changed")
+    cols = [c for c in warehouse.FACT_OUTPUT if c != "load_dttm"]
+    assert _rows(changed.facts().select(*cols)) == _rows(touched.facts().select(*cols))
+    before = read_star(spark, folder)
+    for table, id_col in schemas.STAR_ID.items():
+        after = store.read(table)
+        attrs = schemas.UPDATED_ATTRIBUTES[table]
+        old = before[table].select(
+            id_col, F.lit(True).alias("_existed"), *[F.col(a).alias(f"_old_{a}") for a in attrs]
+        )
+        joined = after.join(old, id_col, "left")
+        same = F.col("_existed").isNotNull()
+        for a in attrs:
+            same = same & F.col(a).eqNullSafe(F.col(f"_old_{a}"))
+        # Rows that existed and kept their attributes keep their stamp too.
+        assert joined.where(same & (F.col("load_dttm") == F.lit(LOAD_TS))).count() == 0
+        assert joined.where(~same & (F.col("load_dttm") != F.lit(LOAD_TS))).count() == 0
+    later = LOAD_TS + dt.timedelta(days=1)
+    warehouse.load_warehouse(spark, store, sources, later, stamp="changed")
+    for table in warehouse.STAR_TABLES:
+        assert store.read(table).where(F.col("load_dttm") == F.lit(later)).count() == 0
