@@ -29,6 +29,7 @@ from starmart.sources.store import TableStore
 from starmart.streaming import feeds
 
 FACT_COLUMNS = [c for c in warehouse.FACT_OUTPUT if c not in ("load_dttm", "is_new")]
+START_VERSIONS = "_stream/start_versions.json"
 
 
 def batch_load_time(first: dt.datetime, batch_id: int) -> dt.datetime:
@@ -44,9 +45,16 @@ def start_upsert(
     run: str,
     first_load: dt.datetime = LOAD_TS,
     max_files_per_trigger: int | None = None,
+    available_now: bool = True,
 ) -> StreamingQuery:
     staged_dir = f"{run}/staged"
-    start_versions = {t: store.current_version(t) for t in warehouse.STAR_TABLES}
+    # The versions the stream merges onto are fixed at its first start and
+    # read back on every restart; the store's current versions would already
+    # hold earlier micro-batches.
+    start_versions = store.get_json(START_VERSIONS)
+    if start_versions is None:
+        start_versions = {t: store.current_version(t) for t in warehouse.STAR_TABLES}
+        store.put_json(START_VERSIONS, start_versions)
     stream = feeds.distinct_stream(
         feeds.conformed_stream(feeds.order_feeds(spark, feed_paths, max_files_per_trigger), reference)
     )
@@ -63,12 +71,9 @@ def start_upsert(
             from_versions=start_versions,
         )
 
-    return (
-        stream.writeStream.foreachBatch(merge)
-        .option("checkpointLocation", f"{run}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", f"{run}/checkpoint")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="0 seconds")
+    return writer.start()
 
 
 def run_stream_upsert_warehouse(spark: SparkSession, folder: str) -> DataFrame:

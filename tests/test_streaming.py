@@ -110,3 +110,32 @@ def test_mart_stream_equals_report(spark, fact_feed):
     assert mart.select("id").distinct().count() == mart.count()
     cols = schemas.CRAFTSMAN_REPORT.fieldNames()
     assert _rows(mart.select(*cols)) == _rows(reports.craftsman_report(star))
+
+
+def test_upsert_stream_restart_applies_each_batch_once(spark, data_root, tmp_path):
+    import time
+
+    folder = str(data_root / "sf0.001")
+    paths = {
+        name: _split(spark, read_source(spark, folder, name), str(tmp_path / name), 3)
+        for name in feeds.ORDER_FEEDS
+    }
+    run = str(tmp_path / "upsert")
+    store = warehouse.warehouse_store(spark, f"{run}/tables", folder)
+    reference = feeds.reference_data(spark, folder)
+    first = stream_warehouse.start_upsert(
+        spark, paths, reference, store, run, max_files_per_trigger=1, available_now=False
+    )
+    try:
+        while first.isActive and len(first.recentProgress) < 1:
+            time.sleep(0.2)
+    finally:
+        first.stop()
+    stream_warehouse.start_upsert(spark, paths, reference, store, run, max_files_per_trigger=1).awaitTermination()
+    star = {t: store.read(t) for t in warehouse.STAR_TABLES}
+    got = warehouse.facts_with_natural_keys(star["f_order"], star, 0).select(*stream_warehouse.FACT_COLUMNS)
+    expected = warehouse.prepared_load(spark, folder, "restart-ref").facts().select(*stream_warehouse.FACT_COLUMNS)
+    assert _rows(got) == _rows(expected)
+    journals = [p.name for p in (tmp_path / "upsert" / "tables" / "_loads").iterdir() if p.name.endswith(".json") and not p.name.startswith(".")]
+    staged = [p.name for p in (tmp_path / "upsert" / "staged").iterdir() if p.name.startswith("batch=")]
+    assert len(journals) == len(staged)
