@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import repeats
+from starmart.llm import repeats, token_files
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,3 +20,9 @@ def run_remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without passages of 13 words that an earlier document has, as counts and a digest."""
     cut = repeats.remove_repeats(_table(spark, folder, "documents"), window=13)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), "repeats")
+
+
+def run_write_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token files and read each one's place and checksum back from them."""
+    written = token_files.write_tokens(_table(spark, folder, "documents"), end_id=2)
+    return token_files.read_tokens(spark, written).select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
