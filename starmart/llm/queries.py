@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import repeats, token_files
+from starmart.llm import near_copies, repeats, token_files
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,3 +26,8 @@ def run_write_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files and read each one's place and checksum back from them."""
     written = token_files.write_tokens(_table(spark, folder, "documents"), end_id=2)
     return token_files.read_tokens(spark, written).select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+
+
+def run_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 80% of their word pairs."""
+    return near_copies.near_copies(_table(spark, folder, "documents"), shingle=2, percent=80)
