@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import learning
-from starmart.operators.identity import connected_labels
+from starmart.operators.components import connected_components
 from starmart.sources import conform
 from starmart.sources.store import read_sources, read_star
 
@@ -17,23 +17,20 @@ def email_key(email) -> F.Column:
 
 
 def resolve_customer_identities(union: DataFrame) -> DataFrame:
-    """Buyer records (id, email) linked through shared ids and normalized emails."""
-    records = (
-        union.where(F.col("customer_email").isNotNull())
-        .select("customer_id", "customer_email")
-        .distinct()
-        .select(
-            "customer_id",
-            "customer_email",
-            F.col("customer_id").alias("_by_id"),
-            email_key(F.col("customer_email")).alias("_by_email"),
-        )
-    )
-    labels = connected_labels(records, ["customer_id", "customer_email"], "customer_id", ["_by_id", "_by_email"])
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(
-        "customer_id", "customer_email", F.col("label").alias("person_id"), "group_size"
+    """Buyer records (id, email) linked into persons through shared ids and normalized emails.
+
+    Records with the same id are one node of a graph; an email shared by several ids links each of
+    them to the smallest.  A person is a connected component, named by its smallest id.
+    """
+    records = union.where(F.col("customer_email").isNotNull()).select("customer_id", "customer_email").distinct()
+    by_email = records.select("customer_id", email_key(F.col("customer_email")).alias("key"))
+    links = by_email.join(by_email.groupBy("key").agg(F.min("customer_id").alias("first_id")), "key")
+    persons = connected_components(links, "customer_id", "first_id")
+    labels = records.join(persons, F.col("customer_id") == F.col("node"), "left").select(
+        "customer_id", "customer_email", F.coalesce("component", "customer_id").alias("person_id")
     )
+    sizes = labels.groupBy("person_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "person_id").select("customer_id", "customer_email", "person_id", "group_size")
 
 
 def run_resolve_customer_identities(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,9 +6,11 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from starmart.operators import components
 from starmart.operators.merge import assign_surrogate_keys
 from starmart.plans import people
 from starmart.sources import conform
+from starmart.session import stage
 from starmart.sources.store import read_sources
 
 
@@ -62,6 +64,15 @@ def test_long_chain_links_transitively(spark):
     assert set(got.values()) == {(0, 80)}
 
 
+def test_long_ordered_chain_needs_few_rounds(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(components, "stage", lambda df, label: rounds.append(label) or stage(df, label))
+    chain = spark.range(320).selectExpr("id AS a", "id + 1 AS b")
+    got = components.connected_components(chain).collect()
+    assert len(got) == 321 and {r.component for r in got} == {0}
+    assert len(rounds) <= 12
+
+
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(
     keys=st.lists(st.text(alphabet="abcxyzé ", min_size=0, max_size=4), min_size=0, max_size=60, unique=True),
