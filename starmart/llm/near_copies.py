@@ -137,7 +137,8 @@ def _links(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> Data
         .select("cell", "doc_id", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
         .select("cell", "doc_id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     )
-    texts = docs.select("doc_id", "text").join(tasks, "doc_id")
+    # A merge join at every size: its disk use follows the texts and can be foreseen from a small run.
+    texts = docs.select("doc_id", "text").join(tasks.hint("merge"), "doc_id")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     binned = texts.withColumn("bin", F.pmod(F.xxhash64("cell", "i", "j"), F.lit(1 + total // BIN_BYTES)))
     return binned.groupBy("bin").applyInArrow(_link(size, percent), "a long, b long")
