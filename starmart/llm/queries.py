@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import near_copies, repeats, token_files
+from starmart.llm import mixing, near_copies, repeats, token_files, url_rules, vector_search, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,3 +31,27 @@ def run_write_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def run_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 80% of their word pairs."""
     return near_copies.near_copies(_table(spark, folder, "documents"), shingle=2, percent=80)
+
+
+def run_top_k(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 most similar vectors for every vector whose id is divisible by 20."""
+    vectors = vector_search.whole_numbers(_table(spark, folder, "embeddings"), scale=64)
+    return vector_search.top_k(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+def run_judge_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's url judged by a short list of allowed and blocked sites and sections."""
+    return url_rules.judge_urls(
+        _table(spark, folder, "pages"), allow=["org/", "com/fr/"], block=["example.org/es/", "example.org/en/1", "com/de/"]
+    )
+
+
+def run_warc_derivatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Metadata and plain-text records of all pages, derived from their response records."""
+    return warc.derivatives(warc.response_records(_table(spark, folder, "pages")))
+
+
+def run_mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The mixture of all documents in which no source repeats more than twice: which ones, how often and where."""
+    mixed = mixing.mix_sources(_table(spark, folder, "documents"), max_repeats=2.0)
+    return mixed.select("doc_id", "source", "mix_pass", "mix_block", "mix_weight")
