@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import mixing, near_copies, repeats, token_files, url_rules, vector_search, warc
+from starmart.llm import contamination, mixing, near_copies, quality, repeats, token_files, url_rules, vector_search, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,3 +55,21 @@ def run_mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The mixture of all documents in which no source repeats more than twice: which ones, how often and where."""
     mixed = mixing.mix_sources(_table(spark, folder, "documents"), max_repeats=2.0)
     return mixed.select("doc_id", "source", "mix_pass", "mix_block", "mix_weight")
+
+
+def run_find_benchmark_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with passages of ten or more words from benchmark items."""
+    found = contamination.find_benchmark_texts(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), window=10)
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "near_items",
+    )
+
+
+def run_score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score; a fifth of the labels is held out from training."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    net = quality.learn(docs.where(~held_out), _table(spark, folder, "labels"))
+    scores = quality.score_quality(docs, net)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
