@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import contamination, mixing, near_copies, quality, repeats, token_files, url_rules, vector_search, warc
+from starmart.llm import contamination, language_model, mixing, near_copies, quality, repeats, token_files, url_rules, vector_search, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -73,3 +73,9 @@ def run_score_quality(spark: SparkSession, folder: str) -> DataFrame:
     net = quality.learn(docs.where(~held_out), _table(spark, folder, "labels"))
     scores = quality.score_quality(docs, net)
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def run_score_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability under models that learn from six sevenths of the documents."""
+    training = F.crc32(F.col("doc_id").cast("string")) % 7 != 2
+    return language_model.score_texts(_table(spark, folder, "documents"), training)
