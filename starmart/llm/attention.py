@@ -15,11 +15,12 @@ from dataclasses import dataclass
 
 import numpy as np
 
-CLASSES, SHARED = 96, 24  # classes in all, and those that hold several ids
-BLOCK, HISTORY, SIZE = 32, 16, 16
+CLASSES, SHARED = 256, 56  # classes in all, and those that hold several ids
+BLOCK, HISTORY, SIZE = 32, 16, 24
 BEGIN, PAD = CLASSES, CLASSES + 1
 SHAPES = ((CLASSES + 2, SIZE), (HISTORY + BLOCK, SIZE), (SIZE, SIZE), (SIZE, SIZE), (SIZE, SIZE), (SIZE, CLASSES), (CLASSES,))
-_LATER = np.arange(HISTORY + BLOCK)[None, :] > HISTORY + np.arange(BLOCK)[:, None]
+#: Added to the attention on later inputs.
+_LATER = np.where(np.arange(HISTORY + BLOCK)[None, :] > HISTORY + np.arange(BLOCK)[:, None], np.float32(-1e9), np.float32(0))
 
 
 @dataclass
@@ -72,24 +73,24 @@ def cut_windows(classes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.
     before[first[:-1]] = BEGIN
     inputs = np.where(valid, before[np.where(valid, at, 0)], PAD)
     places = np.where(valid, at, -1)[:, HISTORY:]
-    return inputs.astype(np.uint8), np.where(places >= 0, classes[places], 0).astype(np.uint8), places
+    return inputs.astype(np.uint16), np.where(places >= 0, classes[places], 0).astype(np.uint16), places
 
 
 def forward(weights: list[np.ndarray], inputs: np.ndarray) -> tuple:
-    """Logarithms of the class probabilities of every target, and what the gradient needs."""
+    """Scores of all classes for every target, the logarithm of their exponentials' sum, and what the
+    gradient needs.  A target's log probability is its class's score less that logarithm."""
     embed, position, wq, wk, wv, out, bias = weights
     x = embed[inputs] + position
     q, k, v = x[:, HISTORY:] @ wq, x @ wk, x @ wv
     scores = q @ k.transpose(0, 2, 1) / np.float32(np.sqrt(SIZE))
-    scores[np.broadcast_to(_LATER, scores.shape) | (inputs == PAD)[:, None, :]] = -1e9
+    scores += _LATER + np.where(inputs == PAD, np.float32(-1e9), np.float32(0))[:, None, :]
     scores -= scores.max(axis=2, keepdims=True)
     attention = np.exp(scores)
     attention /= attention.sum(axis=2, keepdims=True)
     state = np.tanh(x[:, HISTORY:] + attention @ v)
     logits = state @ out + bias
-    logits -= logits.max(axis=2, keepdims=True)
-    logits -= np.log(np.exp(logits).sum(axis=2, keepdims=True))
-    return logits, x, q, k, v, attention, state
+    # The state lies between -1 and 1, so these stay small enough to exponentiate as they are.
+    return logits, np.log(np.exp(logits).sum(axis=2)), x, q, k, v, attention, state
 
 
 def _flat(a: np.ndarray) -> np.ndarray:
@@ -99,9 +100,9 @@ def _flat(a: np.ndarray) -> np.ndarray:
 def gradient(weights: list[np.ndarray], inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Flat gradient of the mean log loss over all targets inside their texts."""
     _, _, wq, wk, wv, out, _ = weights
-    logits, x, q, k, v, attention, state = forward(weights, inputs)
+    logits, total, x, q, k, v, attention, state = forward(weights, inputs)
     real = inputs[:, HISTORY:] != PAD
-    error = np.exp(logits)
+    error = np.exp(logits - total[:, :, None])
     np.put_along_axis(error, targets[:, :, None].astype(np.int64), np.take_along_axis(error, targets[:, :, None].astype(np.int64), 2) - 1, 2)
     error *= real[:, :, None] / np.float32(max(1, real.sum()))
     inner = (error @ out.T) * (1 - state**2)
@@ -131,13 +132,13 @@ def improve(flat: np.ndarray, inputs: np.ndarray, targets: np.ndarray, rate: flo
     return flat
 
 
-def log_probabilities(weights: list[np.ndarray], vocabulary: Vocabulary, ids: np.ndarray, first: np.ndarray, batch: int = 512) -> np.ndarray:
+def log_probabilities(weights: list[np.ndarray], vocabulary: Vocabulary, ids: np.ndarray, first: np.ndarray, batch: int = 32) -> np.ndarray:
     """The natural logarithm of each id's probability, given the ids before it in its text."""
     inputs, targets, places = cut_windows(vocabulary.classes[ids], first)
     result = vocabulary.inside[ids]
     for a in range(0, len(inputs), batch):
-        logits = forward(weights, inputs[a : a + batch])[0]
-        chosen = np.take_along_axis(logits, targets[a : a + batch, :, None].astype(np.int64), 2)[:, :, 0]
+        logits, total = forward(weights, inputs[a : a + batch])[:2]
+        chosen = np.take_along_axis(logits, targets[a : a + batch, :, None].astype(np.int64), 2)[:, :, 0] - total
         at = places[a : a + batch]
         result[at[at >= 0]] += chosen[at >= 0]
     return result

@@ -76,10 +76,10 @@ def _trainer(flat: np.ndarray, vocabulary: attention.Vocabulary) -> Callable:
                 classes = vocabulary.classes[ids]
                 before = np.concatenate([[attention.BEGIN], classes[:-1]]) if skipped <= attention.HISTORY else classes[:-1]
                 classes = classes[skipped:]
-                line = np.full(attention.HISTORY + attention.BLOCK, attention.PAD, np.uint8)
+                line = np.full(attention.HISTORY + attention.BLOCK, attention.PAD, np.uint16)
                 line[attention.HISTORY - min(skipped, attention.HISTORY) : attention.HISTORY + len(classes)] = before
                 inputs.append(line)
-                targets.append(np.pad(classes, (0, attention.BLOCK - len(classes))).astype(np.uint8))
+                targets.append(np.pad(classes, (0, attention.BLOCK - len(classes))).astype(np.uint16))
         if inputs:
             better = attention.improve(flat, np.array(inputs), np.array(targets))
             yield pa.RecordBatch.from_arrays([pa.array([better.astype(np.float64).tolist()])], ["weights"])

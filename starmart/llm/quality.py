@@ -11,16 +11,13 @@ its width.  The network is trained here, in numpy, on a bounded sample of labell
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.subwords import slices
-
 WIDTH, FILTERS, HIDDEN = 6, 16, 12
 CHUNK = 512  # places per chunk
 SAMPLE_TEXTS = 1_500  # per label
@@ -115,20 +112,11 @@ def learn(docs: DataFrame, labels: DataFrame) -> Network:
     return train([r.text.encode() for r in drawn], np.array([r.quality for r in drawn]))
 
 
-def _scorer(net: Network) -> Callable:
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"]):
-                texts = batch["text"][part.start : part.stop].cast(pa.binary()).to_pylist()
-                scores = [net.score(np.frombuffer(t or b"", np.uint8)) for t in texts]
-                yield pa.RecordBatch.from_arrays([batch["doc_id"][part.start : part.stop], pa.array(scores, pa.float64())], ["doc_id", "score"])
-
-    return score
+def quality_of(net: Network, text: str = "text") -> Column:
+    """The probability of label 1 for a whole text, as a column.  A null text counts as empty."""
 
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series([net.score(np.frombuffer((t or "").encode(), np.uint8)) for t in texts], dtype="float64")
 
-def score_quality(docs: DataFrame, net: Network) -> DataFrame:
-    """``doc_id`` and ``score``, the probability of label 1, for the whole text of every row.
-
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  A null text counts as empty.
-    """
-    return docs.select("doc_id", "text").mapInArrow(_scorer(net), "doc_id long, score double")
+    return score(F.coalesce(text, F.lit("")))

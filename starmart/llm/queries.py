@@ -71,8 +71,8 @@ def run_score_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     net = quality.learn(docs.where(~held_out), _table(spark, folder, "labels"))
-    scores = quality.score_quality(docs, net)
-    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+    scores = docs.select("doc_id", held_out.alias("held_out"), quality.quality_of(net).alias("score"))
+    return scores.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
 
 def run_score_texts(spark: SparkSession, folder: str) -> DataFrame:
