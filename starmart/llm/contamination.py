@@ -12,6 +12,7 @@ Everything is DataFrame operations; no text leaves the JVM.
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +47,11 @@ def rarest_words(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
     return lists.select("item", F.explode(F.array_distinct(rarest)).alias("place")).select("item", "place.term", "place.offset")
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _aligned(words: Column, item: Column, window: int) -> Column:
     """Compare an item with the document's words at its alignment: matched positions and words in place."""
     skipped = F.greatest(-item["start"], F.lit(0))
@@ -54,10 +60,14 @@ def _aligned(words: Column, item: Column, window: int) -> Column:
     same = F.zip_with(F.slice(words, first + 1, length), F.slice(item["words"], skipped + 1, length), lambda a, b: a == b)
     size = F.least(F.lit(window), F.size(item["words"]))
     starts = F.when(length >= size, F.sequence(F.lit(0), length - size)).otherwise(F.array().cast("array<int>"))
-    whole = F.filter(starts, lambda s: ~F.array_contains(F.slice(same, s + 1, size), False))
-    covered = F.array_distinct(F.flatten(F.transform(whole, lambda s: F.sequence(first + s, first + s + size - 1))))
-    share = F.size(F.filter(same, lambda x: x)) / F.size(item["words"])
-    return F.struct(item["item_id"].alias("item_id"), covered.alias("hit"), share.alias("in_place"))
+
+    def judged(same: Column) -> Column:
+        whole = F.filter(starts, lambda s: ~F.array_contains(F.slice(same, s + 1, size), False))
+        covered = F.array_distinct(F.flatten(F.transform(whole, lambda s: F.sequence(first + s, first + s + size - 1))))
+        share = F.size(F.filter(same, lambda x: x)) / F.size(item["words"])
+        return F.struct(item["item_id"].alias("item_id"), covered.alias("hit"), share.alias("in_place"))
+
+    return _once(same, judged)
 
 
 def find_benchmark_texts(docs: DataFrame, benchmark: DataFrame, window: int = 10, near: float = 0.8) -> DataFrame:
@@ -80,8 +90,10 @@ def find_benchmark_texts(docs: DataFrame, benchmark: DataFrame, window: int = 10
     # A merge join at every size: its disk use follows the texts and can be foreseen from a small run.
     compared = (
         docs.join(found.hint("merge"), "row", "left")
-        .select("doc_id", words_of("text").alias("words"), "found")
-        .select("doc_id", F.size("words").cast("long").alias("n_words"), F.transform("found", lambda item: _aligned(F.col("words"), item, window)).alias("found"))
+        .select("doc_id", _once(words_of("text"), lambda words: F.struct(
+            F.size(words).cast("long").alias("n_words"), F.transform("found", lambda item: _aligned(words, item, window)).alias("found")
+        )).alias("result"))
+        .select("doc_id", "result.*")
     )
 
     def ids(chosen: Column) -> Column:
