@@ -1,7 +1,7 @@
-"""Default times of the nightly run.
+"""Times of the jobs that replay the stored tables.
 
-A run is reproducible only if its clock is an input, so every job takes these
-as parameters; the defaults describe the standard nightly schedule.
+Those tables end on the last day of 2023, so their jobs run as of the following
+night.  A real load or nightly run takes its time from the clock instead.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ import datetime as dt
 AS_OF = dt.date(2024, 1, 1)
 # Stamp of the nightly warehouse load.
 LOAD_TS = dt.datetime(2024, 1, 1, 3, 0, 0)
+# Stamp of the load of the following batch, a week later.
+NEXT_LOAD_TS = dt.datetime(2024, 1, 8, 3, 0, 0)
 # Time the mart refreshes run, half an hour after the load.
 REFRESH_TS = dt.datetime(2024, 1, 1, 3, 30, 0)
 # Watermark of the previous refresh in the two-run refresh scenario.

@@ -19,7 +19,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -94,17 +94,21 @@ class _Tree:
     name = "gbt_absolute"
 
     def fit(self, train: DataFrame):
-        indexer = StringIndexer(inputCol="product_type", outputCol="type_index", handleInvalid="keep")
+        # A category counts by its usual time, so there can be any number of them.
+        self.usual = _CategoryMedian().fit(train)
         features = VectorAssembler(
-            inputCols=["type_index", "price", "month", "craftsman_age", "customer_age"],
+            inputCols=["type_days", "price", "month", "craftsman_age", "customer_age"],
             outputCol="features",
         )
-        gbt = GBTRegressor(lossType="absolute", maxIter=20, maxDepth=4, seed=7, maxBins=64)
-        self.model = Pipeline(stages=[indexer, features, gbt]).fit(train)
+        gbt = GBTRegressor(lossType="absolute", maxIter=20, maxDepth=4, seed=7)
+        self.model = Pipeline(stages=[features, gbt]).fit(self._with_days(train))
         return self
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        return self.model.transform(rows).drop("type_index", "features")
+        return self.model.transform(self._with_days(rows)).drop("type_days", "features")
+
+    def _with_days(self, rows: DataFrame) -> DataFrame:
+        return self.usual.predict(rows).withColumnRenamed("prediction", "type_days")
 
 
 def _mae(model, rows: DataFrame) -> float:
@@ -118,10 +122,9 @@ def choose_completion_model(train: DataFrame, validate_from: dt.date):
     if late.limit(1).count() == 0 or early.limit(1).count() == 0:
         return _CategoryMedian, {}
     scores = {}
-    for cls in (_GlobalMedian, _CategoryMedian, _Tree):
+    for cls in (_CategoryMedian, _Tree):
         scores[cls] = _mae(cls().fit(early), late)
-    best_simple = min((_GlobalMedian, _CategoryMedian), key=lambda c: scores[c])
-    chosen = _Tree if scores[_Tree] < scores[best_simple] * (1 - TREE_MARGIN) else best_simple
+    chosen = _Tree if scores[_Tree] < scores[_CategoryMedian] * (1 - TREE_MARGIN) else _CategoryMedian
     return chosen, {c.name: s for c, s in scores.items()}
 
 

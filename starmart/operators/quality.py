@@ -188,7 +188,8 @@ def unreferenced_dimension_rows(star: dict[str, DataFrame]) -> DataFrame:
     """Dimension rows no fact refers to: the only rows a purge may delete."""
     parts = []
     for _label, key, dim in _REFS:
-        used = star["f_order"].select(key)
+        # Distinct ids, so that a busy seller is one row on the side that Spark cannot split.
+        used = star["f_order"].select(key).distinct()
         parts.append(
             star[dim].join(used, key, "left_anti").select(
                 F.lit(dim).alias("table_name"), F.col(key).alias("id"), "load_dttm"

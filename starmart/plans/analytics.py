@@ -189,6 +189,9 @@ def product_price_versions(star: Star) -> DataFrame:
 DISTINCT_RSD = 0.01
 # Accuracy of the quantile sketch; the rank error is at most 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
+# The sketch rounds a quantile's rank up, which is far off in a month with few sellers.
+# One of these smaller shares meets the rank below, whatever the number of sellers.
+QUANTILE_SHIFTS = (0.0, 0.01, 0.02, 0.04, 0.08, 0.16)
 # Categories with at least this share of a month's orders are reported.
 TOP_CATEGORY_SHARE = 0.05
 
@@ -240,10 +243,19 @@ def approx_seller_revenue_quantiles(star: Star) -> DataFrame:
         .groupBy("craftsman_id", month_label("order_created_date").alias("report_period"))
         .agg(F.sum("product_price").alias("revenue"))
     )
-    q = F.percentile_approx("revenue", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
+    shares = [q - shift for q in (0.5, 0.9, 0.99) for shift in QUANTILE_SHIFTS]
+
+    def nearest(i: int) -> F.Column:
+        """Of one quantile's estimates, the one whose rank is nearest to the quantile's place."""
+        place = shares[i * len(QUANTILE_SHIFTS)] * F.col("sellers")
+        tried = range(i * len(QUANTILE_SHIFTS), (i + 1) * len(QUANTILE_SHIFTS))
+        ranks = [F.struct(F.abs(F.greatest(F.ceil(shares[k] * F.col("sellers")), F.lit(1)) - place), F.col("_all")[k].alias("value")) for k in tried]
+        return F.array_min(F.array(*ranks))["value"]
+
     return (
         revenue.groupBy("report_period")
-        .agg(F.count(F.lit(1)).alias("sellers"), q.alias("_q"))
+        .agg(F.count(F.lit(1)).alias("sellers"), F.percentile_approx("revenue", shares, QUANTILE_ACCURACY).alias("_all"))
+        .withColumn("_q", F.array(nearest(0), nearest(1), nearest(2)))
         .select(
             "report_period",
             "sellers",

@@ -14,7 +14,7 @@ from starmart import schemas
 from starmart.defaults import AS_OF, LOAD_TS, PREVIOUS_WATERMARK, REFRESH_TS
 from starmart.functions.scalar import ntz
 from starmart.plans import incremental, reports, warehouse
-from starmart.session import new_run_dir
+from starmart.session import new_run_dir, stage
 from starmart.sources.store import TableStore, read_sources, read_star
 
 ORDERS_REPORT_TABLE = "orders_report"
@@ -74,21 +74,21 @@ def materialize_report(store: TableStore, name: str, compute: DataFrame) -> bool
     """Store ``compute`` as ``name`` only if absent; returns whether it was created."""
     if store.exists(name):
         return False
-    store.write(name, compute.coalesce(1))
-    _require_rows(store, name)
+    store.write(name, _with_rows(name, compute))
     return True
 
 
 def refresh_report(store: TableStore, name: str, compute: DataFrame) -> int:
     """Recompute and replace the stored rows in full; readers switch versions atomically."""
-    version = store.write(name, compute.coalesce(1))
-    _require_rows(store, name)
-    return version
+    return store.write(name, _with_rows(name, compute))
 
 
-def _require_rows(store: TableStore, name: str) -> None:
-    if store.read(name, schema=None).limit(1).count() == 0:
-        raise RuntimeError(f"stored report {name} is empty")
+def _with_rows(name: str, compute: DataFrame) -> DataFrame:
+    """The computed report in one partition.  An empty one raises an error before readers can see it."""
+    report = stage(compute, name)
+    if report.limit(1).count() == 0:
+        raise RuntimeError(f"report {name} came out empty; the stored one stays")
+    return report.repartition(1)
 
 
 def read_orders_report(store: TableStore) -> DataFrame:
@@ -109,13 +109,19 @@ def run_materialize_orders_report(spark: SparkSession, folder: str, as_of: dt.da
 # -- load-time clustering ------------------------------------------------------------------------
 
 
-def cluster_by_load_time(df: DataFrame, month_of: str | None, num_partitions: int) -> DataFrame:
+LEAST_FILES = 16
+ROWS_PER_FILE = 5_000_000
+
+
+def cluster_by_load_time(df: DataFrame, month_of: str | None, num_partitions: int | None = None) -> DataFrame:
     """Range-partition and sort rows by (month, load time) for min/max skipping.
 
     Files then cover narrow load-time ranges, so a ``load_dttm > w`` read opens
     only files and row groups written after ``w``.  Range partitioning samples
-    the keys, so months of different size still give balanced files.
+    the keys, so months of different size still give balanced files.  Their
+    number follows the table's size unless given.
     """
+    num_partitions = num_partitions or max(LEAST_FILES, df.count() // ROWS_PER_FILE)
     keys = ([F.trunc(month_of, "month")] if month_of else []) + [F.col("load_dttm")]
     return df.repartitionByRange(num_partitions, *keys).sortWithinPartitions(*keys)
 
@@ -129,7 +135,7 @@ CLUSTER_MONTH = {
 
 
 def run_cluster_by_load_time(
-    spark: SparkSession, folder: str, since: dt.datetime = PREVIOUS_WATERMARK, num_partitions: int = 16
+    spark: SparkSession, folder: str, since: dt.datetime = PREVIOUS_WATERMARK, num_partitions: int | None = None
 ) -> DataFrame:
     """Rewrite the star clustered by month and load time; report how many files a changed-since read opens."""
     store = TableStore(spark, new_run_dir(spark, "clustered"))
@@ -163,11 +169,16 @@ def nightly_run(
     spark: SparkSession,
     store: TableStore,
     sources: dict[str, DataFrame],
-    load_ts: dt.datetime = LOAD_TS,
-    now: dt.datetime = REFRESH_TS,
-    as_of: dt.date = AS_OF,
+    load_ts: dt.datetime | None = None,
+    now: dt.datetime | None = None,
+    as_of: dt.date | None = None,
 ) -> None:
-    """Load the batch, then refresh the seller and buyer marts and the stored sales report."""
+    """Load the batch, then refresh the seller and buyer marts and the stored sales report.
+
+    All times default to the clock's (UTC), read once.
+    """
+    load_ts = load_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    now, as_of = now or load_ts, as_of or load_ts.date()
     warehouse.load_warehouse(spark, store, sources, load_ts)
     star = {t: store.read(t) for t in warehouse.STAR_TABLES}
     incremental.refresh_mart(store, star, incremental.CRAFTSMAN_MART, now, as_of)
@@ -180,6 +191,6 @@ def nightly_run(
 def run_load_and_refresh_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The nightly run over the batch and star in ``folder``; returns the seller mart."""
     store = warehouse.warehouse_store(spark, new_run_dir(spark, "nightly"), folder)
-    nightly_run(spark, store, read_sources(spark, folder))
+    nightly_run(spark, store, read_sources(spark, folder), LOAD_TS, REFRESH_TS, AS_OF)
     mart = store.read(incremental.CRAFTSMAN_MART.mart)
     return mart.select(*schemas.CRAFTSMAN_REPORT.fieldNames())

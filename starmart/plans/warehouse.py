@@ -30,18 +30,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import schemas
-from starmart.defaults import LOAD_TS
+from starmart.defaults import LOAD_TS, NEXT_LOAD_TS
+from starmart.functions.scalar import ntz
 from starmart.operators import quality
 from starmart.operators.merge import max_id, merge_upsert, touched_rows
 from starmart.session import new_run_dir, stage
 from starmart.sources import conform
-from starmart.sources.store import TableStore, read_sources, table_path
+from starmart.sources.store import TableStore, read_next_sources, read_sources, table_path
 
 DIMENSIONS = ["d_craftsman", "d_product", "d_customer"]
 STAR_TABLES = DIMENSIONS + ["f_order"]
 
 BATCH_TABLE = "load_batch"
 QUARANTINE_TABLE = "quarantine"
+RESTATED_TABLE = "restated_months"
+#: Logs of the watermarks up to which the marts have seen the star.
+MART_LOGS = ["load_dates_craftsman_report_datamart", "load_dates_customer_report_datamart"]
 
 FACT_OUTPUT = [
     "craftsman_name",
@@ -67,6 +71,19 @@ class LoadRejected(Exception):
         self.reasons = reasons
 
 
+class LoadRefused(Exception):
+    """A load would lose data, and wrote nothing.
+
+    ``reason`` is ``stale_stamp`` (a mart's watermark has reached the load time, so the marts would
+    never see the rows), ``stamp_used`` (another batch was loaded under the same time) or ``unfinished``
+    (an earlier load stopped midway and has to be finished first).
+    """
+
+    def __init__(self, reason: str, detail: str):
+        super().__init__(detail)
+        self.reason = reason
+
+
 # -- pure steps -------------------------------------------------------------------
 
 
@@ -214,19 +231,40 @@ def stage_batch(
     The batch is the distinct conformed rows of ``sources``, or ``conformed``
     rows given directly (already in the 19-column order shape).
     """
-    union = conformed.select(*schemas.WIDE_COLUMNS).distinct() if conformed is not None else conform.union_sources(sources)
-    classified = quality.classify_batch(union)
+    classified = quality.classify_batch(_distinct_rows(sources, conformed))
     version = store.write(BATCH_TABLE, classified)
     staged = store.read(BATCH_TABLE, schema=None, version=version)
     store.write(QUARANTINE_TABLE, quality.quarantine_rows(staged))
     return version
 
 
+def _batch_mark(rows: DataFrame) -> list[int]:
+    """Tells batches apart: their number of rows and a hash over them, whatever their order."""
+    return list(rows.agg(F.count(F.lit(1)), F.coalesce(F.bit_xor(F.xxhash64(*schemas.WIDE_COLUMNS)), F.lit(0))).first())
+
+
+def _distinct_rows(sources: dict[str, DataFrame] | None, conformed: DataFrame | None) -> DataFrame:
+    return conformed.select(*schemas.WIDE_COLUMNS).distinct() if conformed is not None else conform.union_sources(sources)
+
+
+def _refuse_lossy_load(store: TableStore, load_ts: dt.datetime) -> None:
+    """Raise :class:`LoadRefused` if a new load at ``load_ts`` would lose rows, its own or others'."""
+    for path in store.list_json("_loads"):
+        journal = store.get_json(path)
+        if not journal["done"] and not journal.get("rejected"):
+            raise LoadRefused("unfinished", f"the load of {journal['load_ts']} stopped midway; run it again first")
+    for log in MART_LOGS:
+        if store.exists(log):
+            newest = store.read(log).agg(F.max("load_dttm")).first()[0]
+            if newest is not None and load_ts <= newest:
+                raise LoadRefused("stale_stamp", f"{log} has reached {newest}; a load at {load_ts} would never get there")
+
+
 def load_warehouse(
     spark: SparkSession,
     store: TableStore,
     sources: dict[str, DataFrame],
-    load_ts: dt.datetime = LOAD_TS,
+    load_ts: dt.datetime | None = None,
     strict: bool = False,
     on_step: Callable[[str], None] | None = None,
     conformed: DataFrame | None = None,
@@ -235,6 +273,11 @@ def load_warehouse(
 ) -> LoadOutcome:
     """Load one source batch into the star held by ``store``.
 
+    ``load_ts`` is the run time, by default the clock's (UTC), read once.  Loading
+    the same batch again under the same time resumes or repeats that load;
+    :class:`LoadRefused` is raised, before anything is written, for a load that
+    would lose data.
+
     ``strict`` refuses the whole batch (raising :class:`LoadRejected` with the
     count of rows per broken rule) when any row breaks a rule; otherwise
     rule-breaking rows are set aside and the rest is loaded.  ``on_step`` is
@@ -244,9 +287,13 @@ def load_warehouse(
     current ones).  ``stamp="changed"`` restamps only rows whose attributes
     change, instead of every matched row.
     """
+    load_ts = load_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     jpath = _journal_path(load_ts)
     journal = store.get_json(jpath)
+    if journal and journal.get("batch") and journal["batch"] != _batch_mark(_distinct_rows(sources, conformed)):
+        raise LoadRefused("stamp_used", f"another batch was loaded at {load_ts}")
     if journal is None:
+        _refuse_lossy_load(store, load_ts)
         base = dict(from_versions) if from_versions else {t: store.current_version(t) for t in STAR_TABLES}
         empty = {t: base[t] == 0 and t not in store.seeds for t in STAR_TABLES}
         star0 = {
@@ -285,6 +332,7 @@ def load_warehouse(
             if classified.where(F.size("_reasons") > 0).limit(1).count() > 0:
                 store.put_json(jpath, {**journal, "rejected": True})
                 raise LoadRejected(quality.reason_totals(classified))
+        journal["batch"] = _batch_mark(store.read(BATCH_TABLE, schema=None, version=version))
         finish("stage", version)
     batch = store.read(BATCH_TABLE, schema=None, version=journal["steps"]["stage"])
     accepted = quality.accepted_rows(batch)
@@ -343,3 +391,35 @@ def prepared_load(spark: SparkSession, folder: str, label: str, load_ts: dt.date
     """Run the load on a fresh store and return its outcome, for jobs that inspect it."""
     store = _fresh_store(spark, folder, label)
     return load_warehouse(spark, store, read_sources(spark, folder), load_ts)
+
+
+def _store_restated_months(outcome: LoadOutcome) -> None:
+    """Store the months before the load's own in which it touched orders."""
+    month = F.trunc("order_created_date", "month")
+    touched = touched_rows(outcome.store.read("f_order"), outcome.load_ts).select(month.alias("month")).distinct()
+    past = touched.where(F.col("month") < F.lit(outcome.load_ts.date().replace(day=1)))
+    outcome.store.write(RESTATED_TABLE, past.withColumn("load_ts", ntz(outcome.load_ts)))
+
+
+def run_load_two_batches(
+    spark: SparkSession, folder: str, first_ts: dt.datetime = LOAD_TS, second_ts: dt.datetime = NEXT_LOAD_TS
+) -> DataFrame:
+    """Load the batch in ``folder`` and the one after it; which load inserted and touched each order."""
+    first = prepared_load(spark, folder, "two-batches", first_ts)
+    _store_restated_months(first)
+    by_first = touched_rows(first.star()["f_order"], first_ts).select("order_id", F.lit(True).alias("touched_by_1"))
+    second = load_warehouse(spark, first.store, read_next_sources(spark, folder), second_ts)
+    _store_restated_months(second)
+    star, order = second.star(), F.col("order_id")
+    known = [outcome.journal["max_ids"]["f_order"] for outcome in (first, second)]
+    facts = star["f_order"]
+    for table in DIMENSIONS:
+        names = [schemas.STAR_ID[table], *schemas.NATURAL_KEYS[table]]
+        facts = facts.join(star[table].select(*names), schemas.STAR_ID[table])
+    return (
+        facts.join(by_first, "order_id", "left")
+        .withColumn("inserted_by", F.when(order > known[1], 2).when(order > known[0], 1).otherwise(0))
+        .withColumn("touched_by_1", F.coalesce("touched_by_1", F.lit(False)))
+        .withColumn("touched_by_2", F.col("load_dttm") == ntz(second_ts))
+        .select("order_id", *FACT_OUTPUT[:-1], "inserted_by", "touched_by_1", "touched_by_2")
+    )

@@ -17,6 +17,7 @@ same code works on local disk, HDFS or an object store.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -52,6 +53,26 @@ def read_star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     }
 
 
+#: Tables of the following batch, and the extracts that each of them holds.
+NEXT_BATCH = {
+    "craft_orders_next": ["craft_market_wide", "craft_market_orders_customers", "craft_market_orders", "craft_products_orders"],
+    "craft_market_masters_products_next": ["craft_market_masters_products"],
+    "craft_market_craftsmans_next": ["craft_market_craftsmans"],
+    "craft_customers_next": ["craft_market_customers", "external_customers"],
+}
+
+
+def read_next_sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The eight extracts of the following batch, split by the extract that each row names."""
+    found = {}
+    for table, extracts in NEXT_BATCH.items():
+        rows = spark.read.parquet(table_path(folder, table))
+        for name in extracts:
+            own = rows.where(rows["source_table"] == name) if "source_table" in rows.columns else rows
+            found[name] = own.select(*schemas.SOURCES[name].fieldNames())
+    return found
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder (a table of many files) rather than a single file."""
     fs = _FS(spark, path)
@@ -64,6 +85,7 @@ class _FS:
     def __init__(self, spark: SparkSession, root: str):
         jvm = spark.sparkContext._jvm
         self._jvm = jvm
+        self._gateway = spark.sparkContext._gateway
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._root = jvm.org.apache.hadoop.fs.Path(root)
         self.fs = self._root.getFileSystem(self._conf)
@@ -79,12 +101,24 @@ class _FS:
             return []
         return [s.getPath().getName() for s in self.fs.listStatus(self.path(p)) if s.isDirectory()]
 
+    def list_files(self, p: str) -> list[str]:
+        if not self.exists(p):
+            return []
+        return [s.getPath().getName() for s in self.fs.listStatus(self.path(p)) if s.isFile()]
+
     def write_text(self, p: str, text: str) -> None:
-        out = self.fs.create(self.path(p), True)
+        """Write a new file, then rename it over ``p``, so that a reader never finds half a text."""
+        new = self.path(f"{p}.{uuid.uuid4().hex}.new")
+        out = self.fs.create(new, True)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
+        rename = self._jvm.org.apache.hadoop.fs.Options.Rename
+        options = self._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        context = self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(self.fs.getUri(), self._conf)
+        context.rename(self.fs.makeQualified(new), self.fs.makeQualified(self.path(p)), options)
 
     def read_text(self, p: str) -> str:
         stream = self.fs.open(self.path(p))
@@ -187,6 +221,10 @@ class TableStore:
     def put_json(self, rel: str, doc: dict) -> None:
         self._fs.write_text(f"{self.root}/{rel}", json.dumps(doc, sort_keys=True))
 
+    def list_json(self, folder: str) -> list[str]:
+        names = self._fs.list_files(f"{self.root}/{folder}")
+        return [f"{folder}/{name}" for name in names if name.endswith(".json")]
+
     def get_json(self, rel: str) -> dict | None:
         p = f"{self.root}/{rel}"
         if not self._fs.exists(p):

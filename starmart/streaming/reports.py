@@ -116,7 +116,7 @@ def start_sales_by_month(
     hist = sales_histogram(facts, star, as_of)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        store.write(HISTOGRAM_TABLE, batch.coalesce(1))
+        store.write(HISTOGRAM_TABLE, batch.repartition(1))
 
     return (
         hist.writeStream.outputMode("complete")

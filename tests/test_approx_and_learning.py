@@ -76,7 +76,7 @@ def test_seller_revenue_quantile_ranks(star01):
         for q, v in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             # 1-based ranks the value occupies among the month's sorted revenues.
             ranks = range(sum(x < v for x in xs) + 1, sum(x <= v for x in xs) + 1)
-            assert min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
+            assert min(abs(r - q * n) for r in ranks) <= max(0.01 * n, 0.5) + 1e-9
 
 
 def test_completion_model_beats_category_median_baseline(star01):

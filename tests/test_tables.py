@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 
 from starmart import schemas
 from starmart.plans import incremental, reports, tables, warehouse
@@ -62,3 +64,11 @@ def test_clustering_keeps_rows_and_narrows_changed_reads(spark, sf001):
         assert summary[table].rows == df.count()
         assert summary[table].files_changed_since <= summary[table].files
     assert summary["f_order"].files_changed_since < summary["f_order"].files
+
+
+def test_empty_report_leaves_readers_on_the_stored_one(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "reports"))
+    tables.materialize_report(store, "totals", spark.range(3))
+    with pytest.raises(RuntimeError):
+        tables.refresh_report(store, "totals", spark.range(0))
+    assert store.read("totals").count() == 3

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.defaults import LOAD_TS
 from starmart.plans import load_audit, warehouse
-from starmart.sources.store import read_sources, read_star
+from starmart.sources.store import read_next_sources, read_sources, read_star
 from oracle import normalized
 
 
@@ -132,7 +132,7 @@ def test_changed_only_stamping(spark, data_root):
     sources = read_sources(spark, folder)
     touched = warehouse.prepared_load(spark, folder, "stamp-touched")
     store = warehouse.warehouse_store(spark, warehouse.new_run_dir(spark, "stamp-changed"), folder)
-    changed = warehouse.load_warehouse(spark, store, sources, stamp="changed")
+    changed = warehouse.load_warehouse(spark, store, sources, LOAD_TS, stamp="changed")
     cols = [c for c in warehouse.FACT_OUTPUT if c != "load_dttm"]
     assert _rows(changed.facts().select(*cols)) == _rows(touched.facts().select(*cols))
     before = read_star(spark, folder)
@@ -153,3 +153,41 @@ def test_changed_only_stamping(spark, data_root):
     warehouse.load_warehouse(spark, store, sources, later, stamp="changed")
     for table in warehouse.STAR_TABLES:
         assert store.read(table).where(F.col("load_dttm") == F.lit(later)).count() == 0
+
+
+def test_lossy_loads_are_refused(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    store = warehouse.warehouse_store(spark, warehouse.new_run_dir(spark, "refused"), folder)
+    first, second = read_sources(spark, folder), read_next_sources(spark, folder)
+    later = LOAD_TS + dt.timedelta(days=7)
+
+    def stop(step):
+        if step == "d_product":
+            raise KeyboardInterrupt
+
+    with pytest.raises(KeyboardInterrupt):
+        warehouse.load_warehouse(spark, store, first, LOAD_TS, on_step=stop)
+    with pytest.raises(warehouse.LoadRefused) as info:
+        warehouse.load_warehouse(spark, store, second, later)
+    assert info.value.reason == "unfinished"
+    warehouse.load_warehouse(spark, store, first, LOAD_TS)
+    with pytest.raises(warehouse.LoadRefused) as info:
+        warehouse.load_warehouse(spark, store, second, LOAD_TS)
+    assert info.value.reason == "stamp_used"
+    outcome = warehouse.load_warehouse(spark, store, second, later)
+    assert outcome.facts().where(F.col("load_dttm") == F.lit(later)).count() > 0
+    store.write(warehouse.MART_LOGS[0], spark.createDataFrame([(1, later)], schemas.LOAD_LOG))
+    with pytest.raises(warehouse.LoadRefused) as info:
+        warehouse.load_warehouse(spark, store, first, later - dt.timedelta(hours=1))
+    assert info.value.reason == "stale_stamp"
+
+
+def test_two_batches_keep_ids(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    facts = warehouse.run_load_two_batches(spark, folder).cache()
+    stored = read_star(spark, folder)["f_order"]
+    assert facts.count() == facts.select("order_id").distinct().count()
+    assert facts.where("inserted_by = 0").select("order_id").exceptAll(stored.select("order_id")).count() == 0
+    assert facts.where("inserted_by = 2 AND (touched_by_1 OR NOT touched_by_2)").count() == 0
+    assert facts.where("inserted_by = 1 AND NOT touched_by_1").count() == 0
+    assert {r.inserted_by for r in facts.select("inserted_by").distinct().collect()} == {0, 1, 2}
