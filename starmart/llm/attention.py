@@ -116,7 +116,7 @@ def gradient(weights: list[np.ndarray], inputs: np.ndarray, targets: np.ndarray)
     parts = (
         d_embed, dx.sum(axis=0), _flat(x[:, HISTORY:]).T @ _flat(dq), _flat(x).T @ _flat(dk), _flat(x).T @ _flat(dv),
         _flat(state).T @ _flat(error), error.sum(axis=(0, 1)),
-    )
+    )
     return np.concatenate([p.ravel() for p in parts])
 
 

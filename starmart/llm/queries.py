@@ -63,7 +63,7 @@ def run_find_benchmark_texts(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "near_items",
-    )
+    )
 
 
 def run_score_quality(spark: SparkSession, folder: str) -> DataFrame:

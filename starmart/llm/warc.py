@@ -60,7 +60,7 @@ def _response(page_id: int | None, url: str | None, page: str | None, date: str)
     headers = {
         "WARC-Type": "response", "WARC-Record-ID": name, "WARC-Date": date, "WARC-Target-URI": url or "",
         "WARC-Payload-Digest": digest(payload), "WARC-Block-Digest": digest(block), "Content-Type": "application/http;msgtype=response",
-    }
+    }
     return page_id, "response", name, None, url, headers["WARC-Payload-Digest"], headers["WARC-Block-Digest"], len(block), build_record(headers, block)
 
 
@@ -75,7 +75,7 @@ def derive(page_id: int | None, response: bytes) -> list[tuple]:
     envelope = {
         "warc-headers": source, "http-status": status, "http-headers": dict(x.split(": ", 1) for x in lines if ": " in x),
         "title": html.unescape(title[1]).strip() if title else None, "links": links,
-    }
+    }
     found = []
     for kind, content, data in (
         ("metadata", "application/json", json.dumps(envelope, ensure_ascii=False).encode()),
@@ -85,7 +85,7 @@ def derive(page_id: int | None, response: bytes) -> list[tuple]:
         headers = {
             "WARC-Type": kind, "WARC-Record-ID": name, "WARC-Refers-To": source["WARC-Record-ID"], "WARC-Date": source["WARC-Date"],
             "WARC-Target-URI": source["WARC-Target-URI"], "WARC-Payload-Digest": source["WARC-Payload-Digest"], "WARC-Block-Digest": digest(data), "Content-Type": content,
-        }
+        }
         found.append((page_id, kind, name, source["WARC-Record-ID"], source["WARC-Target-URI"], source["WARC-Payload-Digest"], headers["WARC-Block-Digest"], len(data), build_record(headers, data)))
     return found
 

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from starmart.llm import (
     attention, contamination, language_model, mixing, near_copies, quality, repeats, subwords, token_files, url_rules, vector_search, warc,
-)
+)
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 SCHEMA = "doc_id long, text string, source string, part long, word string"
@@ -168,7 +168,7 @@ def test_longest_url_rule_wins(spark):
         "http://EXAMPLE.org/x/1?q": ("example.org/x/", "block"), "https://b.a.example.org/x/yzz#f": ("a.example.org/x/y", "allow"),
         "http://example.org/": ("org/", "allow"), "http://example.org": (None, "allow"), "http://notexample.com/x/": (None, "allow"),
         "http://c.example.org/x/yz/1": ("example.org/x/yz", "block"), "no scheme": (None, "allow"), None: (None, "allow"), "http://": (None, "allow"),
-    }
+    }
     pages = spark.createDataFrame([(i, u, None) for i, u in enumerate(urls)], "page_id long, url string, host string")
     got = url_rules.judge_urls(pages, allow, block).orderBy("page_id").collect()
     assert [(r.rule, r.verdict) for r in got] == list(urls.values())
