@@ -2,8 +2,9 @@
 
 Ids fall into classes by frequency: each common id is a class of its own, and rarer ones share
 classes of about equal weight.  Attention predicts the next id's class from the ids before it; inside
-a class, smoothed counts decide.  So probabilities add up to one over the whole vocabulary at the
-price of a small softmax.
+a class, smoothed counts decide.  Classes lie in equal groups, and a class's probability is its group's
+times its own within the group.  So probabilities add up to one over the whole vocabulary at the price
+of two small softmaxes.
 
 A text is scored in windows that overlap: each predicts ``BLOCK`` ids and sees ``HISTORY`` ids before
 them as well, so every id is scored once, with some context at least.
@@ -15,10 +16,14 @@ from dataclasses import dataclass
 
 import numpy as np
 
-CLASSES, SHARED = 256, 56  # classes in all, and those that hold several ids
+GROUPS, MEMBERS = 32, 32  # groups of classes, and classes in each
+CLASSES, SHARED = GROUPS * MEMBERS, 124  # classes in all, and those that hold several ids
 BLOCK, HISTORY, SIZE = 32, 16, 24
 BEGIN, PAD = CLASSES, CLASSES + 1
-SHAPES = ((CLASSES + 2, SIZE), (HISTORY + BLOCK, SIZE), (SIZE, SIZE), (SIZE, SIZE), (SIZE, SIZE), (SIZE, CLASSES), (CLASSES,))
+SHAPES = (
+    (CLASSES + 2, SIZE), (HISTORY + BLOCK, SIZE), (SIZE, SIZE), (SIZE, SIZE), (SIZE, SIZE),
+    (SIZE, GROUPS), (GROUPS,), (GROUPS, SIZE, MEMBERS), (GROUPS, MEMBERS),
+)
 #: Added to the attention on later inputs.
 _LATER = np.where(np.arange(HISTORY + BLOCK)[None, :] > HISTORY + np.arange(BLOCK)[:, None], np.float32(-1e9), np.float32(0))
 
@@ -47,8 +52,9 @@ def start(counts: np.ndarray, vocabulary: Vocabulary, seed: int = 5) -> np.ndarr
     """First parameters, flat.  The output starts from the classes' overall frequencies."""
     rng = np.random.default_rng(seed)
     parts = [rng.normal(0, 0.2, shape) for shape in SHAPES]
-    shares = np.bincount(vocabulary.classes, counts + 1.0, CLASSES)
-    parts[-1] = np.log(shares / shares.sum())
+    shares = np.bincount(vocabulary.classes, counts + 1.0, CLASSES) + 1e-4  # a small vocabulary leaves classes empty
+    shares = shares.reshape(GROUPS, MEMBERS) / shares.sum()
+    parts[6], parts[8] = np.log(shares.sum(axis=1)), np.log(shares / shares.sum(axis=1, keepdims=True))
     return np.concatenate([p.ravel() for p in parts]).astype(np.float32)
 
 
@@ -76,21 +82,46 @@ def cut_windows(classes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.
     return inputs.astype(np.uint16), np.where(places >= 0, classes[places], 0).astype(np.uint16), places
 
 
-def forward(weights: list[np.ndarray], inputs: np.ndarray) -> tuple:
-    """Scores of all classes for every target, the logarithm of their exponentials' sum, and what the
-    gradient needs.  A target's log probability is its class's score less that logarithm."""
-    embed, position, wq, wk, wv, out, bias = weights
-    x = embed[inputs] + position
-    q, k, v = x[:, HISTORY:] @ wq, x @ wk, x @ wv
-    scores = q @ k.transpose(0, 2, 1) / np.float32(np.sqrt(SIZE))
-    scores += _LATER + np.where(inputs == PAD, np.float32(-1e9), np.float32(0))[:, None, :]
-    scores -= scores.max(axis=2, keepdims=True)
-    attention = np.exp(scores)
-    attention /= attention.sum(axis=2, keepdims=True)
-    state = np.tanh(x[:, HISTORY:] + attention @ v)
-    logits = state @ out + bias
-    # The state lies between -1 and 1, so these stay small enough to exponentiate as they are.
-    return logits, np.log(np.exp(logits).sum(axis=2)), x, q, k, v, attention, state
+def _attend(weights: list[np.ndarray], inputs: np.ndarray) -> tuple:
+    """Each target's state, from the ids before it, and what the gradient needs."""
+    embed, position, wq, wk, wv = weights[:5]
+    # Inputs are few classes at few places, so their products are looked up, not computed again.
+    products = np.concatenate([np.eye(SIZE, dtype=np.float32), wq / np.float32(np.sqrt(SIZE)), wk, wv], axis=1)
+    x, q, k, v = np.split(np.take(embed @ products, inputs, axis=0) + position @ products, 4, axis=2)
+    attention = q[:, HISTORY:] @ k.transpose(0, 2, 1)
+    np.clip(attention, -60, 60, out=attention)  # so that exponentials and their sums stay finite
+    attention += _LATER
+    attention += np.where(inputs == PAD, np.float32(-1e9), np.float32(0))[:, None, :]
+    np.exp(attention, out=attention)
+    total = attention @ np.ones((HISTORY + BLOCK, 1), np.float32)
+    return np.tanh(x[:, HISTORY:] + attention @ v / total), x, q[:, HISTORY:], k, v, attention, total
+
+
+def _log_softmax(logits: np.ndarray) -> np.ndarray:
+    # States lie between -1 and 1, so logits stay small enough to exponentiate as they are.
+    return logits - np.log(np.exp(logits) @ np.ones((logits.shape[1], 1), np.float32))
+
+
+def _classify(weights: list[np.ndarray], state: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log probabilities of all groups, and of the members of each target's ``group``, which ascends."""
+    groups, group_bias, members, member_bias = weights[5:]
+    inner = np.concatenate([state[part] @ members[g] + member_bias[g] for g, part in _parts(group)])
+    return _log_softmax(state @ groups + group_bias), _log_softmax(inner)
+
+
+def _parts(group: np.ndarray) -> list[tuple[int, slice]]:
+    cuts = np.searchsorted(group, np.arange(GROUPS + 1)).tolist()
+    return [(g, slice(a, b)) for g, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+
+
+def target_scores(weights: list[np.ndarray], inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The log probability of each target's class."""
+    order = np.argsort(targets.ravel(), kind="stable")
+    group, member = np.divmod(targets.ravel()[order], MEMBERS)
+    outer, inner = _classify(weights, _attend(weights, inputs)[0].reshape(-1, SIZE)[order], group)
+    at, result = np.arange(len(order)), np.empty(targets.size, outer.dtype)
+    result[order] = outer[at, group] + inner[at, member]
+    return result.reshape(targets.shape)
 
 
 def _flat(a: np.ndarray) -> np.ndarray:
@@ -99,25 +130,38 @@ def _flat(a: np.ndarray) -> np.ndarray:
 
 def gradient(weights: list[np.ndarray], inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Flat gradient of the mean log loss over all targets inside their texts."""
-    _, _, wq, wk, wv, out, _ = weights
-    logits, total, x, q, k, v, attention, state = forward(weights, inputs)
+    _, _, wq, wk, wv, groups, _, members, _ = weights
+    scale = np.float32(np.sqrt(SIZE))
+    state, x, q, k, v, attention, total = _attend(weights, inputs)
+    attention /= total
     real = inputs[:, HISTORY:] != PAD
-    error = np.exp(logits - total[:, :, None])
-    np.put_along_axis(error, targets[:, :, None].astype(np.int64), np.take_along_axis(error, targets[:, :, None].astype(np.int64), 2) - 1, 2)
-    error *= real[:, :, None] / np.float32(max(1, real.sum()))
-    inner = (error @ out.T) * (1 - state**2)
-    d_attention = inner @ v.transpose(0, 2, 1)
-    d_scores = attention * (d_attention - (d_attention * attention).sum(axis=2, keepdims=True)) / np.float32(np.sqrt(SIZE))
-    dq, dk, dv = d_scores @ k, d_scores.transpose(0, 2, 1) @ q, attention.transpose(0, 2, 1) @ inner
+    order = np.argsort(targets.ravel(), kind="stable")
+    group, member = np.divmod(targets.ravel()[order], MEMBERS)
+    sorted_state, at = _flat(state)[order], np.arange(len(order))
+    outer, inner = (np.exp(p) for p in _classify(weights, sorted_state, group))
+    outer[at, group] -= 1
+    inner[at, member] -= 1
+    share = (real.ravel()[order] / np.float32(max(1, real.sum())))[:, None].astype(np.float32)
+    outer *= share
+    inner *= share
+    parts = _parts(group)
+    d_sorted = outer @ groups.T + np.concatenate([inner[part] @ members[g].T for g, part in parts])
+    d_state = np.empty_like(d_sorted)
+    d_state[order] = d_sorted
+    back = d_state.reshape(state.shape) * (1 - state**2)
+    d_attention = back @ v.transpose(0, 2, 1)
+    d_scores = attention * (d_attention - (d_attention * attention).sum(axis=2, keepdims=True))
+    dq, dk, dv = d_scores @ k / scale, d_scores.transpose(0, 2, 1) @ q, attention.transpose(0, 2, 1) @ back
     dx = dk @ wk.T + dv @ wv.T
-    dx[:, HISTORY:] += dq @ wq.T + inner
+    dx[:, HISTORY:] += dq @ wq.T + back
     d_embed = np.zeros((CLASSES + 2, SIZE), np.float32)
     np.add.at(d_embed, inputs, dx)
-    parts = (
+    found = (
         d_embed, dx.sum(axis=0), _flat(x[:, HISTORY:]).T @ _flat(dq), _flat(x).T @ _flat(dk), _flat(x).T @ _flat(dv),
-        _flat(state).T @ _flat(error), error.sum(axis=(0, 1)),
+        sorted_state.T @ outer, outer.sum(axis=0),
+        np.array([sorted_state[part].T @ inner[part] for _, part in parts]), np.array([inner[part].sum(axis=0) for _, part in parts]),
     )
-    return np.concatenate([p.ravel() for p in parts])
+    return np.concatenate([p.ravel() for p in found])
 
 
 def improve(flat: np.ndarray, inputs: np.ndarray, targets: np.ndarray, rate: float = 0.01, batch: int = 64) -> np.ndarray:
@@ -132,13 +176,12 @@ def improve(flat: np.ndarray, inputs: np.ndarray, targets: np.ndarray, rate: flo
     return flat
 
 
-def log_probabilities(weights: list[np.ndarray], vocabulary: Vocabulary, ids: np.ndarray, first: np.ndarray, batch: int = 32) -> np.ndarray:
+def log_probabilities(weights: list[np.ndarray], vocabulary: Vocabulary, ids: np.ndarray, first: np.ndarray, batch: int = 128) -> np.ndarray:
     """The natural logarithm of each id's probability, given the ids before it in its text."""
     inputs, targets, places = cut_windows(vocabulary.classes[ids], first)
     result = vocabulary.inside[ids]
     for a in range(0, len(inputs), batch):
-        logits, total = forward(weights, inputs[a : a + batch])[:2]
-        chosen = np.take_along_axis(logits, targets[a : a + batch, :, None].astype(np.int64), 2)[:, :, 0] - total
+        chosen = target_scores(weights, inputs[a : a + batch], targets[a : a + batch])
         at = places[a : a + batch]
         result[at[at >= 0]] += chosen[at >= 0]
     return result

@@ -141,7 +141,7 @@ def _score(tokenizer_path: str, flat: np.ndarray, vocabulary: attention.Vocabula
         counts = np.frombuffer(b"".join(replies), np.uint64)[place]
         logs = np.log10((counts + 1.0) / (total + known + 1))
         texts, weights, scores = table["text"].combine_chunks(), attention.unpack(flat), []
-        for part in subwords.slices(texts, 1_000_000):
+        for part in subwords.slices(texts):
             ids, borders = _encoded(tokenizer_path, texts[part.start : part.stop])
             scores.append(np.add.reduceat(attention.log_probabilities(weights, vocabulary, ids, borders), borders[:-1]) / np.log(10))
         return pa.table(

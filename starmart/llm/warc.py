@@ -24,7 +24,8 @@ _BREAKS = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|section|article|n
 _TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
 _TITLE = re.compile(r"<title[^>]*>(.*?)</title\s*>", re.S | re.I)
 _LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.S | re.I)
-_SPACES = re.compile(r"[^\S\n]+")
+_SPACES = re.compile(r"[^\S\n]{2,}|[^\S\n ]")  # all but single spaces, which stay
+_LINE_BREAKS = re.compile(r"[\r\n]+")
 _RECORD = "page_id long, warc_type string, record_id string, refers_to string, target_uri string, payload_digest string, block_digest string, content_length long, record binary"
 _COLUMNS = [x.split()[0] for x in _RECORD.split(", ")]
 
@@ -35,7 +36,7 @@ def digest(data: bytes) -> str:
 
 def build_record(headers: dict[str, str], block: bytes) -> bytes:
     """One WARC record.  Line breaks inside a header's value become spaces."""
-    lines = [f"{k}: {re.sub(r'[\r\n]+', ' ', v)}" for k, v in headers.items()] + [f"Content-Length: {len(block)}"]
+    lines = [f"{k}: {_LINE_BREAKS.sub(' ', v)}" for k, v in headers.items()] + [f"Content-Length: {len(block)}"]
     return ("WARC/1.1\r\n" + "\r\n".join(lines) + "\r\n\r\n").encode() + block + b"\r\n\r\n"
 
 
@@ -49,8 +50,8 @@ def parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
 def plain_text(page: str) -> str:
     """Visible text of an HTML page, a line per block of it."""
     text = _TAG.sub("", _BREAKS.sub("\n", _SKIPPED.sub(" ", page)))
-    lines = (_SPACES.sub(" ", line).strip() for line in html.unescape(text).split("\n"))
-    return "\n".join(line for line in lines if line)
+    lines = map(str.strip, _SPACES.sub(" ", html.unescape(text)).split("\n"))
+    return "\n".join(filter(None, lines))
 
 
 def _response(page_id: int | None, url: str | None, page: str | None, date: str) -> tuple:

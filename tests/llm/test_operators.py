@@ -201,9 +201,8 @@ def test_attention_gradient_and_probabilities():
     flat = attention.start(counts, vocabulary).astype(np.float64)
 
     def loss(w):
-        logits, total = attention.forward(attention.unpack(w), inputs)[:2]
         real = inputs[:, attention.HISTORY :] != attention.PAD
-        return ((total - np.take_along_axis(logits, targets[:, :, None].astype(int), 2)[:, :, 0]) * real).sum() / real.sum()
+        return -(attention.target_scores(attention.unpack(w), inputs, targets) * real).sum() / real.sum()
 
     gradient = attention.gradient(attention.unpack(flat), inputs, targets)
     for i in rng.integers(0, len(flat), 12):
