@@ -97,7 +97,9 @@ def merge_upsert(
     # Staged once: both joins below read it, and its real size lets the
     # planner broadcast it when small instead of shuffling the target.
     source = stage(source.select(*keys, *update_cols), "upsert-source")
-    if check_merge_cardinality(target, source, keys).limit(1).count() > 0:
+    # The target is looked at only if the source repeats a key, which is rare.
+    repeats = source.groupBy(*keys).count().where("count > 1").limit(1).count() > 0
+    if repeats and check_merge_cardinality(target, source, keys).limit(1).count() > 0:
         raise ValueError(f"a target row would match two source rows on {keys}")
     src = source.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in update_cols]).withColumn(
         "_matched", F.lit(True)

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import quality
+from starmart.session import stage
 from starmart.sources import conform
 from starmart.sources.store import read_sources, read_star
 
@@ -86,7 +87,8 @@ def run_conform_external_source(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_union_sources(spark: SparkSession, folder: str) -> DataFrame:
-    return conform.union_sources(read_sources(spark, folder))
+    """The distinct rows of all sources, stored once for the steps that follow."""
+    return stage(conform.union_sources(read_sources(spark, folder)), "batch")
 
 
 def run_source_orphans(spark: SparkSession, folder: str) -> DataFrame:

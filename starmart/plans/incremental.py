@@ -230,6 +230,12 @@ def recompute_scope(groups: DataFrame, spec: MartSpec) -> Callable[[DataFrame],
     return restrict
 
 
+def affected_orders(star: Star, groups: DataFrame, spec: MartSpec) -> Star:
+    """``star`` with only the orders of entities in ``groups``, so that a refresh joins no others."""
+    entities = groups.select(spec.entity).distinct()
+    return {**star, "f_order": star["f_order"].join(entities, spec.entity, "left_semi")}
+
+
 # -- applying the recomputed rows ----------------------------------------------------------
 
 
@@ -288,7 +294,7 @@ def refresh_mart(
     if has_mart:
         groups = stage(classify_delta(delta, mart, spec.entity), "groups")
         summary = groups.agg(F.sum("delta_orders").alias("n"), F.max("_newest").alias("newest")).first()
-        recomputed = stage(spec.build(star, as_of, restrict=recompute_scope(groups, spec)), "recomputed")
+        recomputed = stage(spec.build(affected_orders(star, groups, spec), as_of, restrict=recompute_scope(groups, spec)), "recomputed")
     else:
         # First build: every group is new, so the whole report is computed at once.
         summary = delta.agg(F.count(F.lit(1)).alias("n"), F.max("_max_stamp").alias("newest")).first()

@@ -75,8 +75,9 @@ class LoadRefused(Exception):
     """A load would lose data, and wrote nothing.
 
     ``reason`` is ``stale_stamp`` (a mart's watermark has reached the load time, so the marts would
-    never see the rows), ``stamp_used`` (another batch was loaded under the same time) or ``unfinished``
-    (an earlier load stopped midway and has to be finished first).
+    never see the rows), ``stamp_used`` (another batch was loaded under the same time), ``unfinished``
+    (an earlier load stopped midway and has to be finished first) or ``broken_star`` (the tables that a
+    warehouse starts from lack required values or repeat ids).
     """
 
     def __init__(self, reason: str, detail: str):
@@ -260,6 +261,14 @@ def _refuse_lossy_load(store: TableStore, load_ts: dt.datetime) -> None:
                 raise LoadRefused("stale_stamp", f"{log} has reached {newest}; a load at {load_ts} would never get there")
 
 
+def _refuse_broken_star(star: dict[str, DataFrame]) -> None:
+    """Raise :class:`LoadRefused` if required values are missing or ids repeat."""
+    for check in (quality.check_not_null, quality.check_primary_keys):
+        found = check(star).limit(5).collect()
+        if found:
+            raise LoadRefused("broken_star", f"{check.__name__}: {', '.join(map(str, found))}")
+
+
 def load_warehouse(
     spark: SparkSession,
     store: TableStore,
@@ -299,6 +308,9 @@ def load_warehouse(
         star0 = {
             t: (store.read(t, version=base[t]) if not empty[t] else None) for t in STAR_TABLES
         }
+        # Loads add only rows with new ids and all required values, so tables are checked once, as they are given.
+        if from_versions is None and not any(base.values()) and not any(empty.values()):
+            _refuse_broken_star(star0)
         journal = {
             "load_ts": load_ts.isoformat(),
             "base": base,

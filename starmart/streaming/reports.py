@@ -165,7 +165,12 @@ def start_craftsman_mart(
             .withColumn("kind", F.lit("new"))
             .withColumn("delta_orders", F.lit(0))
         )
-        recomputed = stage(spec.build(current, as_of, restrict=incremental.recompute_scope(groups, spec)), "recomputed")
+        recomputed = stage(
+            spec.build(
+                incremental.affected_orders(current, groups, spec), as_of, restrict=incremental.recompute_scope(groups, spec)
+            ),
+            "recomputed",
+        )
         mart = store.read_or_empty(spec.mart, spec.schema)
         store.write(spec.mart, incremental.apply_mart_delta(mart, recomputed, spec))
 

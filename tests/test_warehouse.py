@@ -191,3 +191,24 @@ def test_two_batches_keep_ids(spark, data_root):
     assert facts.where("inserted_by = 2 AND (touched_by_1 OR NOT touched_by_2)").count() == 0
     assert facts.where("inserted_by = 1 AND NOT touched_by_1").count() == 0
     assert {r.inserted_by for r in facts.select("inserted_by").distinct().collect()} == {0, 1, 2}
+
+
+@pytest.mark.parametrize("column, value", [("customer_email", "cast(null as string)"), ("customer_id", "1L")])
+def test_broken_tables_are_refused(spark, data_root, tmp_path, column, value):
+    for table, rows in read_star(spark, str(data_root / "sf0.001")).items():
+        if table == "d_customer":
+            rows = rows.withColumn(column, F.expr(value))  # broken for this test
+        rows.write.parquet(str(tmp_path / f"{table}.parquet"))
+    store = warehouse.warehouse_store(spark, warehouse.new_run_dir(spark, "broken"), str(tmp_path))
+    with pytest.raises(warehouse.LoadRefused) as info:
+        warehouse.load_warehouse(spark, store, read_sources(spark, str(data_root / "sf0.001")), LOAD_TS)
+    assert info.value.reason == "broken_star"
+    assert all(store.current_version(table) == 0 for table in warehouse.STAR_TABLES)
+
+
+@pytest.mark.parametrize("table", warehouse.DIMENSIONS)
+def test_upserted_dimension_equals_the_load(spark, loaded, table):
+    folder, outcome = loaded
+    upserted = load_audit.run_upsert_dimension(spark, folder, table)
+    assert _rows(upserted.drop("is_new")) == _rows(outcome.star()[table])
+    assert upserted.where("is_new").count() == upserted.count() - read_star(spark, folder)[table].count()
