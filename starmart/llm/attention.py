@@ -24,8 +24,9 @@ SHAPES = (
     (CLASSES + 2, SIZE), (HISTORY + BLOCK, SIZE), (SIZE, SIZE), (SIZE, SIZE), (SIZE, SIZE),
     (SIZE, GROUPS), (GROUPS,), (GROUPS, SIZE, MEMBERS), (GROUPS, MEMBERS),
 )
-#: Added to the attention on later inputs.
-_LATER = np.where(np.arange(HISTORY + BLOCK)[None, :] > HISTORY + np.arange(BLOCK)[:, None], np.float32(-1e9), np.float32(0))
+#: Which inputs each target may look at.
+_EARLIER = (np.arange(HISTORY + BLOCK)[None, :] <= HISTORY + np.arange(BLOCK)[:, None]).astype(np.float32)
+_TOGETHER = 128  # windows attended to at once, so that their attention stays in the processor's cache
 
 
 @dataclass
@@ -82,31 +83,40 @@ def cut_windows(classes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.
     return inputs.astype(np.uint16), np.where(places >= 0, classes[places], 0).astype(np.uint16), places
 
 
-def _attend(weights: list[np.ndarray], inputs: np.ndarray) -> tuple:
-    """Each target's state, from the ids before it, and what the gradient needs."""
+def _products(weights: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Inputs are few classes at few places, so their products with the weights are computed once and looked up."""
     embed, position, wq, wk, wv = weights[:5]
-    # Inputs are few classes at few places, so their products are looked up, not computed again.
-    products = np.concatenate([np.eye(SIZE, dtype=np.float32), wq / np.float32(np.sqrt(SIZE)), wk, wv], axis=1)
-    x, q, k, v = np.split(np.take(embed @ products, inputs, axis=0) + position @ products, 4, axis=2)
-    attention = q[:, HISTORY:] @ k.transpose(0, 2, 1)
+    own = np.concatenate([np.eye(SIZE, dtype=np.float32), wq / np.float32(np.sqrt(SIZE))], axis=1)
+    return [(embed @ own, (position @ own)[HISTORY:]), (embed @ wk, position @ wk), (embed @ wv, position @ wv)]
+
+
+def _attend(products: list[tuple[np.ndarray, np.ndarray]], inputs: np.ndarray) -> tuple:
+    """Each target's state, from the ids before it, and what the gradient needs."""
+    own, k, v = (np.take(of_class, at, axis=0) for (of_class, _), at in zip(products, (inputs[:, HISTORY:], inputs, inputs)))
+    for looked_up, (_, of_place) in zip((own, k, v), products):
+        looked_up += of_place
+    x, q = np.split(own, 2, axis=2)
+    real = (inputs != PAD)[:, :, None].astype(np.float32)
+    v *= real
+    attention = q @ k.transpose(0, 2, 1)
     np.clip(attention, -60, 60, out=attention)  # so that exponentials and their sums stay finite
-    attention += _LATER
-    attention += np.where(inputs == PAD, np.float32(-1e9), np.float32(0))[:, None, :]
     np.exp(attention, out=attention)
-    total = attention @ np.ones((HISTORY + BLOCK, 1), np.float32)
-    return np.tanh(x[:, HISTORY:] + attention @ v / total), x, q[:, HISTORY:], k, v, attention, total
+    attention *= _EARLIER
+    total = attention @ real
+    return np.tanh(x + attention @ v / total), q, k, v, attention, total
 
 
-def _log_softmax(logits: np.ndarray) -> np.ndarray:
-    # States lie between -1 and 1, so logits stay small enough to exponentiate as they are.
-    return logits - np.log(np.exp(logits) @ np.ones((logits.shape[1], 1), np.float32))
+def _exponentials(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Exponentials and their sums.  States lie between -1 and 1, so logits stay small enough as they are."""
+    raised = np.exp(logits)
+    return raised, raised @ np.ones(logits.shape[1], np.float32)
 
 
 def _classify(weights: list[np.ndarray], state: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log probabilities of all groups, and of the members of each target's ``group``, which ascends."""
+    """Logits of all groups, and of the members of each target's ``group``, which ascends."""
     groups, group_bias, members, member_bias = weights[5:]
     inner = np.concatenate([state[part] @ members[g] + member_bias[g] for g, part in _parts(group)])
-    return _log_softmax(state @ groups + group_bias), _log_softmax(inner)
+    return state @ groups + group_bias, inner
 
 
 def _parts(group: np.ndarray) -> list[tuple[int, slice]]:
@@ -118,9 +128,11 @@ def target_scores(weights: list[np.ndarray], inputs: np.ndarray, targets: np.nda
     """The log probability of each target's class."""
     order = np.argsort(targets.ravel(), kind="stable")
     group, member = np.divmod(targets.ravel()[order], MEMBERS)
-    outer, inner = _classify(weights, _attend(weights, inputs)[0].reshape(-1, SIZE)[order], group)
+    products = _products(weights)
+    state = np.concatenate([_attend(products, inputs[a : a + _TOGETHER])[0] for a in range(0, len(inputs), _TOGETHER)])
+    outer, inner = _classify(weights, _flat(state)[order], group)
     at, result = np.arange(len(order)), np.empty(targets.size, outer.dtype)
-    result[order] = outer[at, group] + inner[at, member]
+    result[order] = outer[at, group] + inner[at, member] - np.log(_exponentials(outer)[1]) - np.log(_exponentials(inner)[1])
     return result.reshape(targets.shape)
 
 
@@ -130,15 +142,17 @@ def _flat(a: np.ndarray) -> np.ndarray:
 
 def gradient(weights: list[np.ndarray], inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Flat gradient of the mean log loss over all targets inside their texts."""
-    _, _, wq, wk, wv, groups, _, members, _ = weights
+    embed, position, wq, wk, wv, groups, _, members, _ = weights
     scale = np.float32(np.sqrt(SIZE))
-    state, x, q, k, v, attention, total = _attend(weights, inputs)
+    x = embed[inputs] + position
+    state, q, k, v, attention, total = _attend(_products(weights), inputs)
+    attention *= (inputs != PAD)[:, None, :]
     attention /= total
     real = inputs[:, HISTORY:] != PAD
     order = np.argsort(targets.ravel(), kind="stable")
     group, member = np.divmod(targets.ravel()[order], MEMBERS)
     sorted_state, at = _flat(state)[order], np.arange(len(order))
-    outer, inner = (np.exp(p) for p in _classify(weights, sorted_state, group))
+    outer, inner = (raised / total[:, None] for raised, total in map(_exponentials, _classify(weights, sorted_state, group)))
     outer[at, group] -= 1
     inner[at, member] -= 1
     share = (real.ravel()[order] / np.float32(max(1, real.sum())))[:, None].astype(np.float32)
@@ -150,12 +164,14 @@ def gradient(weights: list[np.ndarray], inputs: np.ndarray, targets: np.ndarray)
     d_state[order] = d_sorted
     back = d_state.reshape(state.shape) * (1 - state**2)
     d_attention = back @ v.transpose(0, 2, 1)
-    d_scores = attention * (d_attention - (d_attention * attention).sum(axis=2, keepdims=True))
+    d_scores = attention * (d_attention - np.einsum("bij,bij->bi", d_attention, attention)[:, :, None])
     dq, dk, dv = d_scores @ k / scale, d_scores.transpose(0, 2, 1) @ q, attention.transpose(0, 2, 1) @ back
     dx = dk @ wk.T + dv @ wv.T
     dx[:, HISTORY:] += dq @ wq.T + back
     d_embed = np.zeros((CLASSES + 2, SIZE), np.float32)
-    np.add.at(d_embed, inputs, dx)
+    by_class = np.argsort(inputs.ravel(), kind="stable")
+    present, begins = np.unique(inputs.ravel()[by_class], return_index=True)
+    d_embed[present] = np.add.reduceat(_flat(dx)[by_class], begins, axis=0)
     found = (
         d_embed, dx.sum(axis=0), _flat(x[:, HISTORY:]).T @ _flat(dq), _flat(x).T @ _flat(dk), _flat(x).T @ _flat(dv),
         sorted_state.T @ outer, outer.sum(axis=0),
@@ -176,7 +192,7 @@ def improve(flat: np.ndarray, inputs: np.ndarray, targets: np.ndarray, rate: flo
     return flat
 
 
-def log_probabilities(weights: list[np.ndarray], vocabulary: Vocabulary, ids: np.ndarray, first: np.ndarray, batch: int = 128) -> np.ndarray:
+def log_probabilities(weights: list[np.ndarray], vocabulary: Vocabulary, ids: np.ndarray, first: np.ndarray, batch: int = 512) -> np.ndarray:
     """The natural logarithm of each id's probability, given the ids before it in its text."""
     inputs, targets, places = cut_windows(vocabulary.classes[ids], first)
     result = vocabulary.inside[ids]

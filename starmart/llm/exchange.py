@@ -23,13 +23,13 @@ ASKED = "part long, bucket int, keys binary, extra binary"
 REPLIED = "part long, bucket int, reply binary, extra binary"
 
 
-def in_parts(docs: DataFrame, text: str = "text") -> tuple[DataFrame, int]:
+def in_parts(docs: DataFrame, text: str = "text", part_bytes: int = PART_BYTES) -> tuple[DataFrame, int]:
     """``docs`` with a column ``part``, and the number of buckets that suits their size.
 
-    Parts hold about ``PART_BYTES`` of text each; a longer text has a part of its own size.
+    Parts hold about ``part_bytes`` of text each; a longer text has a part of its own size.
     """
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    parts, buckets = 1 + total // PART_BYTES, 1 + total // BUCKET_BYTES
+    parts, buckets = 1 + total // part_bytes, 1 + total // BUCKET_BYTES
     return docs.withColumn("part", F.pmod(F.xxhash64(*docs.columns), F.lit(parts))), buckets
 
 

@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 from starmart.llm import attention, exchange, subwords
 from starmart.llm.words import Words, split_words
-from starmart.session import stage
+from starmart.session import new_run_dir, stage
 
 WINDOW_SHARE = 16  # one in so many windows trains the attention model
 ROUNDS = 2
 WINDOWS_PER_COPY = 20_000
+PART_BYTES = 4_000_000  # of text that asks for its words' counts at once
 END_KEY = np.uint64(1)  # stands for the end of a text among word hashes
 
 
@@ -33,23 +34,44 @@ def _lower(texts: pa.Array) -> pa.Array:
     return pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer(words.texts.astype(np.int64).tobytes()), pa.py_buffer(words.data.tobytes())])
 
 
-def _encoded(tokenizer_path: str, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of each text in lower case, with the vocabulary's size as the id of its end."""
-    tokenizer = subwords.load(tokenizer_path)
-    ids, first = subwords.encode(tokenizer, _lower(texts))
-    return np.insert(ids, first[1:], tokenizer.get_vocab_size()), first + np.arange(len(first))
+def _encoder(tokenizer_path: str) -> Callable:
+    """Adds a column with each text's ids, in lower case, and the vocabulary's size as the id of its end."""
 
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = subwords.load(tokenizer_path)
+        for batch in batches:
+            for part in subwords.slices(batch["text"]):
+                rows = batch.slice(part.start, part.stop - part.start)
+                ids, first = subwords.encode(encoder, _lower(rows["text"]))
+                data = np.insert(ids, first[1:], encoder.size).astype(_id_type(encoder.size)).tobytes()
+                borders = (first + np.arange(len(first))) * (len(data) // (len(ids) + len(rows)))
+                column = pa.Array.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(borders.astype(np.int64).tobytes()), pa.py_buffer(data)])
+                yield pa.RecordBatch.from_arrays([*rows.columns, column.cast(pa.binary())], [*rows.schema.names, "ids"])
+
+    return encode
+
+
+def _id_type(size: int) -> str:
+    return "<u2" if size < 1 << 16 else "<u4"
+
+
+def _stored_ids(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of some texts in one array, and the texts' borders in it."""
+    texts = column.to_pylist()
+    kind = np.dtype(_id_type(size))
+    return np.frombuffer(b"".join(texts), kind), np.cumsum([0] + [len(t) // kind.itemsize for t in texts])
 
-def _gather(tokenizer_path: str) -> Callable:
+
+def _gather(size: int) -> Callable:
     """Id counts, and every ``WINDOW_SHARE``-th window's ids, of all training texts."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(subwords.load(tokenizer_path).get_vocab_size() + 1, np.int64)
+        counts = np.zeros(size + 1, np.int64)
         row = lambda i, n, w: pa.RecordBatch.from_arrays([pa.array(i, pa.int32()), pa.array(n, pa.int64()), pa.array(w, pa.binary())], ["id", "count", "window"])
         seen = 0
         for batch in batches:
-            for part in subwords.slices(batch["text"]):
-                ids, first = _encoded(tokenizer_path, batch["text"][part.start : part.stop])
+            for part in subwords.slices(batch["ids"]):
+                ids, first = _stored_ids(batch["ids"][part.start : part.stop], size)
                 counts += np.bincount(ids, minlength=len(counts))
                 _, _, places = attention.cut_windows(np.zeros(len(ids), np.int64), first)
                 chosen = places[(-seen) % WINDOW_SHARE :: WINDOW_SHARE]
@@ -87,10 +109,10 @@ def _trainer(flat: np.ndarray, vocabulary: attention.Vocabulary) -> Callable:
     return train
 
 
-def learn(docs: DataFrame, tokenizer_path: str) -> tuple[np.ndarray, attention.Vocabulary]:
-    """Weights and vocabulary of an attention model for the texts of ``docs``."""
-    gathered = stage(docs.select("text").mapInArrow(_gather(tokenizer_path), "id int, count long, window binary"), "windows")
-    counts = np.zeros(subwords.load(tokenizer_path).get_vocab_size() + 1, np.int64)
+def learn(encoded: DataFrame, size: int) -> tuple[np.ndarray, attention.Vocabulary]:
+    """Weights and vocabulary of an attention model for texts encoded as ``ids`` below ``size``."""
+    gathered = stage(encoded.select("ids").mapInArrow(_gather(size), "id int, count long, window binary"), "windows")
+    counts = np.zeros(size + 1, np.int64)
     for row in gathered.where("id is not null").groupBy("id").agg(F.sum("count").alias("n")).collect():  # one row per id at most
         counts[row.id] = row.n
     vocabulary = attention.Vocabulary.of(counts)
@@ -133,17 +155,28 @@ def _add_counts(asked: pa.Table) -> pa.Table:
     return replied.set_column(3, "extra", pa.array([sums] + [None] * (len(asked) - 1), pa.binary()))
 
 
-def _score(tokenizer_path: str, flat: np.ndarray, vocabulary: attention.Vocabulary, known: int, total: int) -> Callable:
+def _attend(size: int, flat: np.ndarray, vocabulary: attention.Vocabulary) -> Callable:
+    """Puts each text's log10 probability under the attention model in place of its ids."""
+
+    def attend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = attention.unpack(flat)
+        for batch in batches:
+            for part in subwords.slices(batch["ids"]):
+                rows = batch.slice(part.start, part.stop - part.start)
+                ids, borders = _stored_ids(rows["ids"], size)
+                scores = np.add.reduceat(attention.log_probabilities(weights, vocabulary, ids, borders), borders[:-1]) / np.log(10)
+                yield pa.RecordBatch.from_arrays([*rows.columns[:-1], pa.array(scores, pa.float64())], [*rows.schema.names[:-1], "score"])
+
+    return attend
+
+
+def _score(known: int, total: int) -> Callable:
     def score(table: pa.Table, replied: pa.Table) -> pa.Table:
         replies, _ = exchange.in_order(replied)
         keys, first = _with_ends(split_words(table["text"], lower=True))
         _, place = np.unique(keys, return_inverse=True)
         counts = np.frombuffer(b"".join(replies), np.uint64)[place]
         logs = np.log10((counts + 1.0) / (total + known + 1))
-        texts, weights, scores = table["text"].combine_chunks(), attention.unpack(flat), []
-        for part in subwords.slices(texts):
-            ids, borders = _encoded(tokenizer_path, texts[part.start : part.stop])
-            scores.append(np.add.reduceat(attention.log_probabilities(weights, vocabulary, ids, borders), borders[:-1]) / np.log(10))
         return pa.table(
             {
                 "doc_id": table["doc_id"],
@@ -152,7 +185,7 @@ def _score(tokenizer_path: str, flat: np.ndarray, vocabulary: attention.Vocabula
                 "n_known": np.add.reduceat((counts > 0).astype(np.int64), first[:-1]),
                 "train_tokens": np.full(len(table), total, np.int64),
                 "base_score": np.add.reduceat(logs, first[:-1]),
-                "score": np.concatenate(scores),
+                "score": table["score"],
             }
         )
 
@@ -173,13 +206,18 @@ def score_texts(docs: DataFrame, training: Column, tokenizer_path: str | None =
     """
     tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
-    flat, vocabulary = learn(docs.where("training"), tokenizer_path)
-    parts, buckets = exchange.in_parts(docs)
-    asked = parts.groupBy("part").applyInArrow(_ask_counts(buckets), exchange.ASKED)
+    size = subwords.load(tokenizer_path).size
+    parts, buckets = exchange.in_parts(docs, part_bytes=PART_BYTES)
+    columns, folder = "doc_id long, text string, training boolean, part long", new_run_dir(docs.sparkSession, "encoded")
+    parts.mapInArrow(_encoder(tokenizer_path), f"{columns}, ids binary").write.option("compression", "zstd").parquet(folder)
+    parts = docs.sparkSession.read.parquet(folder)
+    flat, vocabulary = learn(parts.where("training"), size)
+    asked = parts.drop("ids", "doc_id").groupBy("part").applyInArrow(_ask_counts(buckets), exchange.ASKED)
     counts = stage(asked.groupBy("bucket").applyInArrow(_add_counts, exchange.REPLIED), "counts")
     number = lambda a: F.conv(F.hex(F.substring("extra", a, 8)), 16, 10).cast("long")
     known, total = counts.where("extra is not null").agg(F.sum(number(1)), F.sum(number(9))).first()
-    return parts.groupBy("part").cogroup(counts.groupBy("part")).applyInArrow(
-        _score(tokenizer_path, flat, vocabulary, known or 0, total or 0),
+    scored = parts.mapInArrow(_attend(size, flat, vocabulary), f"{columns}, score double")
+    return scored.groupBy("part").cogroup(counts.groupBy("part")).applyInArrow(
+        _score(known or 0, total or 0),
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )

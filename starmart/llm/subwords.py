@@ -4,10 +4,13 @@ A byte-level tokenizer cuts a text into pieces before it merges bytes, and never
 a white-space run to the word before it.  So the ids of a text are those of its words,
 each with the white space in front of it, one after the other.  The one exception, a
 non-ASCII space followed by an ASCII one, is left to the tokenizer as a whole text.
+
+A process remembers the ids of recent words, since most words of a batch were in earlier ones too.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -19,12 +22,46 @@ from starmart.llm.words import Words, split_words
 
 SLICE_BYTES = 4_000_000  # of text encoded at once
 _JOINED = 5_000  # words per call of the tokenizer
+REMEMBERED = 3_000_000  # ids of words; with more than that, a process starts to remember anew
 _MIXED_SPACES = r"[\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}][\t-\r ]"
 
 
+class Encoder:
+    """A tokenizer, its number of ids, and the ids of words that it has seen, by ascending word hash."""
+
+    def __init__(self, path: str):
+        self.tokenizer = Tokenizer.from_file(path)
+        self.size = self.tokenizer.get_vocab_size()
+        self._forget()
+
+    def _forget(self) -> None:
+        self._hashes, self._ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        self._begins, self._lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def look_up(self, hashes: np.ndarray, pieces: Callable[[np.ndarray], list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """An array of ids, with the place and number of each word's ids in it.
+
+        ``hashes`` are distinct and ascend; ``pieces`` gives the bytes of the words at some of their places.
+        """
+        if len(self._ids) > REMEMBERED:
+            self._forget()
+        at = np.searchsorted(self._hashes, hashes)
+        known = np.zeros(len(hashes), bool)
+        inside = at < len(self._hashes)
+        known[inside] = self._hashes[at[inside]] == hashes[inside]
+        new = np.flatnonzero(~known)
+        ids, begins, lengths = _encode_pieces(self.tokenizer, pieces(new))
+        self._begins = np.insert(self._begins, at[new], begins + len(self._ids))
+        self._lengths = np.insert(self._lengths, at[new], lengths)
+        self._hashes = np.insert(self._hashes, at[new], hashes[new])
+        self._ids = np.concatenate([self._ids, ids])
+        at = np.searchsorted(self._hashes, hashes)
+        return self._ids, self._begins[at], self._lengths[at]
+
+
 @lru_cache(maxsize=2)
-def load(path: str) -> Tokenizer:
-    return Tokenizer.from_file(path)
+def load(path: str) -> Encoder:
+    return Encoder(path)
 
 
 def slices(texts: pa.Array, most: int = SLICE_BYTES) -> list[slice]:
@@ -83,13 +120,15 @@ def _encode_pieces(tokenizer: Tokenizer, pieces: list[bytes]) -> tuple[np.ndarra
     return np.concatenate(flat) if flat else np.zeros(0, np.uint32), begins, lengths
 
 
-def encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def encode(encoder: Encoder, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts in one array, and each text's first place in it, with the total at the end."""
     whole = np.flatnonzero(pc.fill_null(pc.match_substring_regex(texts, _MIXED_SPACES), False).to_numpy(zero_copy_only=False))
     words = _with_spaces(split_words(texts))
-    _, sample, place = np.unique(words.hashes(), return_index=True, return_inverse=True)
-    pieces = [words.data[a:b].tobytes() for a, b in zip(words.starts[sample].tolist(), words.ends[sample].tolist())]
-    flat, begins, lengths = _encode_pieces(tokenizer, pieces)
+    distinct, sample, place = np.unique(words.hashes(), return_index=True, return_inverse=True)
+    starts, ends = words.starts[sample], words.ends[sample]
+    flat, begins, lengths = encoder.look_up(
+        distinct, lambda some: [words.data[a:b].tobytes() for a, b in zip(starts[some].tolist(), ends[some].tolist())]
+    )
     counts = lengths[place]
     ends = np.cumsum(counts)
     ids = flat[np.repeat(begins[place] - (ends - counts), counts) + np.arange(ends[-1] if len(ends) else 0)]
@@ -97,6 +136,6 @@ def encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarra
     if len(whole):
         each = np.split(ids, first[1:-1])
         for i in whole:
-            each[i] = np.array(tokenizer.encode(texts[int(i)].as_py(), add_special_tokens=False).ids, np.uint32)
+            each[i] = np.array(encoder.tokenizer.encode(texts[int(i)].as_py(), add_special_tokens=False).ids, np.uint32)
         ids, first = np.concatenate(each), np.concatenate([[0], np.cumsum([len(x) for x in each])])
     return ids, first

@@ -39,15 +39,15 @@ def _open(folder: str) -> tuple[fs.FileSystem, str]:
 
 def _writer(folder: str, tokenizer_path: str, end_id: int) -> Callable:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = subwords.load(tokenizer_path)
-        width = 2 if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
+        encoder = subwords.load(tokenizer_path)
+        width = 2 if max(encoder.size, end_id + 1) <= 1 << 16 else 4
         store, path = _open(folder)
         name, files, offsets, ids = uuid.uuid4().hex, None, [np.zeros(1, np.int64)], []
         total = 0
         for batch in batches:
             for part in subwords.slices(batch["text"]):
                 texts = batch["text"][part.start : part.stop]
-                tokens, first = subwords.encode(tokenizer, texts)
+                tokens, first = subwords.encode(encoder, texts)
                 if files is None:
                     files = store.open_output_stream(f"{path}/{name}.tokens")
                 files.write(np.insert(tokens, first[1:], end_id).astype(f"<u{width}").tobytes())

@@ -242,11 +242,14 @@ def test_quality_network_learns_from_held_in_texts(spark):
     assert all(0 <= s <= 1 for s in got.values()) and got[500] == got[501]
 
 
-def test_subwords_equal_the_tokenizer():
+def test_subwords_equal_the_tokenizer(monkeypatch):
     import pyarrow as pa
 
-    tokenizer = subwords.load(token_files.os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.json")
+    encoder = subwords.load(token_files.os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.json")
     odd = ["", " ", "a ", "\n\na  b\t\tc \n", "don't  it's 'tis", "x \n y", "漢字 　漢", "\x1c\x1d a\x1cb", "\x85 \x85", "a  b", None, " ", "   \n"]
-    ids, first = subwords.encode(tokenizer, pa.array(odd))
-    for text, a, b in zip(odd, first, first[1:]):
-        assert ids[a:b].tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
+    for remembered in (subwords.REMEMBERED, 0, subwords.REMEMBERED):
+        monkeypatch.setattr(subwords, "REMEMBERED", remembered)
+        for texts in (odd, odd[::-1], ["new words", "", *odd]):
+            ids, first = subwords.encode(encoder, pa.array(texts))
+            for text, a, b in zip(texts, first, first[1:]):
+                assert ids[a:b].tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
