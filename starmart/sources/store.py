@@ -20,6 +20,7 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart import schemas
@@ -136,6 +137,14 @@ class _FS:
             stream.close()
 
 
+def _described(df: DataFrame, declared: T.StructType | None) -> DataFrame:
+    """``df`` with the declared descriptions of its columns, which computed columns have lost."""
+    if declared is None:
+        return df
+    metadata = {f.name: f.metadata for f in declared if f.metadata}
+    return df.select(*[F.col(c).alias(c, metadata=metadata[c]) if c in metadata else F.col(c) for c in df.columns])
+
+
 class TableStore:
     """Versioned Parquet tables under one root folder."""
 
@@ -208,7 +217,7 @@ class TableStore:
         """
         existing = self._versions(name)
         version = (existing[-1] if existing else 0) + 1
-        writer_df = df
+        writer_df = _described(df, schemas.WAREHOUSE_TABLES.get(name))
         if sort_within:
             writer_df = writer_df.sortWithinPartitions(*sort_within)
         writer = writer_df.write.mode("errorifexists")

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-
 from starmart import schemas
+from starmart.defaults import AS_OF
 from starmart.plans import incremental, reports, tables, warehouse
 from starmart.sources.store import TableStore, read_sources, read_star
 from oracle import normalized
@@ -48,11 +48,11 @@ def test_stored_report_is_created_once_and_replaced(spark, sf001, tmp_path):
 
 def test_nightly_run_marts_equal_reports_over_loaded_star(spark, sf001, tmp_path):
     store = warehouse.warehouse_store(spark, str(tmp_path / "nightly"), sf001)
-    tables.nightly_run(spark, store, read_sources(spark, sf001))
+    tables.nightly_run(spark, store, read_sources(spark, sf001), as_of=AS_OF)
     star = {t: store.read(t) for t in warehouse.STAR_TABLES}
     for spec in (incremental.CRAFTSMAN_MART, incremental.CUSTOMER_MART):
         cols = [c for c in spec.schema.fieldNames() if c != "id"]
-        assert _rows(store.read(spec.mart).select(*cols)) == _rows(spec.build(star))
+        assert _rows(store.read(spec.mart).select(*cols)) == _rows(spec.build(star, AS_OF))
         assert store.read(spec.log).count() == 1
     assert _rows(tables.read_orders_report(store)) == _rows(reports.orders_report(star))
 
@@ -72,3 +72,11 @@ def test_empty_report_leaves_readers_on_the_stored_one(spark, tmp_path):
     with pytest.raises(RuntimeError):
         tables.refresh_report(store, "totals", spark.range(0))
     assert store.read("totals").count() == 3
+
+
+def test_loads_keep_column_descriptions(spark, data_root):
+    store = warehouse.prepared_load(spark, str(data_root / "odd"), "descriptions").store
+    for table in warehouse.STAR_TABLES:
+        stored = spark.read.parquet(store.version_path(table, store.current_version(table))).schema
+        assert {f.name: f.metadata for f in stored} == {f.name: f.metadata for f in schemas.STAR[table]}
+        assert all(f.metadata.get("comment") for f in stored)
