@@ -2,9 +2,8 @@
 
 Two scores per text.  The base is a word model with add-one smoothing: its counts come from every
 training text, through an exchange of distinct words (``exchange``).  The other comes from a causal
-attention model over subword ids (``attention``).  Its id counts cover every training text too, and
-its windows are an even share of theirs, so what it learns from grows with the corpus.  Tasks train
-copies of it on their windows, and Spark averages the copies after each round.
+attention model over subword ids (``attention``), which learns from every window of every training
+text.  Tasks train copies of it on the texts they read, and Spark averages the copies after each round.
 """
 
 from __future__ import annotations
@@ -22,7 +21,6 @@ from starmart.llm import attention, exchange, subwords
 from starmart.llm.words import Words, split_words
 from starmart.session import new_run_dir, stage
 
-WINDOW_SHARE = 16  # one in so many windows trains the attention model
 ROUNDS = 2
 WINDOWS_PER_COPY = 20_000
 PART_BYTES = 4_000_000  # of text that asks for its words' counts at once
@@ -62,48 +60,40 @@ def _stored_ids(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(texts), kind), np.cumsum([0] + [len(t) // kind.itemsize for t in texts])
 
 
-def _gather(size: int) -> Callable:
-    """Id counts, and every ``WINDOW_SHARE``-th window's ids, of all training texts."""
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(size: int) -> Callable:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size + 1, np.int64)
-        row = lambda i, n, w: pa.RecordBatch.from_arrays([pa.array(i, pa.int32()), pa.array(n, pa.int64()), pa.array(w, pa.binary())], ["id", "count", "window"])
-        seen = 0
         for batch in batches:
             for part in subwords.slices(batch["ids"]):
-                ids, first = _stored_ids(batch["ids"][part.start : part.stop], size)
-                counts += np.bincount(ids, minlength=len(counts))
-                _, _, places = attention.cut_windows(np.zeros(len(ids), np.int64), first)
-                chosen = places[(-seen) % WINDOW_SHARE :: WINDOW_SHARE]
-                seen += len(places)
-                begin = np.repeat(first[:-1], np.diff(first))
-                windows = []
-                for at in chosen:
-                    at = at[at >= 0]
-                    start = max(int(begin[at[0]]), int(at[0]) - attention.HISTORY - 1)
-                    windows.append(np.concatenate([[at[0] - start], ids[start : at[-1] + 1]]).astype("<u4").tobytes())
-                yield row([None] * len(windows), [None] * len(windows), windows)
+                counts += np.bincount(_stored_ids(batch["ids"][part.start : part.stop], size)[0], minlength=len(counts))
         known = np.flatnonzero(counts)
-        yield row(known, counts[known], [None] * len(known))
-
-    return gather
-
-
-def _trainer(flat: np.ndarray, vocabulary: attention.Vocabulary) -> Callable:
+        yield pa.RecordBatch.from_arrays([pa.array(known, pa.int32()), pa.array(counts[known], pa.int64())], ["id", "count"])
+
+    return count
+
+
+def _lessons(batches: Iterator[pa.RecordBatch], size: int, classes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All windows of the texts, as inputs and targets in mixed order, up to ``WINDOWS_PER_COPY`` at a time."""
+    rng = np.random.default_rng(5)
+    inputs, targets = np.zeros((0, attention.HISTORY + attention.BLOCK), np.uint16), np.zeros((0, attention.BLOCK), np.uint16)
+    for batch in batches:
+        for part in subwords.slices(batch["ids"]):
+            ids, first = _stored_ids(batch["ids"][part.start : part.stop], size)
+            more_inputs, more_targets, _ = attention.cut_windows(classes[ids], first)
+            inputs, targets = np.concatenate([inputs, more_inputs]), np.concatenate([targets, more_targets])
+            while len(inputs) >= WINDOWS_PER_COPY:
+                order = rng.permutation(WINDOWS_PER_COPY)
+                yield inputs[order], targets[order]
+                inputs, targets = inputs[WINDOWS_PER_COPY:], targets[WINDOWS_PER_COPY:]
+    if len(inputs):
+        order = rng.permutation(len(inputs))
+        yield inputs[order], targets[order]
+
+
+def _trainer(size: int, flat: np.ndarray, vocabulary: attention.Vocabulary) -> Callable:
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        inputs, targets = [], []
-        for batch in batches:
-            for window in batch["window"].to_pylist():
-                skipped, *ids = np.frombuffer(window, "<u4").tolist()
-                classes = vocabulary.classes[ids]
-                before = np.concatenate([[attention.BEGIN], classes[:-1]]) if skipped <= attention.HISTORY else classes[:-1]
-                classes = classes[skipped:]
-                line = np.full(attention.HISTORY + attention.BLOCK, attention.PAD, np.uint16)
-                line[attention.HISTORY - min(skipped, attention.HISTORY) : attention.HISTORY + len(classes)] = before
-                inputs.append(line)
-                targets.append(np.pad(classes, (0, attention.BLOCK - len(classes))).astype(np.uint16))
-        if inputs:
-            better = attention.improve(flat, np.array(inputs), np.array(targets))
+        for inputs, targets in _lessons(batches, size, vocabulary.classes):
+            better = attention.improve(flat, inputs, targets)
             yield pa.RecordBatch.from_arrays([pa.array([better.astype(np.float64).tolist()])], ["weights"])
 
     return train
@@ -111,16 +101,14 @@ def _trainer(flat: np.ndarray, vocabulary: attention.Vocabulary) -> Callable:
 
 def learn(encoded: DataFrame, size: int) -> tuple[np.ndarray, attention.Vocabulary]:
     """Weights and vocabulary of an attention model for texts encoded as ``ids`` below ``size``."""
-    gathered = stage(encoded.select("ids").mapInArrow(_gather(size), "id int, count long, window binary"), "windows")
+    encoded = encoded.select("ids")
     counts = np.zeros(size + 1, np.int64)
-    for row in gathered.where("id is not null").groupBy("id").agg(F.sum("count").alias("n")).collect():  # one row per id at most
+    for row in encoded.mapInArrow(_count(size), "id int, count long").groupBy("id").agg(F.sum("count").alias("n")).collect():  # one row per id at most
         counts[row.id] = row.n
     vocabulary = attention.Vocabulary.of(counts)
     flat = attention.start(counts, vocabulary)
-    windows = gathered.where("window is not null").select("window")
-    copies = 1 + windows.count() // WINDOWS_PER_COPY
     for _ in range(ROUNDS):
-        trained = windows.repartition(copies, F.xxhash64("window")).mapInArrow(_trainer(flat, vocabulary), "weights array<double>")
+        trained = encoded.mapInArrow(_trainer(size, flat, vocabulary), "weights array<double>")
         means = trained.select(F.posexplode("weights").alias("at", "weight")).groupBy("at").agg(F.avg("weight").alias("weight")).collect()
         for row in means:
             flat[row["at"]] = row["weight"]

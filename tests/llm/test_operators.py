@@ -216,6 +216,18 @@ def test_attention_gradient_and_probabilities():
     assert np.exp(logs[40::41]).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_attention_learns_from_every_id(monkeypatch):
+    import pyarrow as pa
+
+    monkeypatch.setattr(language_model, "WINDOWS_PER_COPY", 20)
+    texts = [np.arange(n, dtype="<u2") % 900 + 1 for n in (1, 31, 32, 33, 500, 2000)]
+    batch = pa.RecordBatch.from_arrays([pa.array([t.tobytes() for t in texts])], ["ids"])
+    lessons = list(language_model._lessons(iter([batch, batch]), 1000, np.arange(1001)))
+    assert [len(inputs) for inputs, _ in lessons[:-1]] == [20] * (len(lessons) - 1)
+    predicted = np.concatenate([t[i[:, attention.HISTORY :] != attention.PAD] for i, t in lessons])
+    assert sorted(predicted) == sorted(np.concatenate(texts * 2))
+
+
 def test_language_model_scores(docs, none, texts):
     got = {r.doc_id: r for r in language_model.score_texts(docs, docs.doc_id % 5 != 0).collect()}
     tokens = {doc: [*split((text or "").translate(LOWER)), "\n"] for doc, text, *_ in texts}
