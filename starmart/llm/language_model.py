@@ -94,11 +94,17 @@ def _trainer(size: int, flat: np.ndarray, vocabulary: attention.Vocabulary) -> C
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for inputs, targets in _lessons(batches, size, vocabulary.classes):
             better = attention.improve(flat, inputs, targets)
-            yield pa.RecordBatch.from_arrays([pa.array([better.astype(np.float64).tolist()])], ["weights"])
+            yield pa.RecordBatch.from_arrays([pa.array([better.astype(np.float64).tolist()]), pa.array([len(inputs)], pa.int64())], ["weights", "windows"])
 
     return train
 
 
+def _average(trained: DataFrame) -> DataFrame:
+    """The copies' mean weight ``at`` each place; a copy counts by the windows that it learned from."""
+    each = trained.select("windows", F.posexplode("weights").alias("at", "weight"))
+    return each.groupBy("at").agg((F.sum(F.col("weight") * F.col("windows")) / F.sum("windows")).alias("weight"))
+
+
 def learn(encoded: DataFrame, size: int) -> tuple[np.ndarray, attention.Vocabulary]:
     """Weights and vocabulary of an attention model for texts encoded as ``ids`` below ``size``."""
     encoded = encoded.select("ids")
@@ -108,9 +114,8 @@ def learn(encoded: DataFrame, size: int) -> tuple[np.ndarray, attention.Vocabula
     vocabulary = attention.Vocabulary.of(counts)
     flat = attention.start(counts, vocabulary)
     for _ in range(ROUNDS):
-        trained = encoded.mapInArrow(_trainer(size, flat, vocabulary), "weights array<double>")
-        means = trained.select(F.posexplode("weights").alias("at", "weight")).groupBy("at").agg(F.avg("weight").alias("weight")).collect()
-        for row in means:
+        trained = encoded.mapInArrow(_trainer(size, flat, vocabulary), "weights array<double>, windows long")
+        for row in _average(trained).collect():
             flat[row["at"]] = row["weight"]
     return flat, vocabulary
 

@@ -228,6 +228,11 @@ def test_attention_learns_from_every_id(monkeypatch):
     assert sorted(predicted) == sorted(np.concatenate(texts * 2))
 
 
+def test_copies_count_by_their_windows(spark):
+    trained = spark.createDataFrame([([1.0, 0.0], 3), ([5.0, 4.0], 1)], "weights array<double>, windows long")
+    assert {r["at"]: r["weight"] for r in language_model._average(trained).collect()} == {0: 2.0, 1: 1.0}
+
+
 def test_language_model_scores(docs, none, texts):
     got = {r.doc_id: r for r in language_model.score_texts(docs, docs.doc_id % 5 != 0).collect()}
     tokens = {doc: [*split((text or "").translate(LOWER)), "\n"] for doc, text, *_ in texts}
