@@ -12,22 +12,35 @@ time in another order; the last, partial pass ends where the source's budget doe
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import os
+from collections.abc import Callable, Iterator
 from math import log2
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
+from starmart.llm import subwords
 from starmart.session import stage
 
 BLOCK_TOKENS = 200_000
 STEPS = 30  # halvings of the exponent's range
 
 
-def spaced_words(text: str = "text") -> Column:
-    """A cheap count of a text's words: its spaces and one; none for a null or empty text."""
-    spaces = F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
-    return F.when(F.length(text) > 0, spaces + 1).otherwise(0)
+def _counter(tokenizer_path: str) -> Callable:
+    """Puts the number of subword ids in place of each text, the last column; none for a null or empty text."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = subwords.load(tokenizer_path)
+        for batch in batches:
+            for part in subwords.slices(batch["text"]):
+                rows = batch.slice(part.start, part.stop - part.start)
+                _, first = subwords.encode(encoder, rows["text"])
+                yield pa.RecordBatch.from_arrays([*rows.columns[:-1], pa.array(np.diff(first), pa.int64())], [*rows.schema.names[:-1], "tokens"])
+
+    return count
 
 
 def bisect(fits: Callable[[float], bool]) -> float:
@@ -59,16 +72,21 @@ def exponent(totals: DataFrame, max_repeats: float | None, entropy: float | None
     return bisect(lambda a: entropy_of(a) <= entropy)
 
 
-def mix_sources(docs: DataFrame, max_repeats: float | None = 2.0, entropy: float | None = None, seed: int = 1) -> DataFrame:
+def mix_sources(docs: DataFrame, max_repeats: float | None = 2.0, entropy: float | None = None, seed: int = 1, tokenizer_path: str | None = None) -> DataFrame:
     """``docs`` with small sources repeated, and three columns more that order the mixture.
 
     ``docs`` needs ``doc_id``, ``text`` and ``source``; every other column is kept.  Each row is in
     the result once at least.  ``mix_pass`` counts a source's passes from 0, ``mix_block`` is the
     block's place among all blocks of that pass (a hash to sort by), and ``mix_weight`` the source's target weight.  A
-    null source is a source of its own.  Sources without any words pass once, with weight 0.
+    null source is a source of its own.  Sources without any tokens pass once, with weight 0.  Tokens are
+    the subword ids of the tokenizer, by default ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``.
     """
-    tokens = docs.select("source", spaced_words().alias("tokens"))
-    totals = stage(tokens.groupBy("source").agg(F.sum("tokens").alias("tokens")), "sources")
+    tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    dealt_by = F.xxhash64("doc_id", "text", F.lit(seed))
+    block = lambda dealt_by: F.pmod(dealt_by, F.greatest("_blocks", F.lit(1)))
+    columns = StructType([docs.schema["source"]]).add("dealt_by", LongType()).add("tokens", LongType())
+    counted = stage(docs.select("source", dealt_by.alias("dealt_by"), "text").mapInArrow(_counter(tokenizer_path), columns), "tokens")
+    totals = stage(counted.groupBy("source").agg(F.sum("tokens").alias("tokens")), "sources")
     a = exponent(totals.where("tokens > 0"), max_repeats, entropy)
     power = F.pow(F.col("tokens").cast("double"), F.lit(a))
     total, most = totals.where("tokens > 0").agg(F.sum(power), F.max(F.col("tokens") / power)).first()
@@ -79,15 +97,13 @@ def mix_sources(docs: DataFrame, max_repeats: float | None = 2.0, entropy: float
         F.ceil(F.col("tokens") / BLOCK_TOKENS).cast("long").alias("_blocks"),
         F.col("tokens").alias("_all"),
     )
-    dealt = (
-        docs.join(weights, F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("_block", F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.greatest("_blocks", F.lit(1))))
-        .withColumn("_tokens", spaced_words())
-    )
+    of_source = F.col("source").eqNullSafe(F.col("_source"))
+    dealt = docs.join(weights, of_source).withColumn("_block", block(dealt_by))
     # The last pass takes whole blocks while the budget lasts, and its share of the next block.
     last = F.floor("_passes")
     order = F.xxhash64(F.lit(seed), last, "_source", "_block")
-    blocks = dealt.groupBy("_source", "_block").agg(F.sum("_tokens").alias("_size"), F.first("_passes").alias("_passes"), F.first("_all").alias("_all"))
+    sizes = counted.join(weights, of_source).withColumn("_block", block(F.col("dealt_by")))
+    blocks = sizes.groupBy("_source", "_block").agg(F.sum("tokens").alias("_size"), F.first("_passes").alias("_passes"), F.first("_all").alias("_all"))
     earlier = Window.partitionBy("_source").orderBy(order, "_block").rowsBetween(Window.unboundedPreceding, -1)
     room = (F.col("_passes") - last) * F.col("_all") - F.coalesce(F.sum("_size").over(earlier), F.lit(0))
     blocks = blocks.select(F.col("_source").alias("_s"), F.col("_block").alias("_b"), (F.greatest(room, F.lit(0.0)) / F.greatest("_size", F.lit(1))).alias("_part"))

@@ -153,6 +153,15 @@ def test_mixture_keeps_all_and_meets_its_limit(docs, none, texts):
     assert mixing.mix_sources(none).count() == 0
 
 
+def test_sources_weigh_by_subwords_in_any_script(spark):
+    rows = [(i, t * 40, s, i, "x") for i, (t, s) in enumerate([("plain words ", "a"), ("漢字かな交じり文", "b"), ("one\n", "c"), ("ภาษาไทย", "b")])]
+    tokenizer, tokens = Tokenizer.from_file(token_files.os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.json"), Counter()
+    for _, text, source, *_ in rows:
+        tokens[source] += len(tokenizer.encode(text, add_special_tokens=False).ids)
+    got = {r.source: r.mix_weight for r in mixing.mix_sources(spark.createDataFrame(rows, SCHEMA), max_repeats=1.0).collect()}
+    assert got == pytest.approx({s: n / tokens.total() for s, n in tokens.items()}, rel=1e-6)
+
+
 def test_exponent_meets_a_target_entropy(spark):
     totals = spark.createDataFrame([("a", 900), ("b", 90), ("c", 10)], "source string, tokens long")
     a = mixing.exponent(totals, None, 1.2)
