@@ -24,9 +24,12 @@ LEAST_QUALITY = 0.3
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality network, trained on the labelled ones, gives less than 0.3."""
+    """Drop documents that the quality network, trained on the labelled ones, gives less than 0.3.
+
+    Without labelled texts of both kinds there is nothing to judge by, and all documents stay.
+    """
     net = quality.learn(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return docs.where(quality.quality_of(net) >= LEAST_QUALITY)
+    return docs.where(quality.quality_of(net) >= LEAST_QUALITY) if net.learned else docs
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

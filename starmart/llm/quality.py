@@ -18,10 +18,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.session import stage
+
 WIDTH, FILTERS, HIDDEN = 6, 16, 12
 CHUNK = 512  # places per chunk
 SAMPLE_TEXTS = 1_500  # per label
-SAMPLE_CHARS = 8_000  # longest text that is drawn for training; all texts are scored whole
+SAMPLE_BYTES = 48_000_000  # per label; the text that reaches it is the last one drawn
 EPOCHS, BATCH, RATE = 14, 32, 0.01
 
 
@@ -30,6 +32,7 @@ class Network:
     table: np.ndarray  # width x 256 x filters
     hidden: np.ndarray  # filters + 1 x hidden
     last: np.ndarray  # hidden + 1
+    learned: bool = False  # whether it was trained on texts of both labels
 
     @staticmethod
     def start(seed: int = 3) -> Network:
@@ -97,18 +100,27 @@ def train(texts: list[bytes], labels: np.ndarray, seed: int = 3) -> Network:
                 m += 0.1 * (g - m)
                 v += 0.01 * (g * g - v)
                 w -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-6)
+    net.learned = len(np.unique(labels)) == 2
     return net
 
 
 def learn(docs: DataFrame, labels: DataFrame) -> Network:
-    """Train on up to ``SAMPLE_TEXTS`` texts of each label, drawn by a hash of the id.
+    """Train on texts of any length, drawn by a hash of the id: up to ``SAMPLE_TEXTS`` or ``SAMPLE_BYTES`` of each label.
 
-    ``labels`` has ``doc_id`` and ``quality``, 0 or 1; other rows are left out.  Without any labelled text
-    the network stays as it starts.
+    ``labels`` has ``doc_id`` and ``quality``, 0 or 1; other rows are left out.  Without texts of both labels
+    the network cannot tell them apart, and ``learned`` stays false.
     """
     marks = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    known = docs.select("doc_id", "text").where(F.length("text").between(1, SAMPLE_CHARS)).join(marks, "doc_id")
-    drawn = [r for mark in (0, 1) for r in known.where(F.col("quality") == mark).orderBy(F.xxhash64("doc_id"), "text").limit(SAMPLE_TEXTS).collect()]
+    known = docs.select("doc_id", "text", F.octet_length("text").alias("bytes"), F.xxhash64("doc_id").alias("draw")).where("bytes > 0").join(marks, "doc_id")
+    sizes = stage(known.select("quality", "draw", "bytes"), "labelled")
+    drawn = []
+    for mark in (0, 1):
+        # Texts are fetched only once their sizes are known, so no task holds more of them than the sample.
+        first = sizes.where(F.col("quality") == mark).orderBy("draw", "bytes").limit(SAMPLE_TEXTS).collect()
+        count = min(len(first), 1 + int(np.searchsorted(np.cumsum([r.bytes for r in first]), SAMPLE_BYTES)))
+        if count:
+            chosen = known.where((F.col("quality") == mark) & (F.col("draw") <= first[count - 1].draw))
+            drawn += chosen.orderBy("draw", "bytes", "text").limit(count).collect()
     return train([r.text.encode() for r in drawn], np.array([r.quality for r in drawn]))
 
 

@@ -268,6 +268,22 @@ def test_quality_network_learns_from_held_in_texts(spark):
     assert all(0 <= s <= 1 for s in got.values()) and got[500] == got[501]
 
 
+def test_quality_network_learns_from_long_texts(spark, monkeypatch):
+    # Made-up labels: shouted texts are bad.
+    texts = [(i, ("lorem ipsum dolor " if i % 2 else "LOREM IPSUM DOLOR ") * 500) for i in range(40)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(30)], "doc_id long, quality int")
+    net = quality.learn(docs, labels)
+    got = {r.doc_id: r.score for r in docs.select("doc_id", quality.quality_of(net).alias("score")).collect()}
+    assert net.learned and all((got[i] >= 0.5) == bool(i % 2) for i in range(40))
+    assert not quality.learn(docs, labels.where("quality = 1")).learned
+    drawn = []
+    monkeypatch.setattr(quality, "SAMPLE_BYTES", 20_000)
+    monkeypatch.setattr(quality, "train", lambda texts, marks: drawn.extend(marks))
+    quality.learn(docs, labels)
+    assert Counter(drawn) == {0: 3, 1: 3}
+
+
 def test_subwords_equal_the_tokenizer(monkeypatch):
     import pyarrow as pa
 

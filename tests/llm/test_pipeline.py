@@ -15,3 +15,9 @@ def test_stages_keep_clean_documents(spark, sf001):
         kept.append(docs.select("doc_id").distinct().count())
     assert 0 < kept[2] <= kept[1] <= kept[0] and kept[3] == kept[2]
     assert corpus_pipeline.write_tokens(spark, docs, sf001).count() == docs.count()
+
+
+def test_all_documents_stay_without_labels(spark, tmp_path):
+    docs = spark.createDataFrame([(i, f"text {i} " * i) for i in range(50)], "doc_id long, text string")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.keep_good_texts(spark, docs, str(tmp_path)).count() == 50
