@@ -118,6 +118,33 @@ def test_benchmark_texts_match_brute_force(spark, docs, none, texts):
     assert not any(r.n_hit for r in contamination.find_benchmark_texts(docs, benchmark.limit(0)).collect())
 
 
+def test_near_benchmark_texts_match_brute_force(spark):
+    rng = random.Random(8)
+    word = lambda: f"w{int(rng.paretovariate(0.6)) % 400}"
+    items = [[word() for _ in range(n)] for n in (1, 2, 4, 5, 9, 15, 24, 40, 40, 59)]
+    texts = []
+    for _ in range(150):
+        copy = list(rng.choice(items))
+        for _ in range(rng.randrange(2 + len(copy) // 3)):
+            at = rng.randrange(len(copy) + 1)
+            copy[at : at + rng.randrange(2)] = [word()] * rng.randrange(2)
+        texts.append([word() for _ in range(rng.randrange(30))] + copy + [word() for _ in range(rng.randrange(30))])
+
+    def edits(item, text):
+        """Fewest words to change, insert or drop between the item and any passage."""
+        row = [0] * (len(text) + 1)
+        for i, sought in enumerate(item, 1):
+            last, row = row, [i]
+            for j, found in enumerate(text, 1):
+                row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (sought != found)))
+        return min(row)
+
+    want = [sorted(str(i) for i, item in enumerate(items) if 5 * edits(item, text) <= len(item)) for text in texts]
+    tables = [spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(rows)], f"{name} long, text string") for name, rows in (("doc_id", texts), ("item_id", items))]
+    got = {r.doc_id: r.near_items for r in contamination.find_benchmark_texts(*tables).collect()}
+    assert [got[i] for i in range(len(texts))] == want
+
+
 def test_token_files_round_trip(spark, docs, none, texts):
     got = token_files.read_tokens(spark, token_files.write_tokens(docs)).orderBy("doc_id").collect()
     tokenizer, start = Tokenizer.from_file(token_files.os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.json"), 0
