@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import contamination, language_model, mixing, near_copies, quality, repeats, token_files, url_rules, vector_search, warc
+from starmart.llm import contamination, language_model, mixing, near_copies, packing, quality, repeats, token_files, url_rules, vector_search, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -79,3 +79,9 @@ def run_score_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability under models that learn from six sevenths of the documents."""
     training = F.crc32(F.col("doc_id").cast("string")) % 7 != 2
     return language_model.score_texts(_table(spark, folder, "documents"), training)
+
+
+def run_pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 2,048 tokens: each piece's place and a checksum of its ids."""
+    packed = packing.pack_documents(_table(spark, folder, "documents"), longest=2048, end_id=1)
+    return packed.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -148,3 +149,14 @@ def whole_windows(words: Words, size: int) -> np.ndarray:
     count = max(0, len(words) - size + 1)
     room = np.repeat(words.first[1:], words.per_text)[:count] - np.arange(count)
     return room >= size
+
+
+def joined(words: Words, gone: np.ndarray) -> pa.Array:
+    """Each text's words, split at ASCII white space, without those marked as gone, joined by one space."""
+    changed = np.zeros(len(words.first) - 1, bool)
+    changed[words.text_of_word()[gone]] = True
+    texts = []
+    for i, (a, b) in enumerate(zip(words.first.tolist(), words.first[1:].tolist())):
+        text = words.data[words.texts[i] : words.texts[i + 1]].tobytes().split()
+        texts.append(b" ".join(compress(text, ~gone[a:b]) if changed[i] else text))
+    return pa.array(texts, pa.binary()).cast(pa.string())
