@@ -49,14 +49,15 @@ def round_ratio(num: Column, den: Column, scale: int, precision: int) -> Column:
     decimal division keeps a bounded number of places and rounds, and a second
     cast would round again; integer division of ``2 * 10^scale * |num| + den`` by
     ``2 * den`` rounds once, exactly, however large the group is.  Long overflow
-    raises under ANSI mode rather than returning a wrong value.
+    raises under ANSI mode rather than returning a wrong value.  A ratio too large
+    for the result's type is null, which a mart's constraints refuse.
     """
     n = num.cast("long")
     d = den.cast("long")
     factor = 10**scale
     q = F.call_function("div", F.lit(2 * factor) * F.abs(n) + d, F.lit(2) * d) * F.signum(n).cast("long")
     unit = F.lit(Decimal(1).scaleb(-scale))
-    return (q.cast("decimal(38,0)") * unit).cast(f"decimal({precision},{scale})")
+    return (q.cast("decimal(38,0)") * unit).try_cast(f"decimal({precision},{scale})")
 
 
 def platform_fee(total: Column) -> Column:
@@ -65,13 +66,9 @@ def platform_fee(total: Column) -> Column:
 
 
 def net_of_fee(total: Column, precision: int = 15, scale: int = 2) -> Column:
-    """What the seller keeps: ``total - total * 0.1``, exact."""
+    """What the seller keeps: ``total - total * 0.1``, exact; null if too large for its type."""
     t = total.cast("decimal(36,0)")
-    return (t - t * F.lit(COMMISSION_RATE)).cast(f"decimal({precision},{scale})")
-
-
-def money(total: Column, precision: int = 15, scale: int = 2) -> Column:
-    return total.cast(f"decimal({precision},{scale})")
+    return (t - t * F.lit(COMMISSION_RATE)).try_cast(f"decimal({precision},{scale})")
 
 
 def median_to(values: Column, precision: int, scale: int) -> Column:
@@ -84,10 +81,6 @@ def median_to(values: Column, precision: int, scale: int) -> Column:
     return F.round(F.percentile(values, F.lit(0.5)), scale).cast(f"decimal({precision},{scale})")
 
 
-def greatest_stamp(*stamps: Column | str) -> Column:
-    return F.greatest(*[col(s) for s in stamps])
-
-
 def ntz(value: dt.datetime) -> Column:
     """A ``timestamp_ntz`` literal built from text, so no time zone can shift it.
 

@@ -130,6 +130,28 @@ def merge_upsert(
     return kept.unionByName(inserted)
 
 
+def keep_earlier_marks(
+    merged: DataFrame, current: DataFrame, keys: list[str], update_cols: list[str], id_col: str, after_id: int,
+    load_ts: dt.datetime, since: dt.datetime,
+) -> DataFrame:
+    """Give rows of a merge that is repeated with more source rows the ids and stamps they had before.
+
+    ``merged`` has ``is_new``; ``current`` is the table that the earlier merges, from ``since`` on, left.
+    Rows they inserted (ids above ``after_id``) are known by their natural key, all others by id.
+    A row whose attributes are as they were keeps its stamp.
+    """
+    merged = stage(merged, "remerged")
+    marks = current.where(F.col("load_dttm") >= ntz(since)).select(
+        id_col, *keys, F.struct(*update_cols).alias("_was"), F.col("load_dttm").alias("_since")
+    )
+    inserted = marks.where(F.col(id_col) > after_id).withColumnRenamed(id_col, "_id")
+    new = merged.where("is_new").join(inserted, keys, "left").withColumn(id_col, F.coalesce("_id", id_col)).drop("_id")
+    old = merged.where("not is_new").join(marks.drop(*keys), id_col, "left")
+    kept = (F.col("load_dttm") == ntz(load_ts)) & F.col("_was").eqNullSafe(F.struct(*update_cols))
+    stamp = F.when(kept, F.col("_since")).otherwise(F.col("load_dttm"))
+    return new.unionByName(old).withColumn("load_dttm", stamp).select(*merged.columns)
+
+
 def touched_rows(table: DataFrame, load_ts: dt.datetime, stamp_col: str = "load_dttm") -> DataFrame:
     """Rows a load inserted or matched: those stamped with its time."""
     return table.where(F.col(stamp_col) == ntz(load_ts))

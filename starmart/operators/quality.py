@@ -15,6 +15,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart import schemas
 from starmart.functions.scalar import ntz
@@ -118,6 +119,31 @@ def check_unique_grain(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
 
 
+def mart_constraints(mart: DataFrame, schema: T.StructType, entity: str) -> DataFrame:
+    """How many rows of a mart break each of its rules: unique id and group, and a value in every required column.
+
+    A value too large for its column's type has become null when the row was built, so it counts as missing.
+    """
+    rules = [f for f in schema.fields if f.name not in ("id", entity, "report_period")]
+    values = mart.agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(F.col(f.name).isNull() & F.lit(not f.nullable)).alias(f.name) for f in rules],
+    )
+    broken = values.select(
+        "rows", F.explode(F.array(*[F.struct(F.lit(f.name).alias("rule"), F.col(f.name).alias("broken_rows")) for f in rules])).alias("x")
+    ).select("x.rule", "rows", "x.broken_rows")
+    keys = [
+        # An id column that is not assigned yet has no rule to break.
+        mart.groupBy(*columns).agg(F.count(F.lit(1)).alias("n")).agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+            F.coalesce(F.sum(F.when((F.col("n") > 1) | F.col(columns[0]).isNull(), F.col("n"))), F.lit(0)).alias("broken_rows"),
+        ).select(F.lit(rule).alias("rule"), "rows", "broken_rows")
+        for rule, columns in (("id", ["id"]), ("group", [entity, "report_period"]))
+        if set(columns) <= set(mart.columns)
+    ]
+    return _union([broken, *keys])
+
+
 def check_merge_cardinality(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
     """Source keys that come with two or more rows and match a target row.
 

@@ -16,8 +16,10 @@ One refresh:
 4. recomputes the affected groups from *all* their orders: whole entities
    for the seller mart (so every month of a touched seller shares one age
    date) or only the changed groups, and builds rows for new groups;
-5. applies the recomputed rows to the mart against one snapshot: matched
-   groups keep their id, new groups get ids after the current maximum;
+5. checks the recomputed rows against the mart's constraints and applies them
+   to one snapshot: matched groups keep their id, new groups get ids after the
+   current maximum.  The mart is kept by month, and only months with recomputed
+   groups are read and written;
 6. appends the new watermark to the log: the newest stamp of the change set,
    or the run time when nothing changed.
 
@@ -40,10 +42,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart import schemas
-from starmart.defaults import AS_OF, PREVIOUS_WATERMARK, REFRESH_TS
+from starmart.defaults import AS_OF, NEXT_AS_OF, PREVIOUS_WATERMARK, REFRESH_TS
 from starmart.functions.scalar import WATERMARK_FLOOR, month_label, ntz
 from starmart.operators.merge import assign_surrogate_keys
-from starmart.operators.quality import check_unique_grain
+from starmart.operators.quality import mart_constraints
 from starmart.plans import reports
 from starmart.session import new_run_dir, stage
 from starmart.sources.store import TableStore, read_star
@@ -239,8 +241,21 @@ def affected_orders(star: Star, groups: DataFrame, spec: MartSpec) -> Star:
 # -- applying the recomputed rows ----------------------------------------------------------
 
 
-def apply_mart_delta(mart: DataFrame, recomputed: DataFrame, spec: MartSpec) -> DataFrame:
-    """Upsert recomputed rows into the mart snapshot; existing groups keep their id."""
+class MartRefused(Exception):
+    """A refresh would store rows that break the mart's constraints, and published nothing."""
+
+
+def refuse_broken_rows(rows: DataFrame, spec: MartSpec) -> None:
+    broken = mart_constraints(rows, spec.schema, spec.entity).where("broken_rows > 0").collect()
+    if broken:
+        raise MartRefused(f"{spec.mart}: " + ", ".join(f"{r.broken_rows} rows break {r.rule}" for r in broken))
+
+
+def apply_mart_delta(mart: DataFrame, recomputed: DataFrame, spec: MartSpec, last_id: int | None = None) -> DataFrame:
+    """Upsert recomputed rows into the mart snapshot; existing groups keep their id.
+
+    New groups get ids after ``last_id``, by default the highest in ``mart``.
+    """
     key = [spec.entity, *GROUP]
     columns = spec.schema.fieldNames()
     value_cols = [c for c in columns if c not in ("id", *key)]
@@ -253,12 +268,31 @@ def apply_mart_delta(mart: DataFrame, recomputed: DataFrame, spec: MartSpec) ->
             for c in columns
         ]
     )
-    start = mart.agg(F.max("id")).first()[0] or 0
+    start = (mart.agg(F.max("id")).first()[0] or 0) if last_id is None else last_id
     fresh = recomputed.join(mart.select(*key), key, "left_anti")
     inserted = assign_surrogate_keys(fresh, key, int(start), "id").select(*columns)
     return kept.unionByName(inserted)
 
 
+def store_mart(store: TableStore, spec: MartSpec, recomputed: DataFrame, loaded: dt.datetime | None = None) -> int:
+    """Apply recomputed rows to the stored mart and publish it; other months keep their files.
+
+    ``loaded`` is the newest load stamp behind the rows, by which readers can find the changed months.
+    """
+    parts = store.months(spec.mart)
+    month = F.col("report_period")
+    if parts is None:
+        mart = store.read_or_empty(spec.mart, spec.schema)
+        return store.write_months(spec.mart, apply_mart_delta(mart, recomputed, spec), month, "id", sort_by=[spec.entity], loaded=loaded)
+    months = [r[0] for r in recomputed.select(month).distinct().collect()]
+    if not months:
+        return store.current_version(spec.mart)
+    last_id = max((part["highest"] for part in parts.values()), default=0)
+    updated = apply_mart_delta(store.read(spec.mart, spec.schema, months=months), recomputed, spec, last_id)
+    base = store.current_version(spec.mart)
+    return store.write_months(spec.mart, updated, month, "id", base, months, sort_by=[spec.entity], loaded=loaded)
+
+
 # -- one refresh ---------------------------------------------------------------------------
 
 
@@ -300,27 +334,83 @@ def refresh_mart(
         summary = delta.agg(F.count(F.lit(1)).alias("n"), F.max("_max_stamp").alias("newest")).first()
         recomputed = stage(spec.build(star, as_of), "recomputed")
     changed = summary["n"] or 0
-    # Updates replace rows of equal key and inserts add only keys the mart
-    # lacks, so the mart keeps one row per group as long as the recomputed
-    # rows do.
-    if check_unique_grain(recomputed, [spec.entity, *GROUP]).limit(1).count() > 0:
-        raise ValueError(f"{spec.mart} would hold two rows for one {spec.entity} and month")
-    updated = apply_mart_delta(mart, recomputed, spec)
-    version = store.write(spec.mart, updated, sort_within=["report_period", spec.entity])
+    # Rows outside the recomputed ones are stored already and stay as they are.
+    refuse_broken_rows(recomputed, spec)
+    version = store_mart(store, spec, recomputed, summary["newest"])
     if on_step:
         on_step("mart")
 
     w_out = summary["newest"] if summary["newest"] is not None else now
-    row = spark.createDataFrame([(last_id + 1, w_out)], schemas.LOAD_LOG)
-    store.write(spec.log, log.unionByName(row).coalesce(1))
+    _append_log(store, spec, log, last_id, w_out)
     if on_step:
         on_step("log")
     return RefreshResult(w, w_out, changed, version)
 
 
-def full_rebuild(star: Star, spec: MartSpec, as_of: dt.date = AS_OF) -> DataFrame:
-    """The mart's content computed from scratch (without ids)."""
-    return spec.build(star, as_of)
+def full_refresh(
+    store: TableStore,
+    star: Star,
+    spec: MartSpec,
+    now: dt.datetime,
+    as_of: dt.date = AS_OF,
+    on_step: Callable[[str], None] | None = None,
+) -> int:
+    """Recompute every group of a stored mart at ``as_of`` and replace it at once.
+
+    An incremental refresh leaves untouched groups as they were, with the buyers' ages of their time;
+    this one makes all of them current.  Groups keep their ids, new ones get ids after the highest, and
+    groups without orders disappear.  The log then says that the mart has seen every load so far.
+    """
+    rebuilt = stage(spec.build(star, as_of), "rebuilt")
+    refuse_broken_rows(rebuilt, spec)
+    key = [spec.entity, *GROUP]
+    # Stored groups that the star no longer has find no partner and drop out.
+    mart = store.read_or_empty(spec.mart, spec.schema)
+    kept = apply_mart_delta(mart.join(rebuilt.select(*key), key, "left_semi"), rebuilt, spec, _highest_id(store, mart, spec))
+    version = store.write_months(spec.mart, kept, F.col("report_period"), "id", sort_by=[spec.entity])
+    if on_step:
+        on_step("mart")
+    loaded = [star[t].agg(F.max("load_dttm")).first()[0] for t in ("f_order", *spec.dimensions)]
+    log = store.read_or_empty(spec.log, schemas.LOAD_LOG)
+    _append_log(store, spec, log, log.agg(F.max("id")).first()[0] or 0, max((t for t in loaded if t), default=now))
+    if on_step:
+        on_step("log")
+    return version
+
+
+def _highest_id(store: TableStore, mart: DataFrame, spec: MartSpec) -> int:
+    parts = store.months(spec.mart)
+    if parts is None:
+        return mart.agg(F.max("id")).first()[0] or 0
+    return max((part["highest"] for part in parts.values()), default=0)
+
+
+def _append_log(store: TableStore, spec: MartSpec, log: DataFrame, last_id: int, watermark: dt.datetime) -> None:
+    row = store.spark.createDataFrame([(last_id + 1, watermark)], schemas.LOAD_LOG)
+    store.write(spec.log, log.unionByName(row).coalesce(1))
+
+
+def rewrite_months(store: TableStore, star: Star, spec: MartSpec, arrived: DataFrame, as_of: dt.date = AS_OF) -> list[str]:
+    """Replace each month that ``arrived`` orders belong to by its report over all of its orders.
+
+    Returns the replaced months.  Every other month keeps its rows and its files.  All months
+    switch at once, and a stop before that leaves the old mart in place, so it can run again.
+    """
+    month = month_label("order_created_date")
+    counted = arrived
+    for table in spec.dimensions:  # the report counts only orders that have all of their dimension rows
+        counted = counted.join(star[table].select(_DIM_KEY[table]), _DIM_KEY[table], "left_semi")
+    months = sorted(r[0] for r in counted.select(month).distinct().collect())
+    if not months:
+        return []
+    orders = star["f_order"].where(month.isin(months))
+    rebuilt = stage(spec.build({**star, "f_order": orders}, as_of), "months")
+    refuse_broken_rows(rebuilt, spec)
+    base, stored = store.current_version(spec.mart), store.read(spec.mart, spec.schema, months=months)
+    key = [spec.entity, *GROUP]
+    updated = apply_mart_delta(stored.join(rebuilt.select(*key), key, "left_semi"), rebuilt, spec, _highest_id(store, stored, spec))
+    store.write_months(spec.mart, updated, F.col("report_period"), "id", base, months, sort_by=[spec.entity])
+    return months
 
 
 # -- jobs ------------------------------------------------------------------------------------
@@ -452,13 +542,17 @@ def monthly_cutoffs(year: int = 2023) -> list[dt.datetime]:
     return [dt.datetime(year, m, 1) for m in range(1, 13)] + [dt.datetime(year + 1, 1, 1)]
 
 
-def run_refresh_monthly_replay(spark: SparkSession, folder: str) -> DataFrame:
-    """Replay a year of refreshes at monthly cut-offs; returns the final seller mart."""
-    star = read_star(spark, folder)
+def replay_refreshes(spark: SparkSession, star: Star, spec: MartSpec) -> TableStore:
+    """Refresh a new mart at each monthly cut-off, from the star as loaded by then."""
     store = mart_store(spark, "replay")
     for cutoff in monthly_cutoffs():
-        refresh_mart(store, star_as_of_load(star, cutoff), CRAFTSMAN_MART, cutoff)
-    return store.read(CRAFTSMAN_MART.mart)
+        refresh_mart(store, star_as_of_load(star, cutoff), spec, cutoff)
+    return store
+
+
+def run_refresh_monthly_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay a year of refreshes at monthly cut-offs; returns the final seller mart."""
+    return replay_refreshes(spark, read_star(spark, folder), CRAFTSMAN_MART).read(CRAFTSMAN_MART.mart)
 
 
 class _Stopped(Exception):
@@ -483,6 +577,38 @@ def run_refresh_restart_after_failure(spark: SparkSession, folder: str) -> DataF
     return store.read(CRAFTSMAN_MART.mart)
 
 
+def run_full_refresh_craftsman_mart(spark: SparkSession, folder: str, as_of: dt.date = NEXT_AS_OF) -> DataFrame:
+    """Refresh the seller mart twice, then rebuild it in full at a later reporting date."""
+    store = two_run_refresh(spark, folder, CRAFTSMAN_MART)
+    full_refresh(store, read_star(spark, folder), CRAFTSMAN_MART, REFRESH_TS, as_of)
+    return store.read(CRAFTSMAN_MART.mart)
+
+
+def run_mart_partition_rewrite(spark: SparkSession, folder: str, watermark: dt.datetime = PREVIOUS_WATERMARK) -> DataFrame:
+    """Store the seller mart over the orders loaded by ``watermark``, then replace the months of later ones."""
+    star, spec = read_star(spark, folder), CRAFTSMAN_MART
+    early = star["f_order"].where(F.col("load_dttm") <= _ts(watermark))
+    store = mart_store(spark, "month-rewrite")
+    store_mart(store, spec, stage(spec.build({**star, "f_order": early}, AS_OF), "first-mart"))
+    months = rewrite_months(store, star, spec, star["f_order"].where(F.col("load_dttm") > _ts(watermark)))
+    return store.read(spec.mart).withColumn("replaced", F.col("report_period").isin(months))
+
+
+def run_refresh_customer_monthly_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay a year of buyer-mart refreshes at monthly cut-offs; returns the final mart."""
+    return replay_refreshes(spark, read_star(spark, folder), CUSTOMER_MART).read(CUSTOMER_MART.mart)
+
+
+def run_check_mart_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the seller and the buyer mart that break each of their constraints."""
+    star, parts = read_star(spark, folder), []
+    for name, spec in (("seller", CRAFTSMAN_MART), ("buyer", CUSTOMER_MART)):
+        mart = stage(assign_surrogate_keys(spec.build(star), [spec.entity, *GROUP], 0, "id"), name)
+        found = mart_constraints(mart, spec.schema, spec.entity)
+        parts.append(found.select(F.lit(name).alias("mart"), "rule", "rows", "broken_rows"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 # -- reconciliation ---------------------------------------------------------------------------
 
 

@@ -129,7 +129,7 @@ def customer_report(star: Star, as_of: dt.date = AS_OF, restrict: Restrict | Non
     buyers = star["d_customer"].select(*[f.name for f in schemas.CUSTOMER_FIELDS])
     return agg.join(buyers, "customer_id").select(
         *[f.name for f in schemas.CUSTOMER_FIELDS],
-        F.col("_total").cast("decimal(15,2)").alias("customer_spending"),
+        F.col("_total").try_cast("decimal(15,2)").alias("customer_spending"),
         finish_fee(),
         "count_order",
         finish_avg_price(),

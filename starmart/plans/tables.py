@@ -1,5 +1,5 @@
-"""Warehouse table management: typed creation, the stored sales report,
-load-time clustering, and the nightly run end to end."""
+"""Warehouse table management: typed creation, the stored sales report, the
+load-time layout, and the nightly run end to end, with a way back."""
 
 from __future__ import annotations
 
@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart import schemas
-from starmart.defaults import AS_OF, LOAD_TS, PREVIOUS_WATERMARK, REFRESH_TS
+from starmart.defaults import AS_OF, LOAD_TS, NEXT_LOAD_TS, PREVIOUS_WATERMARK, REFRESH_TS
 from starmart.functions.scalar import ntz
 from starmart.plans import incremental, reports, warehouse
 from starmart.session import new_run_dir, stage
-from starmart.sources.store import TableStore, read_sources, read_star
+from starmart.sources.store import TableStore, read_next_sources, read_sources, read_star
 
 ORDERS_REPORT_TABLE = "orders_report"
+_LATEST_RUN = "_runs/latest.json"
 
 
 # -- typed creation -----------------------------------------------------------------------
@@ -106,60 +107,43 @@ def run_materialize_orders_report(spark: SparkSession, folder: str, as_of: dt.da
     return read_orders_report(store)
 
 
-# -- load-time clustering ------------------------------------------------------------------------
+# -- load-time layout ----------------------------------------------------------------------------
 
 
-LEAST_FILES = 16
-ROWS_PER_FILE = 5_000_000
+def changed_since(store: TableStore, table: str, since: dt.datetime) -> DataFrame:
+    """How many of a table's files a read of rows loaded after ``since`` opens, and how many rows they hold.
 
-
-def cluster_by_load_time(df: DataFrame, month_of: str | None, num_partitions: int | None = None) -> DataFrame:
-    """Range-partition and sort rows by (month, load time) for min/max skipping.
-
-    Files then cover narrow load-time ranges, so a ``load_dttm > w`` read opens
-    only files and row groups written after ``w``.  Range partitioning samples
-    the keys, so months of different size still give balanced files.  Their
-    number follows the table's size unless given.
+    Loads keep the order fact and the marts by month, each month with its newest load stamp, and
+    gather dimension rows of one load in few files, whose statistics show what they hold.
     """
-    num_partitions = num_partitions or max(LEAST_FILES, df.count() // ROWS_PER_FILE)
-    keys = ([F.trunc(month_of, "month")] if month_of else []) + [F.col("load_dttm")]
-    return df.repartitionByRange(num_partitions, *keys).sortWithinPartitions(*keys)
-
-
-CLUSTER_MONTH = {
-    "f_order": "order_created_date",
-    "d_craftsman": None,
-    "d_customer": None,
-    "d_product": None,
-}
-
-
-def run_cluster_by_load_time(
-    spark: SparkSession, folder: str, since: dt.datetime = PREVIOUS_WATERMARK, num_partitions: int | None = None
-) -> DataFrame:
-    """Rewrite the star clustered by month and load time; report how many files a changed-since read opens."""
-    store = TableStore(spark, new_run_dir(spark, "clustered"))
-    star = read_star(spark, folder)
-    parts = []
-    for table, month_col in CLUSTER_MONTH.items():
-        store.write(table, cluster_by_load_time(star[table], month_col, num_partitions))
-        files = (
-            store.read(table)
-            .select(F.input_file_name().alias("file"), "load_dttm")
-            .groupBy("file")
-            .agg(F.count(F.lit(1)).alias("rows"), F.max("load_dttm").alias("newest"))
-        )
-        parts.append(
-            files.agg(
-                F.count(F.lit(1)).alias("files"),
-                F.sum("rows").alias("rows"),
-                F.count_if(F.col("newest") > ntz(since)).alias("files_changed_since"),
-                F.coalesce(F.sum(F.when(F.col("newest") > ntz(since), F.col("rows"))), F.lit(0)).alias(
-                    "rows_in_changed_files"
-                ),
-            ).select(F.lit(table).alias("table_name"), "*")
-        )
-    return reduce(DataFrame.unionByName, parts)
+    per_file = lambda rows, *more: rows.groupBy(F.input_file_name().alias("file")).agg(*more)
+    whole, opened = store.read(table), store.read(table, since=since)
+    if "load_dttm" in whole.columns:
+        changed = per_file(opened, F.max("load_dttm").alias("newest")).where(F.col("newest") > ntz(since))
+    else:
+        changed = per_file(opened, F.lit(True).alias("newest"))
+    files = per_file(whole, F.count(F.lit(1)).alias("rows")).join(changed, "file", "left")
+    opens = F.col("newest").isNotNull()
+    return files.agg(
+        F.count("file").alias("files"),
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
+        F.count_if(opens).alias("files_changed_since"),
+        F.coalesce(F.sum(F.when(opens, F.col("rows"))), F.lit(0)).alias("rows_in_changed_files"),
+    ).select(F.lit(table).alias("table_name"), "*")
+
+
+def run_cluster_by_load_time(spark: SparkSession, folder: str, since: dt.datetime = PREVIOUS_WATERMARK) -> DataFrame:
+    """Store star and marts as loads and refreshes do; report how many files a changed-since read opens."""
+    store, star = TableStore(spark, new_run_dir(spark, "clustered")), read_star(spark, folder)
+    for table in warehouse.DIMENSIONS:
+        store.write(table, star[table], cluster_by="load_dttm")
+    warehouse.write_facts(store, star["f_order"], 0, None, publish=True)
+    star = {t: store.read(t) for t in star}
+    for spec in (incremental.CRAFTSMAN_MART, incremental.CUSTOMER_MART):
+        incremental.refresh_mart(store, incremental.star_as_of_load(star, since), spec, since)
+        incremental.refresh_mart(store, star, spec, REFRESH_TS)
+    tables = [*star, incremental.CRAFTSMAN_MART.mart, incremental.CUSTOMER_MART.mart]
+    return reduce(DataFrame.unionByName, [changed_since(store, t, since) for t in tables])
 
 
 # -- the nightly run ----------------------------------------------------------------------------
@@ -175,10 +159,14 @@ def nightly_run(
 ) -> None:
     """Load the batch, then refresh the seller and buyer marts and the stored sales report.
 
-    All times default to the clock's (UTC), read once.
+    All times default to the clock's (UTC), read once.  An earlier load that stopped midway is
+    finished first, from the batch it staged.  ``roll_back_run`` undoes the whole run.
     """
     load_ts = load_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     now, as_of = now or load_ts, as_of or load_ts.date()
+    if all(j["load_ts"] != load_ts.isoformat() for j in warehouse.stopped_loads(store)):
+        warehouse.finish_stopped_load(spark, store)
+    _start_run(store, load_ts)
     warehouse.load_warehouse(spark, store, sources, load_ts)
     star = {t: store.read(t) for t in warehouse.STAR_TABLES}
     incremental.refresh_mart(store, star, incremental.CRAFTSMAN_MART, now, as_of)
@@ -188,6 +176,41 @@ def nightly_run(
         refresh_report(store, ORDERS_REPORT_TABLE, compute)
 
 
+def _start_run(store: TableStore, load_ts: dt.datetime) -> None:
+    """Note the state that readers see before a run, unless it is the rerun of a stopped one."""
+    latest = store.get_json(_LATEST_RUN)
+    if latest is None or latest["undone"] or latest["load_ts"] != load_ts.isoformat():
+        store.put_json(_LATEST_RUN, {"load_ts": load_ts.isoformat(), "before": store.state(), "undone": False})
+
+
+def roll_back_run(store: TableStore) -> dt.datetime:
+    """Undo the latest nightly run, finished or stopped anywhere; returns its load time.
+
+    Star, marts, load logs and the sales report go back to the state before the run in one switch.
+    Its load no longer counts, so its time is free and it stops no other load.  The extracts aren't
+    needed.  Undoing can itself stop and run again.
+    """
+    run = store.get_json(_LATEST_RUN)
+    if run is None or run["undone"]:
+        raise LookupError("there is no nightly run to undo")
+    load_ts = dt.datetime.fromisoformat(run["load_ts"])
+    later = [t for t in warehouse.loads_done(store) if t > load_ts]
+    if later:
+        raise RuntimeError(f"the loads of {', '.join(map(str, later))} came after that run and would be lost")
+    store.restore(run["before"])
+    warehouse.give_up_load(store, load_ts)
+    store.put_json(_LATEST_RUN, {**run, "undone": True})
+    return load_ts
+
+
+def run_roll_back_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Undo a nightly run whose extracts prove faulty, then load the next batch: the final order fact."""
+    store = warehouse.warehouse_store(spark, new_run_dir(spark, "roll-back"), folder)
+    nightly_run(spark, store, read_sources(spark, folder), LOAD_TS, REFRESH_TS, AS_OF)
+    roll_back_run(store)
+    return warehouse.load_warehouse(spark, store, read_next_sources(spark, folder), NEXT_LOAD_TS).facts()
+
+
 def run_load_and_refresh_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The nightly run over the batch and star in ``folder``; returns the seller mart."""
     store = warehouse.warehouse_store(spark, new_run_dir(spark, "nightly"), folder)

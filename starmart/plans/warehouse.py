@@ -10,14 +10,21 @@ Steps, in order:
 3. Swap the batch's natural keys for warehouse ids.
 4. Upsert ``f_order`` on (product, seller, buyer, creation date).
 
-Every table write creates a new version in a :class:`TableStore`, visible
-only once complete, and dimensions are written before facts.  A journal per
-load (keyed by the load time) records the table versions the load started
-from and each step it finished.  A rerun with the same load time resumes
-after the last finished step and recomputes the rest from the recorded
-starting versions; since ids are ranks in natural-key order after the
-recorded maximum, a recomputed step writes the same rows again.  So a load
-stopped at any point and started again ends as one uninterrupted load.
+``f_order`` is kept by month of creation.  An order's month is part of its key,
+so a load reads and writes only the months that its batch touches; the first
+load of tables kept in another way rewrites all of them once.
+
+Every table write creates a new version in a :class:`TableStore`, and the four
+star tables are published together once all are written: readers see the star
+before the load or after it.  A journal per load (keyed by the load time)
+records the table versions the load started from and each step it finished.  A
+rerun with the same load time resumes after the last finished step and
+recomputes the rest from the recorded starting versions; since ids are ranks in
+natural-key order after the recorded maximum, a recomputed step writes the same
+rows again.  So a load stopped at any point and started again ends as one
+uninterrupted load.  If the star has changed in between, the load starts over
+on it, since nothing of the stopped one was published.  ``finish_stopped_load``
+goes on without the sources, from the batch that was staged.
 """
 
 from __future__ import annotations
@@ -31,9 +38,9 @@ from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.defaults import LOAD_TS, NEXT_LOAD_TS
-from starmart.functions.scalar import ntz
+from starmart.functions.scalar import month_label, ntz
 from starmart.operators import quality
-from starmart.operators.merge import max_id, merge_upsert, touched_rows
+from starmart.operators.merge import keep_earlier_marks, max_id, merge_upsert, touched_rows
 from starmart.session import new_run_dir, stage
 from starmart.sources import conform
 from starmart.sources.store import TableStore, read_next_sources, read_sources, table_path
@@ -176,10 +183,15 @@ def upsert_order_fact(
     )
 
 
-def facts_with_natural_keys(facts: DataFrame, dims: dict[str, DataFrame], new_after: int) -> DataFrame:
-    """``f_order`` with natural keys in place of ids; ``is_new`` for ids above ``new_after``."""
+def facts_with_natural_keys(
+    facts: DataFrame, dims: dict[str, DataFrame], new_after: int, buyer_columns: list[str] = []
+) -> DataFrame:
+    """``f_order`` with natural keys in place of ids; ``is_new`` for ids above ``new_after``.
+
+    ``buyer_columns`` of the buyers follow their email.
+    """
     sellers = dims["d_craftsman"].select("craftsman_id", "craftsman_name", "craftsman_email")
-    buyers = dims["d_customer"].select("customer_id", "customer_name", "customer_email")
+    buyers = dims["d_customer"].select("customer_id", "customer_name", "customer_email", *buyer_columns)
     products = dims["d_product"].select(
         "product_id", "product_name", "product_description", "product_price"
     )
@@ -188,7 +200,7 @@ def facts_with_natural_keys(facts: DataFrame, dims: dict[str, DataFrame], new_af
         .join(buyers, "customer_id")
         .join(products, "product_id")
         .withColumn("is_new", F.col("order_id") > F.lit(new_after))
-        .select(*FACT_OUTPUT)
+        .select(*FACT_OUTPUT[:4], *buyer_columns, *FACT_OUTPUT[4:])
     )
 
 
@@ -248,12 +260,32 @@ def _distinct_rows(sources: dict[str, DataFrame] | None, conformed: DataFrame |
     return conformed.select(*schemas.WIDE_COLUMNS).distinct() if conformed is not None else conform.union_sources(sources)
 
 
+def stopped_loads(store: TableStore) -> list[dict]:
+    """Journals of loads that stopped midway and were neither rejected nor undone."""
+    journals = [store.get_json(path) for path in store.list_json("_loads")]
+    return [j for j in journals if not j["done"] and not j.get("rejected") and not j.get("undone")]
+
+
+def load_time_after(store: TableStore, earliest: dt.datetime) -> dt.datetime:
+    """``earliest``, or a second after the last load or mart refresh, whichever is later."""
+    marks = loads_done(store)[-1:]
+    for log in MART_LOGS:
+        if store.exists(log):
+            marks += [t for t in store.read(log).agg(F.max("load_dttm")).first() if t]
+    return max([earliest, *(t + dt.timedelta(seconds=1) for t in marks)])
+
+
+def loads_done(store: TableStore) -> list[dt.datetime]:
+    """Times of all finished loads that were not undone."""
+    journals = [store.get_json(path) for path in store.list_json("_loads")]
+    return sorted(dt.datetime.fromisoformat(j["load_ts"]) for j in journals if j["done"] and not j.get("undone"))
+
+
 def _refuse_lossy_load(store: TableStore, load_ts: dt.datetime) -> None:
-    """Raise :class:`LoadRefused` if a new load at ``load_ts`` would lose rows, its own or others'."""
-    for path in store.list_json("_loads"):
-        journal = store.get_json(path)
-        if not journal["done"] and not journal.get("rejected"):
-            raise LoadRefused("unfinished", f"the load of {journal['load_ts']} stopped midway; run it again first")
+    """Raise :class:`LoadRefused` if a load at ``load_ts`` would lose rows, its own or others'."""
+    for journal in stopped_loads(store):
+        if journal["load_ts"] != load_ts.isoformat():
+            raise LoadRefused("unfinished", f"the load of {journal['load_ts']} stopped midway; finish or undo it first")
     for log in MART_LOGS:
         if store.exists(log):
             newest = store.read(log).agg(F.max("load_dttm")).first()[0]
@@ -272,12 +304,13 @@ def _refuse_broken_star(star: dict[str, DataFrame]) -> None:
 def load_warehouse(
     spark: SparkSession,
     store: TableStore,
-    sources: dict[str, DataFrame],
+    sources: dict[str, DataFrame] | None,
     load_ts: dt.datetime | None = None,
     strict: bool = False,
     on_step: Callable[[str], None] | None = None,
     conformed: DataFrame | None = None,
     from_versions: dict[str, int] | None = None,
+    repeats: dt.datetime | None = None,
     stamp: str = "touched",
 ) -> LoadOutcome:
     """Load one source batch into the star held by ``store``.
@@ -293,42 +326,37 @@ def load_warehouse(
     called with each step's name after it is durably written.  ``conformed``
     replaces ``sources`` with rows already in the order shape, and
     ``from_versions`` names the table versions to start from (by default the
-    current ones).  ``stamp="changed"`` restamps only rows whose attributes
+    current ones).  Without either, a load that stopped goes on from the batch it
+    staged.  ``repeats`` says that loads from that time on merged a part of these
+    rows onto ``from_versions`` before; what they inserted or stamped keeps its id and
+    stamp.  ``stamp="changed"`` restamps only rows whose attributes
     change, instead of every matched row.
     """
     load_ts = load_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     jpath = _journal_path(load_ts)
     journal = store.get_json(jpath)
-    if journal and journal.get("batch") and journal["batch"] != _batch_mark(_distinct_rows(sources, conformed)):
-        raise LoadRefused("stamp_used", f"another batch was loaded at {load_ts}")
-    if journal is None:
-        _refuse_lossy_load(store, load_ts)
-        base = dict(from_versions) if from_versions else {t: store.current_version(t) for t in STAR_TABLES}
-        empty = {t: base[t] == 0 and t not in store.seeds for t in STAR_TABLES}
-        star0 = {
-            t: (store.read(t, version=base[t]) if not empty[t] else None) for t in STAR_TABLES
-        }
-        # Loads add only rows with new ids and all required values, so tables are checked once, as they are given.
-        if from_versions is None and not any(base.values()) and not any(empty.values()):
-            _refuse_broken_star(star0)
-        journal = {
-            "load_ts": load_ts.isoformat(),
-            "base": base,
-            "max_ids": {
-                t: (max_id(star0[t], schemas.STAR_ID[t]) if star0[t] is not None else 0)
-                for t in STAR_TABLES
-            },
-            "empty": empty,
-            "steps": {},
-            "done": False,
-        }
+    if journal and journal.get("undone"):
+        journal = None
+    if journal and journal.get("batch") and (sources is not None or conformed is not None):
+        if journal["batch"] != _batch_mark(_distinct_rows(sources, conformed)):
+            raise LoadRefused("stamp_used", f"another batch was loaded at {load_ts}")
+    base = dict(from_versions) if from_versions else {t: store.current_version(t) for t in STAR_TABLES}
+    if journal and not journal["done"] and {t: journal["steps"].get(t) for t in STAR_TABLES} == {t: store.current_version(t) for t in STAR_TABLES}:
+        # Published, but stopped before the journal said so.
+        journal["done"] = True
         store.put_json(jpath, journal)
+    if journal is None or not journal["done"]:
+        _refuse_lossy_load(store, load_ts)
+        if journal is None or journal.get("rejected") or journal["base"] != base:
+            journal = _new_journal(store, load_ts, base, from_versions is None, journal) | {"stamp": stamp}
+            store.put_json(jpath, journal)
+    stamp = journal["stamp"]
     outcome = LoadOutcome(store, journal, load_ts)
 
-    def base_table(t: str) -> DataFrame:
+    def base_table(t: str, months: list[str] | None = None) -> DataFrame:
         if journal["empty"][t]:
             return spark.createDataFrame([], schemas.STAR[t])
-        return store.read(t, version=journal["base"][t])
+        return store.read(t, version=journal["base"][t], months=months)
 
     def finish(step: str, version: int) -> None:
         journal["steps"][step] = version
@@ -349,27 +377,110 @@ def load_warehouse(
     batch = store.read(BATCH_TABLE, schema=None, version=journal["steps"]["stage"])
     accepted = quality.accepted_rows(batch)
 
+    def first_free_id(t: str) -> int:
+        return journal["max_ids"][t] if repeats is None else max_id(store.read(t), schemas.STAR_ID[t])
+
+    def marked(t: str, merged: DataFrame) -> DataFrame:
+        if repeats is not None:
+            keys, attributes, id_col = schemas.NATURAL_KEYS[t], schemas.UPDATED_ATTRIBUTES[t], schemas.STAR_ID[t]
+            merged = keep_earlier_marks(merged, store.read(t), keys, attributes, id_col, journal["max_ids"][t], load_ts, repeats)
+        return merged.drop("is_new")
+
     dims: dict[str, DataFrame] = {}
     for table in DIMENSIONS:
         if table not in journal["steps"]:
-            merged = upsert_dimension(
-                base_table(table), accepted, table, load_ts, journal["max_ids"][table], stamp
-            ).drop("is_new")
-            finish(table, store.write(table, merged, sort_within=["load_dttm"]))
+            merged = marked(table, upsert_dimension(base_table(table), accepted, table, load_ts, first_free_id(table), stamp))
+            finish(table, store.write(table, merged, cluster_by="load_dttm", publish=False))
         dims[table] = store.read(table, version=journal["steps"][table])
 
     if "f_order" not in journal["steps"]:
-        keyed = resolve_surrogate_keys(accepted, dims, load_ts if stamp == "touched" else None)
-        merged = upsert_order_fact(
-            base_table("f_order"), keyed, load_ts, journal["max_ids"]["f_order"], stamp
-        ).drop("is_new")
-        finish("f_order", store.write("f_order", merged, sort_within=["order_created_date", "load_dttm"]))
-
-    journal["done"] = True
-    store.put_json(jpath, journal)
+        keyed = resolve_surrogate_keys(accepted, dims, load_ts if stamp == "touched" and repeats is None else None)
+        by_month = store.months("f_order", journal["base"]["f_order"]) is not None
+        months = touched_months(accepted) if by_month else None
+        merged = marked("f_order", upsert_order_fact(base_table("f_order", months), keyed, load_ts, first_free_id("f_order"), stamp))
+        finish("f_order", write_facts(store, merged, journal["base"]["f_order"], months))
+
+    if not journal["done"]:
+        # The rows that this load wrote; all others have been checked before.
+        _refuse_broken_star({t: touched_rows(store.read(t, version=journal["steps"][t], since=load_ts - dt.timedelta(microseconds=1)), load_ts) for t in STAR_TABLES})
+        store.publish({t: journal["steps"][t] for t in STAR_TABLES})
+        journal["done"] = True
+        store.put_json(jpath, journal)
     return outcome
 
 
+def _new_journal(
+    store: TableStore, load_ts: dt.datetime, base: dict[str, int], check: bool, kept: dict | None
+) -> dict:
+    """The journal of a load that starts on the versions ``base``; a batch staged by ``kept`` stays."""
+    empty = {t: base[t] == 0 and t not in store.seeds for t in STAR_TABLES}
+    star = {t: store.read(t, version=base[t]) for t in STAR_TABLES if not empty[t]}
+    # Loads add only rows with new ids and all required values, so tables are checked once, as they are given.
+    if check and not any(base.values()) and not any(empty.values()):
+        _refuse_broken_star(star)
+
+    def highest(t: str) -> int:
+        months = None if empty[t] else store.months(t, base[t])
+        if months is not None:
+            return max((m["highest"] for m in months.values()), default=0)
+        return 0 if empty[t] else max_id(star[t], schemas.STAR_ID[t])
+
+    journal = {
+        "load_ts": load_ts.isoformat(), "base": base, "max_ids": {t: highest(t) for t in STAR_TABLES},
+        "empty": empty, "steps": {}, "done": False,
+    }
+    if kept and kept.get("batch"):
+        journal |= {"batch": kept["batch"], "steps": {"stage": kept["steps"]["stage"]}}
+    return journal
+
+
+def touched_months(accepted: DataFrame) -> list[str]:
+    """Creation months of batch rows, a bounded list of the calendar."""
+    return sorted(r[0] for r in accepted.select(month_label("order_created_date")).distinct().collect())
+
+
+def write_facts(store: TableStore, facts: DataFrame, base: int, months: list[str] | None, publish: bool = False) -> int:
+    """Write ``f_order`` by month: all of it, or ``months`` in place of those of version ``base``."""
+    return store.write_months(
+        "f_order", facts, month_label("order_created_date"), "order_id", base, months, sort_by=["load_dttm"], publish=publish
+    )
+
+
+def finish_stopped_load(spark: SparkSession, store: TableStore) -> list[dt.datetime]:
+    """Finish a load that stopped midway, from the batch it staged; returns the times of finished loads.
+
+    The extracts may have been replaced since.  A load that stopped before its batch was staged
+    has changed nothing and is given up, so that its time and the next load are free.
+    """
+    finished = []
+    for journal in stopped_loads(store):
+        load_ts = dt.datetime.fromisoformat(journal["load_ts"])
+        if "stage" in journal["steps"]:
+            load_warehouse(spark, store, None, load_ts)
+            finished.append(load_ts)
+        else:
+            give_up_load(store, load_ts)
+    return finished
+
+
+def written_versions(store: TableStore, load_ts: dt.datetime) -> dict[str, int | None]:
+    """The star versions that a load has written so far."""
+    steps = (store.get_json(_journal_path(load_ts)) or {"steps": {}})["steps"]
+    return {t: steps.get(t) for t in STAR_TABLES}
+
+
+def load_finished(store: TableStore, load_ts: dt.datetime) -> bool:
+    journal = store.get_json(_journal_path(load_ts))
+    return bool(journal and journal["done"] and not journal.get("undone"))
+
+
+def give_up_load(store: TableStore, load_ts: dt.datetime) -> None:
+    """Forget a load, so that its time is free and it stops no other; its tables must not be published."""
+    journal = store.get_json(_journal_path(load_ts))
+    if journal:
+        store.put_json(_journal_path(load_ts), {**journal, "undone": True})
+
+
 # -- jobs over a folder holding sources and the current star ---------------------------
 
 
@@ -413,6 +524,23 @@ def _store_restated_months(outcome: LoadOutcome) -> None:
     outcome.store.write(RESTATED_TABLE, past.withColumn("load_ts", ntz(outcome.load_ts)))
 
 
+def run_fact_partition_merge(
+    spark: SparkSession, folder: str, first_ts: dt.datetime = LOAD_TS, second_ts: dt.datetime = NEXT_LOAD_TS
+) -> DataFrame:
+    """Load the batch in ``folder`` and the one after it; which months of the order fact the second one rewrote."""
+    first = prepared_load(spark, folder, "month-merge", first_ts)
+    second = load_warehouse(spark, first.store, read_next_sources(spark, folder), second_ts)
+    touched = F.col("load_dttm") == ntz(second_ts)
+    is_new = F.col("order_id") > second.journal["max_ids"]["f_order"]
+    return second.star()["f_order"].groupBy(month_label("order_created_date").alias("report_period")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(touched & is_new).alias("inserted"),
+        F.count_if(touched & ~is_new).alias("matched"),
+        F.bool_or(touched).alias("replaced"),
+        F.max("load_dttm").alias("latest_load"),
+    )
+
+
 def run_load_two_batches(
     spark: SparkSession, folder: str, first_ts: dt.datetime = LOAD_TS, second_ts: dt.datetime = NEXT_LOAD_TS
 ) -> DataFrame:

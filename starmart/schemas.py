@@ -55,6 +55,7 @@ CUSTOMER_FIELDS = [
     _f("customer_email", STRING, "Buyer email"),
 ]
 LOAD_FIELD = _f("load_dttm", TS, "Time of the load that last inserted or touched the row")
+VALID_FROM = _f("valid_from", TS, "Time of the load from which this version held")
 
 _BY_NAME = {f.name: f for f in ORDER_FIELDS + CRAFTSMAN_FIELDS + PRODUCT_FIELDS + CUSTOMER_FIELDS}
 

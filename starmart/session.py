@@ -51,13 +51,6 @@ def build_session(
     return builder.getOrCreate()
 
 
-def apply_job_conf(spark: SparkSession) -> None:
-    """Apply the runtime SQL settings the jobs rely on to an existing session."""
-    for key, value in RECOMMENDED_CONF.items():
-        if key.startswith("spark.sql."):
-            spark.conf.set(key, value)
-
-
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart import schemas
@@ -100,6 +100,11 @@ def conform_all(sources: dict[str, DataFrame]) -> list[DataFrame]:
     ]
 
 
+def row_digest(columns: list[str] = schemas.WIDE_COLUMNS) -> Column:
+    """A 32-byte digest of a row; equal rows, nulls included, have equal ones."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
+
+
 def union_sources(sources: dict[str, DataFrame]) -> DataFrame:
     """The batch: one row per distinct 19-column tuple over the four systems.
 

@@ -2,30 +2,41 @@
 
 Parquet has no transactions, so a table that is rewritten in place could be
 seen half written, or lost if the job dies after deleting the old files.  The
-:class:`TableStore` keeps each table as a series of version folders
-(``<root>/<table>/v000001`` ...).  A writer always writes a new version; Spark's
-job commit drops a ``_SUCCESS`` marker in it only after every task succeeded.
-Readers take the newest version that has the marker, so they see either the
-old or the new table, never a partial one, and a failed write leaves nothing
-but an ignored folder behind.  A table with no version yet can be seeded from
-an existing Parquet path (for example the current warehouse tables).
+:class:`TableStore` never changes a file.  A writer always writes a new version
+of a table, into a folder of its own (``<root>/<table>/v000001`` ...), and then
+publishes it: a small numbered file (``<root>/_published/000001.json`` ...)
+names the version of every table that readers see.  Publishing is one rename,
+so it switches one table or several at once.  A write that fails leaves nothing
+but an unused folder behind, and going back to an earlier state is publishing
+its versions again.  A table with no version yet can be seeded from an existing
+Parquet path (for example the current warehouse tables).
+
+Large tables are kept by month.  A version of such a table lists a folder per
+month (``_months.json``), most of which belong to earlier versions: a writer
+replaces only the months it touches.  The list also holds each month's newest
+load stamp, so that a read of rows loaded since a given time opens only months
+that have some.
 
 File operations go through the Hadoop FileSystem API of the session, so the
-same code works on local disk, HDFS or an object store.
+same code works on local disk, HDFS or an object store.  One writer at a time
+is assumed; readers need no coordination.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart import schemas
 
-_MARKER = "_SUCCESS"
+_PUBLISHED = "_published"
+_MONTHS = "_months.json"
+MONTH = "month"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -162,20 +173,34 @@ class TableStore:
                 out.append(int(d[1:]))
         return sorted(out)
 
-    def committed_versions(self, name: str) -> list[int]:
-        return [
-            v
-            for v in self._versions(name)
-            if self._fs.exists(f"{self._vpath(name, v)}/{_MARKER}")
-        ]
+    def _next_version(self, name: str) -> int:
+        existing = self._versions(name)
+        return (existing[-1] if existing else 0) + 1
 
     def _vpath(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/v{version:06d}"
 
+    def state(self) -> int:
+        """Number of the newest published state; 0 before anything was published."""
+        return max((int(p.rsplit("/", 1)[1].removesuffix(".json")) for p in self.list_json(_PUBLISHED)), default=0)
+
+    def published(self, state: int | None = None) -> dict[str, int]:
+        """The version of each table in a published state, by default the newest."""
+        number = self.state() if state is None else state
+        return self.get_json(f"{_PUBLISHED}/{number:06d}.json") if number else {}
+
+    def publish(self, versions: dict[str, int]) -> None:
+        """Show readers these versions, all at once; other tables stay as they are."""
+        number = self.state()
+        self.put_json(f"{_PUBLISHED}/{number + 1:06d}.json", {**self.published(number), **versions})
+
+    def restore(self, state: int) -> None:
+        """Show readers every table as it was in an earlier state; tables created since are gone."""
+        self.put_json(f"{_PUBLISHED}/{self.state() + 1:06d}.json", self.published(state))
+
     def current_version(self, name: str) -> int:
-        """Newest committed version; 0 means the seed (or nothing)."""
-        committed = self.committed_versions(name)
-        return committed[-1] if committed else 0
+        """Published version; 0 means the seed (or nothing)."""
+        return self.published().get(name, 0)
 
     def exists(self, name: str) -> bool:
         return self.current_version(name) > 0 or name in self.seeds
@@ -183,19 +208,46 @@ class TableStore:
     def version_path(self, name: str, version: int) -> str:
         if version == 0:
             if name not in self.seeds:
-                raise KeyError(f"table {name} has no committed version")
+                raise KeyError(f"table {name} has no published version")
             return self.seeds[name]
         return self._vpath(name, version)
 
+    def months(self, name: str, version: int | None = None) -> dict[str, dict] | None:
+        """Folder, rows, newest load stamp and highest id of each month; None for a table not kept by month."""
+        v = self.current_version(name) if version is None else version
+        return self.get_json(f"{name}/v{v:06d}/{_MONTHS}") if v else None
+
     # -- reads and writes ---------------------------------------------------
-    def read(self, name: str, schema: T.StructType | None = None, version: int | None = None) -> DataFrame:
+    def read(
+        self,
+        name: str,
+        schema: T.StructType | None = None,
+        version: int | None = None,
+        months: list[str] | None = None,
+        since: dt.datetime | None = None,
+    ) -> DataFrame:
+        """A table as published, or one of its versions.
+
+        Of a table kept by month, ``months`` opens only those, and ``since`` only months with rows
+        loaded after that time; both leave out files, not single rows.
+        """
         schema = schema or schemas.WAREHOUSE_TABLES.get(name)
         v = self.current_version(name) if version is None else version
-        path = self.version_path(name, v)
+        parts = self.months(name, v)
+        if parts is None:
+            paths = [self.version_path(name, v)]
+        else:
+            paths = [
+                f"{self.root}/{name}/{part['folder']}"
+                for month, part in sorted(parts.items())
+                if (months is None or month in months) and (since is None or (part["newest"] or "") > since.isoformat())
+            ]
+            if not paths:
+                return self.spark.createDataFrame([], schema)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(path)
+        return reader.parquet(*paths)
 
     def read_or_empty(self, name: str, schema: T.StructType) -> DataFrame:
         if self.exists(name):
@@ -206,24 +258,67 @@ class TableStore:
         self,
         name: str,
         df: DataFrame,
-        partition_by: list[str] | None = None,
-        sort_within: list[str] | None = None,
+        cluster_by: str | None = None,
+        publish: bool = True,
     ) -> int:
-        """Write ``df`` as the next version of ``name`` and return its number.
+        """Write ``df`` as the next version of ``name``, publish it unless told not to, and return its number.
 
-        The new version becomes visible only when Spark commits the job.  The
-        frame must not read the folder it writes to; since every write goes to a
-        folder that did not exist before, reading the previous version is safe.
+        ``cluster_by`` gathers equal values of a column in few files, sorted, so that filters on it
+        skip the others; adaptive execution splits and joins files to an even size.  The frame may
+        read the previous version, since every write goes to a folder that did not exist before.
         """
-        existing = self._versions(name)
-        version = (existing[-1] if existing else 0) + 1
-        writer_df = _described(df, schemas.WAREHOUSE_TABLES.get(name))
-        if sort_within:
-            writer_df = writer_df.sortWithinPartitions(*sort_within)
-        writer = writer_df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self._vpath(name, version))
+        version = self._next_version(name)
+        rows = _described(df, schemas.WAREHOUSE_TABLES.get(name))
+        if cluster_by:
+            rows = rows.hint("rebalance", F.col(cluster_by)).sortWithinPartitions(cluster_by)
+        rows.write.mode("errorifexists").parquet(self._vpath(name, version))
+        if publish:
+            self.publish({name: version})
+        return version
+
+    def write_months(
+        self,
+        name: str,
+        df: DataFrame,
+        month: Column,
+        id_col: str,
+        base: int | None = None,
+        replaced: list[str] | None = None,
+        sort_by: list[str] | None = None,
+        publish: bool = True,
+        loaded: dt.datetime | None = None,
+    ) -> int:
+        """Write the next version of a table kept by month, and return its number.
+
+        Without ``replaced``, ``df`` is the whole table.  Otherwise the new version has ``df`` in place
+        of those months of version ``base`` and shares the files of all others; ``df`` must hold rows of
+        the replaced months only.  A month whose rows are all gone disappears.  ``loaded`` is the load
+        stamp of tables without a column ``load_dttm``.
+        """
+        version = self._next_version(name)
+        folder = self._vpath(name, version)
+        rows = _described(df, schemas.WAREHOUSE_TABLES.get(name)).withColumn(MONTH, F.coalesce(month, F.lit("none")))
+        (
+            rows.hint("rebalance", F.col(MONTH)).sortWithinPartitions(MONTH, *(sort_by or [id_col]))
+            .write.mode("errorifexists").partitionBy(MONTH).parquet(folder)
+        )
+        # One small row per month reaches the driver.
+        newest = F.max("load_dttm") if "load_dttm" in df.columns else F.lit(loaded and loaded.isoformat(sep=" ")).cast("timestamp_ntz")
+        schema = T.StructType([*df.schema.fields, T.StructField(MONTH, T.StringType())])
+        written = self.spark.read.schema(schema).parquet(folder).groupBy(MONTH).agg(
+            F.count(F.lit(1)).alias("rows"), newest.alias("newest"), F.max(id_col).alias("highest")
+        )
+        parts = {} if replaced is None else {m: p for m, p in self.months(name, base).items() if m not in replaced}
+        for row in written.collect():
+            if row[MONTH] in parts:
+                raise ValueError(f"{name} got rows of {row[MONTH]}, a month that is not replaced")
+            parts[row[MONTH]] = {
+                "folder": f"v{version:06d}/{MONTH}={row[MONTH]}", "rows": row["rows"],
+                "newest": row["newest"] and row["newest"].isoformat(), "highest": row["highest"],
+            }
+        self.put_json(f"{name}/v{version:06d}/{_MONTHS}", parts)
+        if publish:
+            self.publish({name: version})
         return version
 
     # -- small JSON documents (run journals) --------------------------------

@@ -85,11 +85,6 @@ def conformed_stream(feeds: dict[str, DataFrame], reference: dict[str, DataFrame
     return reduce(DataFrame.unionByName, parts)
 
 
-def row_key() -> F.Column:
-    """Digest of the row's 19 columns; equal rows (nulls included) give equal keys."""
-    return F.sha2(F.to_json(F.struct(*schemas.WIDE_COLUMNS)), 256)
-
-
 def distinct_stream(conformed: DataFrame) -> DataFrame:
     """Each distinct conformed row once, over the whole life of the stream."""
-    return conformed.withColumn(ROW_KEY, row_key()).dropDuplicates([ROW_KEY]).drop(ROW_KEY)
+    return conformed.withColumn(ROW_KEY, conform.row_digest()).dropDuplicates([ROW_KEY]).drop(ROW_KEY)

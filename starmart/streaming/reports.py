@@ -22,6 +22,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart import schemas
@@ -154,25 +155,29 @@ def start_craftsman_mart(
     facts = stream_table(spark, facts_path, schemas.F_ORDER, max_files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{arrived_dir}/batch={batch_id:012d}")
-        arrived = spark.read.schema(schemas.F_ORDER).parquet(arrived_dir)
-        current = {**star, "f_order": arrived}
+        folder = f"{arrived_dir}/batch={batch_id:012d}"
+        batch.withColumn("month", month_label("order_created_date")).write.mode("overwrite").partitionBy("month").parquet(folder)
+        schema = schemas.struct([*schemas.F_ORDER.fields, T.StructField("month", T.StringType())])
         groups = (
-            spark.read.schema(schemas.F_ORDER)
-            .parquet(f"{arrived_dir}/batch={batch_id:012d}")
-            .select("craftsman_id", month_label("order_created_date").alias("report_period"))
+            spark.read.schema(schema)
+            .parquet(folder)
+            .select("craftsman_id", F.col("month").alias("report_period"))
             .distinct()
             .withColumn("kind", F.lit("new"))
             .withColumn("delta_orders", F.lit(0))
         )
+        # Only the months of this batch are read of what has arrived before.
+        months = [r[0] for r in groups.select("report_period").distinct().collect()]
+        arrived = spark.read.schema(schema).parquet(arrived_dir).where(F.col("month").isin(months))
+        current = {**star, "f_order": arrived.select(*schemas.F_ORDER.fieldNames())}
         recomputed = stage(
             spec.build(
                 incremental.affected_orders(current, groups, spec), as_of, restrict=incremental.recompute_scope(groups, spec)
             ),
             "recomputed",
         )
-        mart = store.read_or_empty(spec.mart, spec.schema)
-        store.write(spec.mart, incremental.apply_mart_delta(mart, recomputed, spec))
+        incremental.refuse_broken_rows(recomputed, spec)
+        incremental.store_mart(store, spec, recomputed)
 
     return (
         facts.writeStream.foreachBatch(apply)

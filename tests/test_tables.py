@@ -77,6 +77,7 @@ def test_empty_report_leaves_readers_on_the_stored_one(spark, tmp_path):
 def test_loads_keep_column_descriptions(spark, data_root):
     store = warehouse.prepared_load(spark, str(data_root / "odd"), "descriptions").store
     for table in warehouse.STAR_TABLES:
-        stored = spark.read.parquet(store.version_path(table, store.current_version(table))).schema
+        # The order fact has a folder per month, whose name Spark reads as one more column.
+        stored = spark.read.parquet(store.version_path(table, store.current_version(table))).drop("month").schema
         assert {f.name: f.metadata for f in stored} == {f.name: f.metadata for f in schemas.STAR[table]}
         assert all(f.metadata.get("comment") for f in stored)
