@@ -19,11 +19,12 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-_SKIPPED = re.compile(r"<!--.*?-->|<(script|style|noscript|template)\b.*?</\1\s*>|<!doctype[^>]*>", re.S | re.I)
-_BREAKS = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|section|article|nav|header|footer|title|pre|blockquote|body|head)\b[^>]*>", re.I)
-_TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
-_TITLE = re.compile(r"<title[^>]*>(.*?)</title\s*>", re.S | re.I)
-_LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.S | re.I)
+_MARKUP = re.compile(r"<(!--|/?[a-zA-Z][a-zA-Z0-9]*|[/!?])")
+_BLOCKS = {*"p div br li ul ol tr table section article nav header footer title pre blockquote body head h1 h2 h3 h4 h5 h6".split()}
+_COMMENT_END = re.compile("-->")
+_ENDS = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "noscript", "template", "title")}
+_HREF = re.compile(r"\bhref\s*=\s*([\"']?)", re.I)
+_VALUE = {"": re.compile(r"[^\s>]+"), '"': re.compile('[^"]*(?=")'), "'": re.compile("[^']*(?=')")}
 _SPACES = re.compile(r"[^\S\n]{2,}|[^\S\n ]")  # all but single spaces, which stay
 _LINE_BREAKS = re.compile(r"[\r\n]+")
 _RECORD = "page_id long, warc_type string, record_id string, refers_to string, target_uri string, payload_digest string, block_digest string, content_length long, record binary"
@@ -47,11 +48,46 @@ def parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
     return headers, rest[: int(headers["Content-Length"])]
 
 
-def plain_text(page: str) -> str:
-    """Visible text of an HTML page, a line per block of it."""
-    text = _TAG.sub("", _BREAKS.sub("\n", _SKIPPED.sub(" ", page)))
-    lines = map(str.strip, _SPACES.sub(" ", html.unescape(text)).split("\n"))
-    return "\n".join(filter(None, lines))
+def read_page(page: str) -> tuple[str, str | None, list[str]]:
+    """Visible text of an HTML page, a line per block of it, its title and its links.
+
+    The page is read once, from front to back.  An end that one search did not find is not searched
+    again, so comments, elements or tags that never close cost no more than others.
+    """
+    pieces, links, title, never = [], [], None, set()
+
+    def find(end: re.Pattern, at: int) -> re.Match | None:
+        found = None if end in never else end.search(page, at)
+        if not found:
+            never.add(end)
+        return found
+
+    at = 0
+    while markup := _MARKUP.search(page, at):
+        pieces.append(page[at : markup.start()])
+        name = markup[1].lower()
+        end = find(_COMMENT_END, markup.end()) if name == "!--" else find(_ENDS[name], markup.end()) if name in _ENDS and name != "title" else None
+        if end:
+            pieces.append(" ")
+            at = end.end()
+            continue
+        close = page.find(">", markup.end())
+        if close < 0:  # neither this tag nor any later one ends
+            at = markup.start()
+            break
+        if name.strip("/") in _BLOCKS:
+            pieces.append("\n")
+        if name == "title" and title is None and (end := find(_ENDS[name], close)):
+            title = page[close + 1 : end.start()]
+        if name == "a" and (href := _HREF.search(page, markup.end(), close)):
+            value = _VALUE[href[1]].match(page, href.end()) or _VALUE[""].match(page, href.end())
+            if value:
+                links.append(html.unescape(value[0]))
+                close = max(close, page.find(">", value.end())) if href[1] else close
+        at = close + 1
+    pieces.append(page[at:])
+    lines = map(str.strip, _SPACES.sub(" ", html.unescape("".join(pieces))).split("\n"))
+    return "\n".join(filter(None, lines)), html.unescape(title).strip() if title is not None else None, links
 
 
 def _response(page_id: int | None, url: str | None, page: str | None, date: str) -> tuple:
@@ -71,16 +107,15 @@ def derive(page_id: int | None, response: bytes) -> list[tuple]:
     http, _, payload = block.partition(b"\r\n\r\n")
     status, *lines = http.decode("latin-1").split("\r\n")
     page = payload.decode("utf-8", "replace")
-    title = _TITLE.search(page)
-    links = [html.unescape(a or b or c) for a, b, c in _LINK.findall(page)]
+    text, title, links = read_page(page)
     envelope = {
         "warc-headers": source, "http-status": status, "http-headers": dict(x.split(": ", 1) for x in lines if ": " in x),
-        "title": html.unescape(title[1]).strip() if title else None, "links": links,
+        "title": title, "links": links,
     }
     found = []
     for kind, content, data in (
         ("metadata", "application/json", json.dumps(envelope, ensure_ascii=False).encode()),
-        ("conversion", "text/plain", plain_text(page).encode()),
+        ("conversion", "text/plain", text.encode()),
     ):
         name = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, kind + source['WARC-Record-ID'])}>"
         headers = {
