@@ -8,7 +8,8 @@ word by word.  Runs of a whole window are exact phrases.
 Near copies may have words changed, inserted and dropped.  If an item allows for so many edits, two of
 its words more than that are anchors, its rarest ones: two at least are left in any near copy, and
 their postings agree on its beginning up to the number of edits.  From such a posting, the edits are
-counted to both sides.
+counted to both sides.  That work grows with the cube of an item's length, so an item of 80 words or more is
+searched in parts of 40 to 79 words: where a passage needs few edits for the whole item, it needs few for one of them.
 
 Everything is DataFrame operations; no text leaves the JVM.
 """
@@ -25,7 +26,8 @@ from starmart.session import stage
 
 #: ASCII characters other than digits and lower-case letters separate words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-
+PART_WORDS = 40  # least length of the parts of a long item
+_NO_EDITS = -2  # of an item whose parts are searched for near copies in its place
 
 
 def words_of(text: str) -> Column:
@@ -44,19 +46,32 @@ def rarest_words(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
 
     ``exact`` marks the rarest word of a window, ``close`` the item's ``edits`` + 2 rarest words.
     """
-    places = items.select("item", "edits", F.posexplode("words").alias("offset", "term"))
+    places = items.select("item", "edits", "whole", F.posexplode("words").alias("offset", "term"))
     terms = stage(places.select("term").distinct(), "terms")
     counts = _postings(docs).join(terms, "term", "left_semi").groupBy("term").count()
-    ranked = places.join(counts, "term", "left").select("item", "edits", F.struct(F.coalesce("count", F.lit(0)).alias("count"), "offset", "term").alias("place"))
-    lists = ranked.groupBy("item", "edits").agg(F.sort_array(F.collect_list(F.struct("place.offset", "place"))).alias("places"))
+    ranked = places.join(counts, "term", "left").select("item", "edits", "whole", F.struct(F.coalesce("count", F.lit(0)).alias("count"), "offset", "term").alias("place"))
+    lists = ranked.groupBy("item", "edits", "whole").agg(F.sort_array(F.collect_list(F.struct("place.offset", "place"))).alias("places"))
     firsts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("places") - window + 1))
     rarest = F.transform(firsts, lambda s: F.array_min(F.transform(F.slice("places", s, window), lambda p: p["place"])))
     fewest = F.slice(F.array_sort(F.transform("places", lambda p: p["place"])), F.lit(1), F.col("edits") + 2)
-    lists = lists.select("item", F.array_distinct(rarest).alias("exact"), fewest.alias("close"))
+    rarest = F.when(F.col("whole"), F.array_distinct(rarest)).otherwise(F.slice("places.place", 1, 0))
+    lists = lists.select("item", rarest.alias("exact"), fewest.alias("close"))
     anchors = lists.select("item", "exact", "close", F.explode(F.array_union("exact", "close")).alias("place"))
     return anchors.select("item", "place.term", "place.offset", F.array_contains("exact", F.col("place")).alias("exact"), F.array_contains("close", F.col("place")).alias("close"))
 
 
+def _in_parts(items: DataFrame) -> DataFrame:
+    """Items with ``edits``, the most that a near copy needs; parts of long ones, not ``whole``, stand for them there."""
+    count = F.greatest(F.lit(1), F.call_function("div", F.size("words"), F.lit(PART_WORDS)).cast("int"))
+    border = lambda i: F.call_function("div", i * F.size("words"), count).cast("int")
+    parts = F.transform(F.sequence(F.lit(0), count - 1), lambda i: F.slice("words", border(i) + 1, border(i + 1) - border(i)))
+    long = items.where(F.size("words") >= 2 * PART_WORDS)
+    return (
+        items.withColumn("whole", F.lit(True)).withColumn("long", F.size("words") >= 2 * PART_WORDS)
+        .unionByName(long.select("item_id", F.explode(parts).alias("words"), F.lit(False).alias("whole"), F.lit(False).alias("long")).distinct())
+    )
+
+
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
     return F.transform(F.array(value), use)[0]
@@ -118,13 +133,13 @@ def find_benchmark_texts(docs: DataFrame, benchmark: DataFrame, window: int = 10
     id is none.  The result has one row per document row: ``doc_id``, ``n_words``, ``n_hit`` (words inside
     occurring windows), ``items`` (ids of items with such windows, as sorted strings) and ``near_items``
     (ids of items that a passage turns into when words are changed, inserted or dropped, at most
-    the share 1 - ``near`` of the item's words in all).
+    the share 1 - ``near`` of the item's words in all; of an item of 80 words or more, one of its parts is enough).
     A null text has no words.  Repeated rows all get the same result.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     items = benchmark.where("item_id is not null").select(F.col("item_id").cast("string"), words_of("text").alias("words")).distinct()
-    items = items.where(F.size("words") > 0).withColumn("item", F.xxhash64("item_id", "words"))
-    edits = F.floor(F.size("words") * (1 - near) + 1e-9).cast("int")
+    items = _in_parts(items.where(F.size("words") > 0)).withColumn("item", F.xxhash64("item_id", "words", "whole"))
+    edits = F.when(F.col("long"), _NO_EDITS).otherwise(F.floor(F.size("words") * (1 - near) + 1e-9).cast("int"))
     items = stage(items.withColumn("edits", edits).withColumn("letters", _letters(F.col("words"), F.col("words"))), "items")
     anchors = stage(rarest_words(docs, items, window), "anchors")
     index = stage(_postings(docs).join(anchors.select("term").distinct(), "term", "left_semi"), "postings")
