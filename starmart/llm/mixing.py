@@ -75,14 +75,17 @@ def exponent(totals: DataFrame, max_repeats: float | None, entropy: float | None
 def mix_sources(docs: DataFrame, max_repeats: float | None = 2.0, entropy: float | None = None, seed: int = 1, tokenizer_path: str | None = None) -> DataFrame:
     """``docs`` with small sources repeated, and three columns more that order the mixture.
 
-    ``docs`` needs ``doc_id``, ``text`` and ``source``; every other column is kept.  Each row is in
-    the result once at least.  ``mix_pass`` counts a source's passes from 0, ``mix_block`` is the
+    ``docs`` needs ``doc_id``, ``text`` and ``source``; every other column is kept, whatever its name, but
+    those three columns replace any of the same name.  Each row is in the result once at least.  ``mix_pass`` counts a source's passes from 0, ``mix_block`` is the
     block's place among all blocks of that pass (a hash to sort by), and ``mix_weight`` the source's target weight.  A
     null source is a source of its own.  Sources without any tokens pass once, with weight 0.  Tokens are
     the subword ids of the tokenizer, by default ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``.
     """
     tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     dealt_by = F.xxhash64("doc_id", "text", F.lit(seed))
+    # The rows travel as one value, so that no name among their columns meets one used here.
+    kept = [c for c in docs.columns if c not in ("mix_pass", "mix_block", "mix_weight")]
+    docs = docs.select("doc_id", "text", "source", F.struct(*kept).alias("_row"))
     block = lambda dealt_by: F.pmod(dealt_by, F.greatest("_blocks", F.lit(1)))
     columns = StructType([docs.schema["source"]]).add("dealt_by", LongType()).add("tokens", LongType())
     counted = stage(docs.select("source", dealt_by.alias("dealt_by"), "text").mapInArrow(_counter(tokenizer_path), columns), "tokens")
@@ -113,5 +116,5 @@ def mix_sources(docs: DataFrame, max_repeats: float | None = 2.0, entropy: float
         dealt.join(blocks, F.col("_source").eqNullSafe(F.col("_s")) & (F.col("_block") == F.col("_b")))
         .withColumn("mix_pass", F.explode(F.sequence(F.lit(0).cast("long"), passes - 1)))
         .withColumn("mix_block", F.xxhash64(F.lit(seed), "mix_pass", "_source", "_block"))
-        .select(*docs.columns, "mix_pass", "mix_block", "mix_weight")
+        .select("_row.*", "mix_pass", "mix_block", "mix_weight")
     )
