@@ -21,6 +21,7 @@ from starmart.llm import contamination, mixing, near_copies, quality, token_file
 from starmart.session import build_session, new_run_dir
 
 LEAST_QUALITY = 0.3
+BENCHMARK_WORDS = 10
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +43,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item."""
-    found = contamination.find_benchmark_texts(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), window=10)
+    """Drop documents that hold ten consecutive words of a benchmark item.
+
+    Shorter items are left out: their few words also stand in clean documents.
+    """
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    long_enough = benchmark.where(F.size(contamination.words_of("text")) >= BENCHMARK_WORDS)
+    found = contamination.find_benchmark_texts(docs, long_enough, window=BENCHMARK_WORDS)
     return docs.join(found.where("n_hit > 0").select("doc_id").hint("merge"), "doc_id", "left_anti")
 
 
