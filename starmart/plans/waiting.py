@@ -109,7 +109,9 @@ def keep_waiting(store: TableStore, sources: Sources) -> None:
     """After a load of ``sources``, store its orphans and the earlier ones that still lack something."""
     versions, sent = {}, _sent_orders(sources)
     for table, lookups in LOOKUPS.items():
-        earlier = _still_waiting(store, sources, table).where(F.size("_absent") > 0).drop("_absent")
+        earlier = _still_waiting(store, sources, table).where(F.size("_absent") > 0)
+        # What this batch did bring is kept below, so the order lacks less from now on.
+        earlier = earlier.withColumn("missing", F.col("_absent")).drop("_absent")
         waiting = earlier.join(sent, "order_id", "left_anti").unionByName(_orphans(sources, table))
         versions[_waiting(table)] = store.write(_waiting(table), waiting, publish=False)
         if len(lookups) > 1:
