@@ -6,7 +6,7 @@ One run writes three files per partition, side by side:
 * ``<name>.offsets``: 64-bit positions of each document's first id in it, and the total;
 * ``<name>.ids``: the 64-bit document ids.
 
-The partitions hold ascending ranges of document ids.  A table of the files, written last,
+The partitions hold ascending ranges of document ids, or of another order.  A table of the files, written last,
 gives each file's base: the number of ids in all files before it.  Only files in that table
 count, so files of failed task attempts do no harm.
 """
@@ -20,14 +20,15 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.llm import subwords
 from starmart.session import new_run_dir
 
 PARTITION_CHARS = 16_000_000
-_FILES = "name string, first_id long, documents long, tokens long, width int"
+_FILES = "name string, place int, documents long, tokens long, width int"
 
 
 def _open(folder: str) -> tuple[fs.FileSystem, str]:
@@ -61,14 +62,14 @@ def _writer(folder: str, tokenizer_path: str, end_id: int) -> Callable:
         for suffix, values in (("offsets", np.concatenate(offsets)), ("ids", ids)):
             with store.open_output_stream(f"{path}/{name}.{suffix}") as out:
                 out.write(values.astype("<i8").tobytes())
-        row = {"name": [name], "first_id": [int(ids[0])], "documents": [len(ids)], "tokens": [total], "width": [width]}
-        yield pa.RecordBatch.from_pydict(row, schema=pa.schema([("name", pa.string()), ("first_id", pa.int64()), ("documents", pa.int64()), ("tokens", pa.int64()), ("width", pa.int32())]))
+        row = {"name": [name], "place": [TaskContext.get().partitionId()], "documents": [len(ids)], "tokens": [total], "width": [width]}
+        yield pa.RecordBatch.from_pydict(row, schema=pa.schema([("name", pa.string()), ("place", pa.int32()), ("documents", pa.int64()), ("tokens", pa.int64()), ("width", pa.int32())]))
 
     return write
 
 
-def write_tokens(docs: DataFrame, tokenizer_path: str | None = None, end_id: int = 2, folder: str | None = None) -> str:
-    """Encode each text, append ``end_id``, and write the ids in ascending order of ``doc_id``.
+def write_tokens(docs: DataFrame, tokenizer_path: str | None = None, end_id: int = 2, folder: str | None = None, order: list[Column] | None = None) -> str:
+    """Encode each text, append ``end_id``, and write the ids in ascending order of ``doc_id``, or in another ``order``.
 
     ``docs`` needs ``doc_id`` (long) and ``text``; other columns are ignored, and rows without an
     id are left out.  A null or empty text gives the end id alone.  Rows with the same id follow
@@ -79,18 +80,19 @@ def write_tokens(docs: DataFrame, tokenizer_path: str | None = None, end_id: int
     spark = docs.sparkSession
     tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     folder = folder or new_run_dir(spark, "tokens")
-    docs = docs.select("doc_id", "text").where("doc_id is not null")
+    docs = docs.select("doc_id", "text", F.struct(*(order or ["doc_id"])).alias("place")).where("doc_id is not null")
     chars = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     store, path = _open(folder)
     store.create_dir(path, recursive=True)
     written = (
-        docs.repartitionByRange(1 + chars // PARTITION_CHARS, "doc_id")
-        .sortWithinPartitions("doc_id")
+        docs.repartitionByRange(1 + chars // PARTITION_CHARS, "place")
+        .sortWithinPartitions("place")
+        .select("doc_id", "text")
         .mapInArrow(_writer(folder, tokenizer_path, end_id), _FILES)
     )
     written.write.parquet(f"{folder}/written")
     # One row per file, so a single ordered window over them stays small.
-    before = Window.orderBy("first_id", "name").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     files = spark.read.parquet(f"{folder}/written").withColumn("base", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
     files.write.parquet(f"{folder}/files")
     return folder
