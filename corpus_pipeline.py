@@ -14,6 +14,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,13 +55,25 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat documents of small sources, up to twice, to bring the sources' weights closer together."""
-    return mixing.mix_sources(docs, max_repeats=2.0).select(*docs.columns)
+    """Repeat documents of small sources, up to twice, to bring the sources' weights closer together.
+
+    The rows are sorted into the mixture's order: pass by pass, and the blocks of all sources shuffled within each.
+    """
+    mixed = mixing.mix_sources(docs, max_repeats=2.0)
+    return mixed.orderBy("mix_pass", "mix_block", F.xxhash64("doc_id")).select(*docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the texts as token files; returns each document's place in them."""
-    folder = token_files.write_tokens(docs)
+    """Write the texts as token files, in the order in which their rows are stored; returns each document's place.
+
+    Rows that are not read straight from files have no such order and are written by their ids.
+    """
+    stored = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    try:
+        docs.select(*stored)
+    except AnalysisException:
+        stored = None
+    folder = token_files.write_tokens(docs, order=stored)
     return token_files.read_tokens(spark, folder).select("doc_id", "start", "n_tokens", F.lit(folder).alias("folder"))
 
 
