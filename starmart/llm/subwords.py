@@ -21,7 +21,8 @@ from tokenizers import Tokenizer
 from starmart.llm.words import Words, split_words
 
 SLICE_BYTES = 4_000_000  # of text encoded at once
-_JOINED = 5_000  # words per call of the tokenizer
+_JOINED = 2_000  # words that the tokenizer gets as one text
+_AT_ONCE = 16  # such texts per call; the tokenizer's own records take over 100 bytes per id until it returns
 REMEMBERED = 3_000_000  # ids of words; with more than that, a process starts to remember anew
 _MIXED_SPACES = r"[\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}][\t-\r ]"
 
@@ -99,11 +100,12 @@ def _encode_pieces(tokenizer: Tokenizer, pieces: list[bytes]) -> tuple[np.ndarra
     alone = np.flatnonzero(~common).tolist()
     newline = tokenizer.encode("\n", add_special_tokens=False).ids
     groups = np.split(np.flatnonzero(common), np.arange(_JOINED, common.sum(), _JOINED)) if common.any() else []
-    joined = [b"\n".join([pieces[i] for i in g.tolist()]).decode("utf-8") for g in groups]
     begins, lengths = np.zeros(len(pieces), np.int64), np.zeros(len(pieces), np.int64)
     flat, total = [], 0
-    for group, encoded in zip(groups, tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
-        ids = np.array(encoded.ids, np.uint32)
+    calls = (groups[i : i + _AT_ONCE] for i in range(0, len(groups), _AT_ONCE))
+    joined = ([b"\n".join([pieces[i] for i in g.tolist()]).decode("utf-8") for g in call] for call in calls)
+    found = (np.array(encoded.ids, np.uint32) for texts in joined for encoded in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+    for group, ids in zip(groups, found):
         borders = np.flatnonzero(ids == newline[0])
         if len(newline) != 1 or len(borders) != len(group) - 1:
             alone += group.tolist()
