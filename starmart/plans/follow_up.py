@@ -62,6 +62,6 @@ def follow_up(store: TableStore, classified: DataFrame) -> FollowUp:
 def run_follow_up_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """What became of the orders that the batch in ``folder`` had quarantined, once the next batch was there."""
     store = TableStore(spark, new_run_dir(spark, "follow-up"))
-    first, following = (quality.classify_batch(conform.union_sources(s)) for s in (read_sources(spark, folder), read_next_sources(spark, folder)))
+    first, following = (quality.classify_batch(conform.all_orders(s)) for s in (read_sources(spark, folder), read_next_sources(spark, folder)))
     loaded = follow_up(store, first).loaded
     return loaded.unionByName(follow_up(store, following).reviewed)

@@ -134,6 +134,26 @@ def test_batch_reasons(spark):
     assert quality.accepted_rows(classified).count() == 0
 
 
+def test_batch_rows_stay_in_place_when_few_conflict(spark):
+    rows = [
+        _row(i, craftsman_email=f"s{i}@x.test", customer_email=f"b{i}@x.test", product_name=f"Mug {i}", customer_address=f"Elm {i}")
+        for i in range(4_000)
+    ]
+    repeated = [rows[5], rows[5], rows[9]]
+    conflict = _row(7, craftsman_email="s7@x.test", customer_email="b7@x.test", product_name="Mug 7", customer_address="Oak 1")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")
+    try:
+        classified = quality.classify_batch(_wide(spark, rows + repeated + [conflict]).repartition(2))
+        found = classified.collect()
+        plan = classified._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+    assert len(found) == 4_001
+    assert sorted(r.customer_address for r in found if r._reasons) == ["Elm 7", "Oak 1"]
+
+
 def test_source_profile_counts_repeats_with_nulls_equal(spark):
     rows = [_row(1, customer_email=None), _row(1, customer_email=None), _row(2, product_price=-5)]
     report = {(r.check, r.rows) for r in quality.source_quality_report({"craft_market_wide": _wide(spark, rows)}).collect()}
