@@ -30,10 +30,15 @@ def _month_start(d) -> F.Column:
     return F.trunc(d, "month")
 
 
+#: Orders that one task of the buyers' summary holds.
+ORDERS_PER_TASK = 250_000
+
+
 def customer_lifetime_summary(star: Star) -> DataFrame:
+    # Buyers are dealt into partitions of a steady size, so that a task needs the same memory however many orders there are.
+    partitions = 1 + star["f_order"].count() // ORDERS_PER_TASK
     facts = (
         star["f_order"]
-        .join(star["d_customer"].select("customer_id"), "customer_id")
         .join(star["d_product"].select("product_id", "product_price"), "product_id")
         .select(
             "customer_id",
@@ -43,6 +48,8 @@ def customer_lifetime_summary(star: Star) -> DataFrame:
             "product_price",
             "order_status",
         )
+        .repartition(partitions, "customer_id")
+        .join(star["d_customer"].select("customer_id"), "customer_id")
     )
     by_month = facts.groupBy("customer_id", "period").agg(
         F.count("order_id").alias("n"),
