@@ -32,8 +32,9 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import schemas
@@ -120,6 +121,12 @@ def upsert_dimension(
     )
 
 
+def _key_digest(keys: list[str]) -> Column:
+    """Half of a key's SHA-256; null if a part of the key is, since such keys match nothing."""
+    complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    return F.when(complete, F.substring(conform.row_digest(keys), 1, 16))
+
+
 def resolve_surrogate_keys(
     accepted: DataFrame, dims: dict[str, DataFrame], load_ts: dt.datetime | None = None
 ) -> DataFrame:
@@ -131,6 +138,9 @@ def resolve_surrogate_keys(
     large the dimensions grow.  Without it (loads that restamp only changed
     rows), the dimensions are first semi-joined to the batch's staged keys,
     which is broadcast when small.
+
+    Large tables are shuffled for each join, so rows meet on 16-byte digests of
+    their keys, not on the names and descriptions themselves.
     """
 
     def side(table: str) -> DataFrame:
@@ -140,20 +150,18 @@ def resolve_surrogate_keys(
             df = touched_rows(df, load_ts)
         else:
             df = df.join(stage(accepted.select(*keys).distinct(), "batch-keys"), keys, "left_semi")
-        return df.select(schemas.STAR_ID[table], *keys)
+        return df.select(schemas.STAR_ID[table], _key_digest(keys).alias(f"_{table}"))
 
     return (
         accepted.select(
-            *quality.SELLER_KEY,
-            *quality.BUYER_KEY,
-            *quality.PRODUCT_KEY,
+            *[_key_digest(schemas.NATURAL_KEYS[table]).alias(f"_{table}") for table in DIMENSIONS],
             "order_created_date",
             "order_completion_date",
             "order_status",
         )
-        .join(side("d_craftsman"), quality.SELLER_KEY)
-        .join(side("d_customer"), quality.BUYER_KEY)
-        .join(side("d_product"), quality.PRODUCT_KEY)
+        .join(side("d_craftsman"), "_d_craftsman")
+        .join(side("d_customer"), "_d_customer")
+        .join(side("d_product"), "_d_product")
         .select(
             "product_id",
             "craftsman_id",
@@ -258,8 +266,12 @@ def _batch_mark(rows: DataFrame) -> list[int]:
     return list(rows.agg(F.count(F.lit(1)), F.coalesce(F.bit_xor(F.xxhash64(*schemas.WIDE_COLUMNS)), F.lit(0))).first())
 
 
-def _distinct_rows(sources: dict[str, DataFrame] | None, conformed: DataFrame | None) -> DataFrame:
-    return conformed.select(*schemas.WIDE_COLUMNS).distinct() if conformed is not None else conform.union_sources(sources)
+def _mark_of_sent(sources: dict[str, DataFrame] | None, conformed: DataFrame | None) -> list[int]:
+    """The mark of the batch that these rows make.  Repeats are found by two hashes, so that no whole rows are shuffled."""
+    rows = conform.all_orders(sources) if conformed is None else conformed
+    row, nulls = F.xxhash64(*schemas.WIDE_COLUMNS), [F.col(c).isNull() for c in schemas.WIDE_COLUMNS]  # hashes skip nulls
+    hashes = rows.select(row.alias("row"), F.xxhash64(F.lit(1), *schemas.WIDE_COLUMNS, *nulls).alias("other")).distinct()
+    return list(hashes.agg(F.count(F.lit(1)), F.coalesce(F.bit_xor("row"), F.lit(0))).first())
 
 
 def stopped_loads(store: TableStore) -> list[dict]:
@@ -340,7 +352,7 @@ def load_warehouse(
     if journal and journal.get("undone"):
         journal = None
     if journal and journal.get("batch") and (sources is not None or conformed is not None):
-        if journal["batch"] != _batch_mark(_distinct_rows(sources, conformed)):
+        if journal["batch"] != _mark_of_sent(sources, conformed):
             raise LoadRefused("stamp_used", f"another batch was loaded at {load_ts}")
     base = dict(from_versions) if from_versions else {t: store.current_version(t) for t in STAR_TABLES}
     if journal and not journal["done"] and {t: journal["steps"].get(t) for t in STAR_TABLES} == {t: store.current_version(t) for t in STAR_TABLES}:

@@ -212,3 +212,27 @@ def test_upserted_dimension_equals_the_load(spark, loaded, table):
     upserted = load_audit.run_upsert_dimension(spark, folder, table)
     assert _rows(upserted.drop("is_new")) == _rows(outcome.star()[table])
     assert upserted.where("is_new").count() == upserted.count() - read_star(spark, folder)[table].count()
+
+
+def test_batch_rows_meet_dimensions_without_shuffling_names(spark, sf001):
+    star = read_star(spark, sf001)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
+    try:
+        dims = {t: star[t] for t in warehouse.DIMENSIONS}
+        keyed = warehouse.resolve_surrogate_keys(read_sources(spark, sf001)["craft_market_wide"], dims, LOAD_TS)
+        plan = keyed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 6
+    assert not [line for line in exchanges if "_name" in line or "_email" in line]
+
+
+def test_mark_of_sent_rows_is_that_of_the_distinct_batch(spark):
+    # Made-up rows: a repeat, and two orders that differ only in which of their dates is missing.
+    day, rest = dt.date(2024, 1, 1), [1] + ["x"] * 2 + [None, "x"] + [2] + ["x"] * 3 + [9, 3] + ["x"] * 2 + [None, "x"]
+    rows = spark.createDataFrame([(7, day, None, "done", *rest), (7, None, day, "done", *rest), (7, day, None, "done", *rest)], schemas.WIDE)
+    mark = warehouse._mark_of_sent(None, rows)
+    assert mark[0] == 2
+    assert mark == warehouse._batch_mark(rows.distinct())
