@@ -566,13 +566,12 @@ def run_load_two_batches(
     _store_restated_months(second)
     star, order = second.star(), F.col("order_id")
     known = [outcome.journal["max_ids"]["f_order"] for outcome in (first, second)]
-    facts = star["f_order"]
-    for table in reversed(DIMENSIONS):  # the largest first, while the rows are still narrow
+    facts = star["f_order"].join(by_first, "order_id", "left")  # while the rows are still narrow
+    for table in reversed(DIMENSIONS):  # the largest first
         names = [schemas.STAR_ID[table], *schemas.NATURAL_KEYS[table]]
         facts = facts.join(star[table].select(*names), schemas.STAR_ID[table])
     return (
-        facts.join(by_first, "order_id", "left")
-        .withColumn("inserted_by", F.when(order > known[1], 2).when(order > known[0], 1).otherwise(0))
+        facts.withColumn("inserted_by", F.when(order > known[1], 2).when(order > known[0], 1).otherwise(0))
         .withColumn("touched_by_1", F.coalesce("touched_by_1", F.lit(False)))
         .withColumn("touched_by_2", F.col("load_dttm") == ntz(second_ts))
         .select("order_id", *FACT_OUTPUT[:-1], "inserted_by", "touched_by_1", "touched_by_2")
