@@ -94,7 +94,7 @@ def run_order_status_history(
     loaded = _two_recorded_loads(spark, folder, ["f_order"], first_ts, second_ts)
     star = loaded.star()
     names = star["f_order"].select("order_id", *schemas.NATURAL_KEYS["f_order"])
-    for table in warehouse.DIMENSIONS:
+    for table in reversed(warehouse.DIMENSIONS):  # the largest first, while the rows are still narrow
         names = names.join(star[table].select(schemas.STAR_ID[table], *schemas.NATURAL_KEYS[table]), schemas.STAR_ID[table])
     rank = F.nullif(F.array_position(F.array(*map(F.lit, schemas.STATUSES)), F.col("order_status")), F.lit(0))
     earlier = Window.partitionBy("order_id").orderBy("version").rowsBetween(Window.unboundedPreceding, -1)
