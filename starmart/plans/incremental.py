@@ -281,6 +281,9 @@ def store_mart(store: TableStore, spec: MartSpec, recomputed: DataFrame, loaded:
     """
     parts = store.months(spec.mart)
     month = F.col("report_period")
+    if not store.exists(spec.mart):
+        first = assign_surrogate_keys(recomputed, [spec.entity, *GROUP], 0, "id").select(*spec.schema.fieldNames())
+        return store.write_months(spec.mart, first, month, "id", sort_by=[spec.entity], loaded=loaded)
     if parts is None:
         mart = store.read_or_empty(spec.mart, spec.schema)
         return store.write_months(spec.mart, apply_mart_delta(mart, recomputed, spec), month, "id", sort_by=[spec.entity], loaded=loaded)

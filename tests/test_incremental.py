@@ -109,3 +109,14 @@ def test_reconciliation_finds_drift(spark, sf001):
     ).where(F.col("id") != mart.orderBy(F.col("id").desc()).first().id)
     row = incremental.mart_reconciliation(drifted, star, spec).first()
     assert (row.differing, row.missing, row.extra) == (1, 1, 0)
+
+
+def test_first_mart_joins_nothing_and_numbers_every_group(spark, sf001, monkeypatch):
+    star, spec = read_star(spark, sf001), incremental.CUSTOMER_MART
+    recomputed = spec.build(star)
+    monkeypatch.setattr(incremental, "apply_mart_delta", None)  # only a stored mart is compared with new rows
+    store = incremental.mart_store(spark, "first-mart")
+    incremental.store_mart(store, spec, recomputed)
+    mart = store.read(spec.mart)
+    assert sorted(r.id for r in mart.select("id").collect()) == list(range(1, recomputed.count() + 1))
+    assert mart.drop("id").exceptAll(recomputed.select(*mart.drop("id").columns)).count() == 0
