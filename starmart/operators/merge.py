@@ -38,31 +38,26 @@ def assign_surrogate_keys(
     """Give each row an id ``start + rank`` in ``order_by`` order (ranks from 1).
 
     A global ``row_number`` would run in a single task, and
-    ``monotonically_increasing_id`` depends on partitioning.  Instead the rows
-    are range-partitioned on the ordering columns and staged with their partition
-    number, which fixes each row's partition; each partition is counted (one number per partition
+    ``monotonically_increasing_id`` alone depends on partitioning.  Instead the rows
+    are range-partitioned and sorted on the ordering columns and staged once with their
+    partition's number and their place in it; each partition is counted (one number per partition
     reaches the driver), and an id is the partition's offset plus the row's
-    number within its partition.  The result equals a global rank, so a rerun
+    place.  The result equals a global rank, so a rerun
     over the same rows gives the same ids, whatever the cluster layout.
     """
     spark = rows.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = stage(
-        rows.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order_by]).withColumn(
-            "_pid", F.spark_partition_id()
-        ),
-        "ranked",
-    )
-    counts = {r["_pid"]: r["n"] for r in ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect()}
+    order = [F.col(c).asc_nulls_first() for c in order_by]
+    # The generated number holds the partition's above 33 bits with the row's place, counted from 0.
+    ranged = stage(rows.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id()), "ranked")
+    pid, place = F.shiftright("_at", 33).cast("int"), F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
+    counts = {r["_pid"]: r["n"] for r in ranged.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("n")).collect()}
     offsets, acc = [], start
-    for pid in range(n):
+    for number in range(n):
         offsets.append(acc)
-        acc += counts.get(pid, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_pid") + 1)
-    within = F.row_number().over(
-        Window.partitionBy("_pid").orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
-    )
-    return ranged.withColumn(id_col, offset + within.cast("long")).drop("_pid")
+        acc += counts.get(number, 0)
+    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), pid + 1)
+    return ranged.withColumn(id_col, offset + place + 1).drop("_at")
 
 
 def max_id(df: DataFrame, id_col: str) -> int:
