@@ -13,6 +13,9 @@ planner knows its real size: when the batch is under the broadcast threshold
 it is broadcast and the target is read once without a shuffle; when it is
 larger, both sides are shuffled on the key.  Keys compare with ``=``, so
 null keys never match (batch validation removes them beforehand).
+
+A table that is stored in the order of some of its key columns needs a shuffle for
+that anyway.  Its target and source rows meet in that same shuffle, and no join is needed.
 """
 
 from __future__ import annotations
@@ -77,6 +80,7 @@ def merge_upsert(
     columns: list[str],
     stamp_col: str = "load_dttm",
     stamp: str = "touched",
+    gather_by: list[str] | None = None,
 ) -> DataFrame:
     """Type 1 upsert; returns the full new table plus ``is_new``.
 
@@ -85,6 +89,8 @@ def merge_upsert(
     every matched row takes the load stamp, changed or not; with
     ``stamp="changed"`` only matched rows whose attributes differ (null-safe)
     do, so an unchanged resend does not mark downstream groups as changed.
+
+    ``gather_by`` names key columns by whose ranges the result comes out partitioned, ready to be written.
     """
     if stamp not in ("touched", "changed"):
         raise ValueError(f"unknown stamp mode {stamp!r}")
@@ -96,33 +102,38 @@ def merge_upsert(
     repeats = source.groupBy(*keys).count().where("count > 1").limit(1).count() > 0
     if repeats and check_merge_cardinality(target, source, keys).limit(1).count() > 0:
         raise ValueError(f"a target row would match two source rows on {keys}")
-    src = source.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in update_cols]).withColumn(
-        "_matched", F.lit(True)
-    )
-    joined = target.join(src, keys, "left")
-    matched = F.coalesce(F.col("_matched"), F.lit(False))
-    updated_exprs: dict[str, Column] = {
-        c: F.when(matched, F.col(f"_new_{c}")).otherwise(F.col(c)) for c in update_cols
-    }
-    restamp = matched
-    if stamp == "changed":
-        differs = reduce(
-            lambda a, b: a | b, [~F.col(c).eqNullSafe(F.col(f"_new_{c}")) for c in update_cols]
-        )
-        restamp = matched & differs
-    updated_exprs[stamp_col] = F.when(restamp, load_stamp).otherwise(F.col(stamp_col))
-    kept = joined.select(
-        *[updated_exprs.get(c, F.col(c)).alias(c) for c in columns], F.lit(False).alias("is_new")
-    )
-
     # New keys are the batch keys no target row matches.  The target is
     # semi-joined to the (broadcast) batch keys first, so only matching target
     # rows, not every target key, reach the anti join.
-    matched = target.select(*keys).join(source.select(*keys), keys, "left_semi")
-    new_keys = source.join(matched, keys, "left_anti")
+    known = target.select(*keys).join(source.select(*keys), keys, "left_semi")
+    new_keys = source.join(known, keys, "left_anti")
     inserted = assign_surrogate_keys(new_keys, keys, id_start, id_col).withColumn(stamp_col, load_stamp)
     inserted = inserted.select(*columns, F.lit(True).alias("is_new"))
-    return kept.unionByName(inserted)
+
+    sent = source.select(*keys, F.struct(*update_cols).alias("_sent"))
+    stored = target.select(*columns, F.lit(False).alias("is_new"))
+    if gather_by:
+        rows = _meet_in_ranges(stored.unionByName(inserted), sent, keys, gather_by)
+    else:
+        rows = stored.join(sent, keys, "left")
+    restamp = F.col("_sent").isNotNull()
+    updated: dict[str, Column] = {c: F.when(restamp, F.col(f"_sent.{c}")).otherwise(F.col(c)) for c in update_cols}
+    if stamp == "changed":
+        restamp &= ~F.struct(*update_cols).eqNullSafe(F.col("_sent"))
+    updated[stamp_col] = F.when(restamp, load_stamp).otherwise(F.col(stamp_col))
+    merged = rows.select(*[updated.get(c, F.col(c)).alias(c) for c in columns], "is_new")
+    return merged if gather_by else merged.unionByName(inserted)
+
+
+def _meet_in_ranges(rows: DataFrame, sent: DataFrame, keys: list[str], gather_by: list[str]) -> DataFrame:
+    """``rows`` partitioned by ranges of ``gather_by``; those not ``is_new`` get the ``_sent`` of their key.
+
+    Equal keys lie in one range, so a window over the keys finds them without another shuffle.
+    """
+    complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])  # others match nothing
+    together = rows.unionByName(sent.where(complete), allowMissingColumns=True).repartitionByRange(*gather_by)
+    found = F.max("_sent").over(Window.partitionBy(*keys))
+    return together.withColumn("_sent", F.when(~F.col("is_new"), found)).where(F.col("is_new").isNotNull())
 
 
 def keep_earlier_marks(

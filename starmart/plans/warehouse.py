@@ -174,9 +174,9 @@ def resolve_surrogate_keys(
 
 
 def upsert_order_fact(
-    facts: DataFrame, keyed: DataFrame, load_ts: dt.datetime, id_start: int, stamp: str = "touched"
+    facts: DataFrame, keyed: DataFrame, load_ts: dt.datetime, id_start: int, stamp: str = "touched", by_date: bool = False
 ) -> DataFrame:
-    """Upsert of resolved batch rows into ``f_order``, with ``is_new``."""
+    """Upsert of resolved batch rows into ``f_order``, with ``is_new``; ``by_date`` gathers the orders by creation date."""
     table = "f_order"
     return merge_upsert(
         target=facts,
@@ -188,6 +188,7 @@ def upsert_order_fact(
         id_start=id_start,
         columns=schemas.STAR[table].fieldNames(),
         stamp=stamp,
+        gather_by=["order_created_date", "product_id"] if by_date else None,
     )
 
 
@@ -411,8 +412,9 @@ def load_warehouse(
         keyed = resolve_surrogate_keys(accepted, dims, load_ts if stamp == "touched" and repeats is None else None)
         by_month = store.months("f_order", journal["base"]["f_order"]) is not None
         months = touched_months(accepted) if by_month else None
-        merged = marked("f_order", upsert_order_fact(base_table("f_order", months), keyed, load_ts, first_free_id("f_order"), stamp))
-        finish("f_order", write_facts(store, merged, journal["base"]["f_order"], months))
+        by_date = repeats is None  # earlier marks are joined afterwards, which scatters the rows again
+        merged = upsert_order_fact(base_table("f_order", months), keyed, load_ts, first_free_id("f_order"), stamp, by_date)
+        finish("f_order", write_facts(store, marked("f_order", merged), journal["base"]["f_order"], months, gathered=by_date))
 
     if not journal["done"]:
         # The rows that this load wrote; all others have been checked before.
@@ -453,10 +455,13 @@ def touched_months(accepted: DataFrame) -> list[str]:
     return sorted(r[0] for r in accepted.select(month_label("order_created_date")).distinct().collect())
 
 
-def write_facts(store: TableStore, facts: DataFrame, base: int, months: list[str] | None, publish: bool = False) -> int:
+def write_facts(
+    store: TableStore, facts: DataFrame, base: int, months: list[str] | None, publish: bool = False, gathered: bool = False
+) -> int:
     """Write ``f_order`` by month: all of it, or ``months`` in place of those of version ``base``."""
     return store.write_months(
-        "f_order", facts, month_label("order_created_date"), "order_id", base, months, sort_by=["load_dttm"], publish=publish
+        "f_order", facts, month_label("order_created_date"), "order_id", base, months, sort_by=["load_dttm"], publish=publish,
+        gathered=gathered,
     )
 
 

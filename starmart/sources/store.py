@@ -288,19 +288,21 @@ class TableStore:
         sort_by: list[str] | None = None,
         publish: bool = True,
         loaded: dt.datetime | None = None,
+        gathered: bool = False,
     ) -> int:
         """Write the next version of a table kept by month, and return its number.
 
         Without ``replaced``, ``df`` is the whole table.  Otherwise the new version has ``df`` in place
         of those months of version ``base`` and shares the files of all others; ``df`` must hold rows of
         the replaced months only.  A month whose rows are all gone disappears.  ``loaded`` is the load
-        stamp of tables without a column ``load_dttm``.
+        stamp of tables without a column ``load_dttm``.  ``gathered`` says that the partitions of ``df``
+        follow the months already, so that its rows need no shuffle.
         """
         version = self._next_version(name)
         folder = self._vpath(name, version)
         rows = _described(df, schemas.WAREHOUSE_TABLES.get(name)).withColumn(MONTH, F.coalesce(month, F.lit("none")))
         (
-            rows.hint("rebalance", F.col(MONTH)).sortWithinPartitions(MONTH, *(sort_by or [id_col]))
+            (rows if gathered else rows.hint("rebalance", F.col(MONTH))).sortWithinPartitions(MONTH, *(sort_by or [id_col]))
             .write.mode("errorifexists").option("compression", _COMPRESSION).partitionBy(MONTH).parquet(folder)
         )
         # One small row per month reaches the driver.

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
-from starmart.operators.merge import assign_surrogate_keys
+from starmart.operators.merge import assign_surrogate_keys, merge_upsert
+
+DAY, STAMP = dt.date(2023, 5, 1), dt.datetime(2023, 6, 1)
 
 
 @pytest.fixture
@@ -23,6 +27,22 @@ def _shuffles(df, column: str) -> int:
     return sum(f"{column}#" in node for node in nodes)
 
 
+def test_rows_that_meet_in_ranges_merge_as_in_a_join(large):
+    stored = [(1, 5, DAY, "created", STAMP), (2, 5, DAY, "created", STAMP), (3, None, DAY, "created", STAMP), (4, 6, DAY, "done", STAMP)]
+    target = large.createDataFrame(stored, "id long, key long, day date, status string, load_dttm timestamp_ntz")
+    source = large.createDataFrame([(5, DAY, None), (None, DAY, "done"), (7, DAY, "done"), (6, DAY, "done")], "key long, day date, status string")
+
+    def merged(**options):
+        now = dt.datetime(2024, 1, 1)
+        return merge_upsert(target, source, ["key", "day"], ["status"], "id", now, 4, target.columns, **options)
+
+    for stamp in ("touched", "changed"):
+        rows = merged(stamp=stamp, gather_by=["day", "key"])
+        assert _shuffles(rows, "load_dttm") == 1
+        assert sorted(map(repr, rows.collect())) == sorted(map(repr, merged(stamp=stamp).collect()))
+        assert rows.count() == 6
+
+
 def test_ids_need_no_shuffle_after_the_ranges(large):
     rows = assign_surrogate_keys(large.range(50).selectExpr("50 - id as key"), ["key"], 7, "id", num_partitions=4)
     assert _shuffles(rows, "key") == 0
