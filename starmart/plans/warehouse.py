@@ -197,19 +197,20 @@ def facts_with_natural_keys(
 ) -> DataFrame:
     """``f_order`` with natural keys in place of ids; ``is_new`` for ids above ``new_after``.
 
-    ``buyer_columns`` of the buyers follow their email.  The largest tables are joined first, while
-    the rows are still narrow.
+    ``buyer_columns`` of the buyers follow their email.  A catalogue entry, which is a product and its
+    seller, is ordered many times.  So entries get their names first, and orders are shuffled only for
+    their buyer and their entry.
     """
     sellers = dims["d_craftsman"].select("craftsman_id", "craftsman_name", "craftsman_email")
     buyers = dims["d_customer"].select("customer_id", "customer_name", "customer_email", *buyer_columns)
     products = dims["d_product"].select(
         "product_id", "product_name", "product_description", "product_price"
     )
+    entries = facts.select("product_id", "craftsman_id").distinct().join(products, "product_id").join(sellers, "craftsman_id")
     return (
         facts.withColumn("is_new", F.col("order_id") > F.lit(new_after))
         .join(buyers, "customer_id")
-        .join(products, "product_id")
-        .join(sellers, "craftsman_id")
+        .join(entries, ["product_id", "craftsman_id"])
         .select(*FACT_OUTPUT[:4], *buyer_columns, *FACT_OUTPUT[4:])
     )
 

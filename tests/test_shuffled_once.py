@@ -6,7 +6,9 @@ import datetime as dt
 
 import pytest
 
+from starmart import schemas
 from starmart.operators.merge import assign_surrogate_keys, merge_upsert
+from starmart.plans import warehouse
 
 DAY, STAMP = dt.date(2023, 5, 1), dt.datetime(2023, 6, 1)
 
@@ -43,6 +45,11 @@ def test_rows_that_meet_in_ranges_merge_as_in_a_join(large):
         assert rows.count() == 6
 
 
+def test_orders_are_shuffled_for_buyer_and_catalogue_entry_only(large):
+    star = {t: large.createDataFrame([], schemas.STAR[t]) for t in warehouse.STAR_TABLES}
+    assert _shuffles(warehouse.facts_with_natural_keys(star["f_order"], star, 0), "order_created_date") == 2
+
+
 def test_ids_need_no_shuffle_after_the_ranges(large):
     rows = assign_surrogate_keys(large.range(50).selectExpr("50 - id as key"), ["key"], 7, "id", num_partitions=4)
     assert _shuffles(rows, "key") == 0
