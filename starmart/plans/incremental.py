@@ -48,6 +48,7 @@ from starmart.operators.merge import assign_surrogate_keys
 from starmart.operators.quality import mart_constraints
 from starmart.plans import reports
 from starmart.session import new_run_dir, stage
+from starmart.sources.conform import row_digest
 from starmart.sources.store import TableStore, read_star
 
 Star = dict[str, DataFrame]
@@ -128,21 +129,8 @@ def changed_ids(table: DataFrame, key: str, watermark: dt.datetime) -> DataFrame
     return table.where(F.col("load_dttm") > _ts(watermark)).select(key).distinct()
 
 
-def detect_changes(star: Star, watermark: dt.datetime, dimensions: tuple[str, ...]) -> DataFrame:
-    """Detail rows changed after ``watermark``: one row per fact with all of ``dimensions``.
-
-    Columns: order_id, the three ids, report_period, one ``*_changed`` flag
-    per stamp, ``_fact_stamp`` and ``_max_stamp`` (newest of the stamps).
-    Each dimension contributes the ids whose own row changed; facts are kept
-    when their own stamp or a joined dimension's id changed.  The changed id
-    sets are usually small and then broadcast, so the fact is scanned once
-    without a shuffle.
-    """
-    w = _ts(watermark)
-    facts = star["f_order"].select(
-        "order_id", "product_id", "craftsman_id", "customer_id", "order_created_date",
-        F.col("load_dttm").alias("_fact_stamp"),
-    )
+def _touched_facts(star: Star, facts: DataFrame, watermark: dt.datetime, dimensions: tuple[str, ...]) -> DataFrame:
+    """``facts`` that were loaded after ``watermark`` or refer to a dimension row that was."""
     # The changed ids of every dimension, staged together as one small table:
     # its real size is then known when planning, so below the broadcast
     # threshold each id set meets the fact without a shuffle.
@@ -165,9 +153,28 @@ def detect_changes(star: Star, watermark: dt.datetime, dimensions: tuple[str, ..
         marked = marked.join(ids.withColumn(f"_hit_{dim}", F.lit(True)), key, "left")
     any_hit = reduce(
         lambda a, b: a | b,
-        [F.col("_fact_stamp") > w] + [F.col(f"_hit_{d}").isNotNull() for d in dimensions],
+        [F.col("_fact_stamp") > _ts(watermark)] + [F.col(f"_hit_{d}").isNotNull() for d in dimensions],
     )
-    candidates = marked.where(any_hit).select(*facts.columns)
+    return marked.where(any_hit).select(*facts.columns)
+
+
+def detect_changes(star: Star, watermark: dt.datetime, dimensions: tuple[str, ...]) -> DataFrame:
+    """Detail rows changed after ``watermark``: one row per fact with all of ``dimensions``.
+
+    Columns: order_id, the three ids, report_period, one ``*_changed`` flag
+    per stamp, ``_fact_stamp`` and ``_max_stamp`` (newest of the stamps).
+    Each dimension contributes the ids whose own row changed; facts are kept
+    when their own stamp or a joined dimension's id changed.  The changed id
+    sets are usually small and then broadcast, so the fact is scanned once
+    without a shuffle.  Before the first refresh every order may count as changed, so none is looked up.
+    """
+    w = _ts(watermark)
+    facts = star["f_order"].select(
+        "order_id", "product_id", "craftsman_id", "customer_id", "order_created_date",
+        F.col("load_dttm").alias("_fact_stamp"),
+    )
+    first = watermark == WATERMARK_FLOOR
+    candidates = facts if first else _touched_facts(star, facts, watermark, dimensions)
     # Keep facts that have every dimension row, and bring their stamps.
     detail = candidates
     for dim in dimensions:
@@ -179,6 +186,8 @@ def detect_changes(star: Star, watermark: dt.datetime, dimensions: tuple[str, ..
     flags = [(F.col("_fact_stamp") > w).alias("order_changed")] + [
         (F.col(f"_stamp_{d}") > w).alias(_STAMP_COLUMN[d]) for d in dimensions
     ]
+    if first:
+        detail = detail.where(reduce(lambda a, b: a | b, [stamp > w for stamp in stamps]))
     return detail.select(
         "order_id",
         "craftsman_id",
@@ -256,22 +265,15 @@ def apply_mart_delta(mart: DataFrame, recomputed: DataFrame, spec: MartSpec, las
 
     New groups get ids after ``last_id``, by default the highest in ``mart``.
     """
-    key = [spec.entity, *GROUP]
-    columns = spec.schema.fieldNames()
-    value_cols = [c for c in columns if c not in ("id", *key)]
-    new = recomputed.select(*key, *[F.col(c).alias(f"_n_{c}") for c in value_cols]).withColumn(
-        "_hit", F.lit(True)
-    )
-    kept = mart.join(new, key, "left").select(
-        *[
-            (F.when(F.col("_hit"), F.col(f"_n_{c}")).otherwise(F.col(c)) if c in value_cols else F.col(c)).alias(c)
-            for c in columns
-        ]
-    )
+    key, columns = [spec.entity, *GROUP], spec.schema.fieldNames()
     start = (mart.agg(F.max("id")).first()[0] or 0) if last_id is None else last_id
-    fresh = recomputed.join(mart.select(*key), key, "left_anti")
-    inserted = assign_surrogate_keys(fresh, key, int(start), "id").select(*columns)
-    return kept.unionByName(inserted)
+    # Ids are looked up and handed out for the groups alone; their many values are shuffled only once.
+    groups = recomputed.select(*key)
+    known = mart.select("id", *key).join(groups, key, "left_semi")
+    fresh = assign_surrogate_keys(groups.join(mart.select(*key), key, "left_anti"), key, int(start), "id")
+    ids = known.unionByName(fresh).withColumnsRenamed({c: f"_{c}" for c in key})
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key])
+    return mart.select(*columns).join(groups, key, "left_anti").select(*columns).unionByName(recomputed.join(ids, same).select(*columns))
 
 
 def store_mart(store: TableStore, spec: MartSpec, recomputed: DataFrame, loaded: dt.datetime | None = None) -> int:
@@ -622,14 +624,14 @@ def mart_reconciliation(mart: DataFrame, star: Star, spec: MartSpec, as_of: dt.d
     groups that differ, groups missing from the mart and groups the rebuild no
     longer has.  An incrementally maintained mart that has not drifted has
     zero differing, missing and extra groups.  One full outer join on the
-    group key; values are compared null-safely.
+    group key; digests of the values are compared, nulls included.
     """
     key = [spec.entity, *GROUP]
     values = [c for c in spec.schema.fieldNames() if c not in ("id", *key)]
-    stored = mart.select(*key, F.struct(*values).alias("_s"))
-    rebuilt = spec.build(star, as_of).select(*key, F.struct(*values).alias("_r"))
+    stored = mart.select(*key, row_digest(values).alias("_s"))
+    rebuilt = spec.build(star, as_of).select(*key, row_digest(values).alias("_r"))
     both = F.col("_s").isNotNull() & F.col("_r").isNotNull()
-    same = F.col("_s").eqNullSafe(F.col("_r"))
+    same = F.col("_s") == F.col("_r")
     return stored.join(rebuilt, key, "full_outer").agg(
         F.count("_s").alias("stored_rows"),
         F.count("_r").alias("rebuilt_rows"),

@@ -8,7 +8,7 @@ import pytest
 
 from starmart import schemas
 from starmart.operators.merge import assign_surrogate_keys, merge_upsert
-from starmart.plans import warehouse
+from starmart.plans import incremental, warehouse
 
 DAY, STAMP = dt.date(2023, 5, 1), dt.datetime(2023, 6, 1)
 
@@ -54,3 +54,11 @@ def test_ids_need_no_shuffle_after_the_ranges(large):
     rows = assign_surrogate_keys(large.range(50).selectExpr("50 - id as key"), ["key"], 7, "id", num_partitions=4)
     assert _shuffles(rows, "key") == 0
     assert sorted(map(tuple, rows.collect())) == [(k, k + 7) for k in range(1, 51)]
+
+
+def test_mart_values_are_shuffled_once(large):
+    spec = incremental.CUSTOMER_MART
+    mart = large.createDataFrame([], spec.schema)
+    assert _shuffles(incremental.apply_mart_delta(mart, mart.drop("id"), spec), "customer_spending") == 2  # stored and new rows
+    star = {t: large.createDataFrame([], schemas.STAR[t]) for t in warehouse.STAR_TABLES}
+    assert _shuffles(incremental.mart_reconciliation(mart, star, spec), "customer_spending") == 0
