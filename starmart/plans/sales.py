@@ -19,6 +19,8 @@ DIMENSIONS = ["report_period", "product_type", "order_status"]
 #: A pair of products is listed from this many common buyers on.
 LEAST_COMMON_BUYERS = 3
 LONGEST_LIST = 10
+#: Buyers of more products than this bring too many pairs to list them all.
+BUSY_BUYER = 1_000
 
 
 def sales_cube(star: dict[str, DataFrame]) -> DataFrame:
@@ -81,34 +83,46 @@ def _buyers_of_products(star: dict[str, DataFrame]) -> DataFrame:
     return stage(bought.join(bought.groupBy("buyer").agg(F.count(F.lit(1)).alias("products")), "buyer"), "buyers")
 
 
+def _busiest_buyers(bought: DataFrame) -> DataFrame:
+    """Of each product, the ``top`` one or two of its buyers with the most products, if over ``BUSY_BUYER``."""
+    busy, rank = stage(bought.where(F.col("products") > BUSY_BUYER), "busy"), F.struct("products", "buyer")
+    first = busy.groupBy("product").agg(F.max(rank).alias("first"))
+    second = busy.join(first, "product").where(rank < F.col("first")).groupBy("product").agg(F.max(rank).alias("second"))
+    return stage(first.join(second, "product", "left").select("product", F.array_compact(F.array("first.buyer", "second.buyer")).alias("top")), "busiest")
+
+
 def also_bought_products(star: dict[str, DataFrame]) -> DataFrame:
     """For each product, up to ten others with the most similar sets of buyers.
 
-    Two products with three common buyers share one who is not among the two busiest buyers of
-    either.  Pairs are therefore searched without each product's two busiest buyers, who would
-    bring by far the most pairs; those two are looked up for the pairs found, so counts are exact.
+    Buyers of very many products would bring by far the most pairs.  But two products with three common
+    buyers share one who is not among the two busiest buyers of either.  Pairs are therefore searched
+    without those two, if they are that busy; they are looked up for the pairs found, so counts are exact.
     """
     bought = _buyers_of_products(star)
-    rank = F.struct("products", "buyer")
-    busiest = bought.groupBy("product").agg(F.count(F.lit(1)).alias("n"), F.max(rank).alias("first"))
-    others = bought.join(busiest.select("product", "first"), "product").where(rank < F.col("first"))
-    second = others.groupBy("product").agg(F.max(rank).alias("second"))
-    busiest = stage(busiest.join(second, "product"), "busiest").select("product", "n", F.array("first.buyer", "second.buyer").alias("top"), "second")
-    rest = bought.join(busiest.select("product", "second"), "product").where(rank < F.col("second")).select("product", "buyer")
+    busiest = _busiest_buyers(bought)
+    rest = bought.select("product", "buyer").join(busiest.select("product", F.explode("top").alias("buyer")), ["product", "buyer"], "left_anti")
 
     a, b = rest.withColumnRenamed("product", "a"), rest.withColumnRenamed("product", "b")
-    pairs = stage(a.join(b, "buyer").where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("common")), "pairs")
-    sides = [busiest.select(F.col("product").alias(s), F.col("n").alias(f"n_{s}"), F.col("top").alias(f"top_{s}")) for s in "ab"]
-    pairs = pairs.join(sides[0], "a").join(sides[1], "b")
+    pairs = a.join(b, "buyer").where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("common"))
+    for side in "ab":
+        top = F.coalesce(f"_top_{side}", F.array().cast("array<long>")).alias(f"top_{side}")
+        pairs = pairs.join(busiest.select(F.col("product").alias(side), F.col("top").alias(f"_top_{side}")), side, "left").select("*", top).drop(f"_top_{side}")
+    unsure = F.size("top_a") + F.size("top_b")
+    pairs = stage(pairs.where(F.col("common") + unsure >= LEAST_COMMON_BUYERS), "pairs")
     asked = F.concat(
         F.transform("top_a", lambda buyer: F.struct(F.col("b").alias("product"), buyer.alias("buyer"))),
         F.transform(F.array_except("top_b", "top_a"), lambda buyer: F.struct(F.col("a").alias("product"), buyer.alias("buyer"))),
     )
-    found = pairs.select("a", "b", "n_a", "n_b", F.inline(asked)).join(bought.select("product", "buyer"), ["product", "buyer"])
-    counted = (
-        pairs.select("a", "b", "n_a", "n_b", "common").unionByName(found.select("a", "b", "n_a", "n_b", F.lit(1).cast("long").alias("common")))
-        .groupBy("a", "b", "n_a", "n_b").agg(F.sum("common").alias("common_buyers")).where(F.col("common_buyers") >= LEAST_COMMON_BUYERS)
+    found = pairs.select("a", "b", F.inline(asked)).join(bought.select("product", "buyer"), ["product", "buyer"])
+    looked_up = (
+        pairs.where(unsure > 0).select("a", "b", "common").unionByName(found.select("a", "b", F.lit(1).cast("long").alias("common")))
+        .groupBy("a", "b").agg(F.sum("common").alias("common"))
     )
+    counted = pairs.where(unsure == 0).select("a", "b", "common").unionByName(looked_up).withColumnRenamed("common", "common_buyers")
+    counted = counted.where(F.col("common_buyers") >= LEAST_COMMON_BUYERS)
+    sizes = stage(bought.groupBy("product").agg(F.count(F.lit(1)).alias("n")), "sizes")
+    for side in "ab":
+        counted = counted.join(sizes.select(F.col("product").alias(side), F.col("n").alias(f"n_{side}")), side)
     similarity = F.col("common_buyers") / (F.col("n_a") + F.col("n_b") - F.col("common_buyers"))
     both = F.array(*[F.struct(F.col(x).alias("product_id"), F.col(y).alias("also_bought_id")) for x, y in ("ab", "ba")])
     listed = counted.select(F.inline(both), "common_buyers", similarity.alias("similarity"))

@@ -5,10 +5,14 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+import pytest
+
 from starmart.plans import sales
 
 
-def test_products_of_busy_buyers_are_all_found(spark):
+@pytest.mark.parametrize("busy", [sales.BUSY_BUYER, 20, 0])
+def test_products_of_busy_buyers_are_all_found(spark, monkeypatch, busy):
+    monkeypatch.setattr(sales, "BUSY_BUYER", busy)
     # Made up for this test: 4 buyers take nearly everything, the others a few products each.
     rng = random.Random(5)
     bought = {(p, b) for b in range(4) for p in range(60) if rng.random() < 0.9}
@@ -32,6 +36,18 @@ def test_products_of_busy_buyers_are_all_found(spark):
     assert sorted(tuple(r) for r in sales.also_bought_products(star).collect()) == sorted(expected)
 
 
+def test_only_pairs_that_may_be_listed_are_kept(spark, monkeypatch):
+    stored, stage = {}, sales.stage
+    monkeypatch.setattr(sales, "stage", lambda rows, label: stored.setdefault(label, stage(rows, label)))
+    orders = [(p, b) for b in range(3) for p in (1, 2)] + [(p, 9) for p in range(1, 30)]
+    star = {
+        "f_order": spark.createDataFrame(orders, "product_id long, customer_id long"),
+        "d_product": spark.range(1, 30).selectExpr("id as product_id", "string(id) as product_name", "'' as product_description"),
+    }
+    assert sales.also_bought_products(star).count() == 2
+    assert stored["pairs"].count() == 1
+
+
 def test_empty_star_gives_no_pairs(spark):
     star = {
         "f_order": spark.createDataFrame([], "product_id long, customer_id long"),
