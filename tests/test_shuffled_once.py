@@ -8,7 +8,7 @@ import pytest
 
 from starmart import schemas
 from starmart.operators.merge import assign_surrogate_keys, merge_upsert
-from starmart.plans import incremental, warehouse
+from starmart.plans import incremental, load_audit, warehouse
 
 DAY, STAMP = dt.date(2023, 5, 1), dt.datetime(2023, 6, 1)
 
@@ -62,3 +62,9 @@ def test_mart_values_are_shuffled_once(large):
     assert _shuffles(incremental.apply_mart_delta(mart, mart.drop("id"), spec), "customer_spending") == 2  # stored and new rows
     star = {t: large.createDataFrame([], schemas.STAR[t]) for t in warehouse.STAR_TABLES}
     assert _shuffles(incremental.mart_reconciliation(mart, star, spec), "customer_spending") == 0
+
+
+def test_stored_orders_are_compared_with_a_batch_once(large):
+    star = {t: large.createDataFrame([], schemas.STAR[t]) for t in warehouse.STAR_TABLES}
+    keyed = star["f_order"].drop("order_id", "load_dttm")
+    assert _shuffles(load_audit.fact_merge_actions(star, star, keyed), "old_status") == 3  # by key, buyer and catalogue entry
