@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import schemas
@@ -25,6 +25,11 @@ from starmart.sources.store import read_sources
 _FACT = [c for c in warehouse.FACT_OUTPUT if c not in ("load_dttm", "is_new")]
 
 
+def _digest(columns: list[str] = schemas.WIDE_COLUMNS) -> Column:
+    """Half of a row's SHA-256, which is enough to tell rows apart and all that is shuffled of them."""
+    return F.substring(row_digest(columns), 1, 16)
+
+
 class RowsLost(Exception):
     """Accepted source rows did not reach the order fact."""
 
@@ -33,18 +38,18 @@ def control_totals(outcome: warehouse.LoadOutcome, sources: dict[str, DataFrame]
     """Source rows and orders per order table and outcome: loaded, quarantined, orphan or missing."""
     star = outcome.star()
     facts = warehouse.facts_with_natural_keys(touched_rows(star["f_order"], outcome.load_ts), star, 0)
-    loaded = facts.select(row_digest(_FACT).alias("fact"), F.lit(True).alias("loaded")).distinct()
+    loaded = facts.select(_digest(_FACT).alias("fact"), F.lit(True).alias("loaded")).distinct()
     batch = outcome.store.read(warehouse.BATCH_TABLE, version=outcome.journal["steps"]["stage"])
     traced = batch.select(
-        row_digest().alias("row"), row_digest(_FACT).alias("fact"), (F.size("_reasons") == 0).alias("clean")
+        _digest().alias("row"), _digest(_FACT).alias("fact"), (F.size("_reasons") == 0).alias("clean")
     ).join(loaded, "fact", "left")
     traced = stage(traced.select("row", "clean", (F.col("clean") & F.col("loaded").isNotNull()).alias("loaded")), "traced")
     parts = []
     for table, conformed in zip(ORDER_TABLES, conform_all(sources)):
         columns = schemas.SOURCES[table].fieldNames()
-        source = row_digest(columns).alias("source")
+        source = _digest(columns).alias("source")
         fate = (
-            conformed.select(source, row_digest().alias("row")).distinct().join(traced, "row", "left")
+            conformed.select(source, _digest().alias("row")).dropDuplicates(["row"]).join(traced, "row", "left")
             .groupBy("source").agg(F.bool_or(F.coalesce("clean", F.lit(True))).alias("clean"), F.bool_or("loaded").alias("loaded"))
         )
         result = (

@@ -8,7 +8,7 @@ import pytest
 
 from starmart import schemas
 from starmart.operators.merge import assign_surrogate_keys, merge_upsert
-from starmart.plans import incremental, load_audit, warehouse
+from starmart.plans import control, incremental, load_audit, warehouse
 
 DAY, STAMP = dt.date(2023, 5, 1), dt.datetime(2023, 6, 1)
 
@@ -68,3 +68,7 @@ def test_stored_orders_are_compared_with_a_batch_once(large):
     star = {t: large.createDataFrame([], schemas.STAR[t]) for t in warehouse.STAR_TABLES}
     keyed = star["f_order"].drop("order_id", "load_dttm")
     assert _shuffles(load_audit.fact_merge_actions(star, star, keyed), "old_status") == 3  # by key, buyer and catalogue entry
+
+
+def test_rows_are_traced_by_short_digests(large):
+    assert large.range(1).select(control._digest(["id"]).alias("d")).first().d[16:] == b""
