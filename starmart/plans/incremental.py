@@ -37,7 +37,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -260,20 +260,30 @@ def refuse_broken_rows(rows: DataFrame, spec: MartSpec) -> None:
         raise MartRefused(f"{spec.mart}: " + ", ".join(f"{r.broken_rows} rows break {r.rule}" for r in broken))
 
 
+def _renewed(mart: DataFrame, recomputed: DataFrame, fresh: DataFrame, spec: MartSpec) -> DataFrame:
+    """``mart`` with recomputed rows in place of its own; ``fresh`` has the ids of new groups.
+
+    All of them meet in one shuffle, by ranges of months, as the mart's files need it.
+    """
+    columns, group = spec.schema.fieldNames(), Window.partitionBy(spec.entity, *GROUP)
+    new = recomputed.select(*columns[1:], F.lit(True).alias("_new"))
+    rows = mart.select(*columns, F.lit(False).alias("_new")).unionByName(new, allowMissingColumns=True)
+    rows = rows.unionByName(fresh.select("id", spec.entity, *GROUP), allowMissingColumns=True).repartitionByRange(*GROUP, spec.entity)
+    rows = rows.select("*", F.max("id").over(group).alias("_id"), F.max("_new").over(group).alias("_renewed"))
+    rows = rows.where(F.col("_new") == F.col("_renewed"))
+    return rows.withColumn("id", F.when(F.col("_new"), F.col("_id")).otherwise(F.col("id"))).select(*columns)
+
+
 def apply_mart_delta(mart: DataFrame, recomputed: DataFrame, spec: MartSpec, last_id: int | None = None) -> DataFrame:
     """Upsert recomputed rows into the mart snapshot; existing groups keep their id.
 
-    New groups get ids after ``last_id``, by default the highest in ``mart``.
+    New groups get ids after ``last_id``, by default the highest in ``mart``.  The result comes out
+    partitioned by ranges of months, ready to be written.
     """
-    key, columns = [spec.entity, *GROUP], spec.schema.fieldNames()
+    key = [spec.entity, *GROUP]
     start = (mart.agg(F.max("id")).first()[0] or 0) if last_id is None else last_id
-    # Ids are looked up and handed out for the groups alone; their many values are shuffled only once.
-    groups = recomputed.select(*key)
-    known = mart.select("id", *key).join(groups, key, "left_semi")
-    fresh = assign_surrogate_keys(groups.join(mart.select(*key), key, "left_anti"), key, int(start), "id")
-    ids = known.unionByName(fresh).withColumnsRenamed({c: f"_{c}" for c in key})
-    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key])
-    return mart.select(*columns).join(groups, key, "left_anti").select(*columns).unionByName(recomputed.join(ids, same).select(*columns))
+    fresh = assign_surrogate_keys(recomputed.select(*key).join(mart.select(*key), key, "left_anti"), key, int(start), "id")
+    return _renewed(mart, recomputed, fresh, spec)
 
 
 def store_mart(store: TableStore, spec: MartSpec, recomputed: DataFrame, loaded: dt.datetime | None = None) -> int:
@@ -284,18 +294,19 @@ def store_mart(store: TableStore, spec: MartSpec, recomputed: DataFrame, loaded:
     parts = store.months(spec.mart)
     month = F.col("report_period")
     if not store.exists(spec.mart):
-        first = assign_surrogate_keys(recomputed, [spec.entity, *GROUP], 0, "id").select(*spec.schema.fieldNames())
-        return store.write_months(spec.mart, first, month, "id", sort_by=[spec.entity], loaded=loaded)
+        ids = assign_surrogate_keys(recomputed.select(spec.entity, *GROUP), [spec.entity, *GROUP], 0, "id")
+        first = _renewed(store.read_or_empty(spec.mart, spec.schema), recomputed, ids, spec)
+        return store.write_months(spec.mart, first, month, "id", sort_by=[spec.entity], loaded=loaded, gathered=True)
     if parts is None:
         mart = store.read_or_empty(spec.mart, spec.schema)
-        return store.write_months(spec.mart, apply_mart_delta(mart, recomputed, spec), month, "id", sort_by=[spec.entity], loaded=loaded)
+        return store.write_months(spec.mart, apply_mart_delta(mart, recomputed, spec), month, "id", sort_by=[spec.entity], loaded=loaded, gathered=True)
     months = [r[0] for r in recomputed.select(month).distinct().collect()]
     if not months:
         return store.current_version(spec.mart)
     last_id = max((part["highest"] for part in parts.values()), default=0)
     updated = apply_mart_delta(store.read(spec.mart, spec.schema, months=months), recomputed, spec, last_id)
     base = store.current_version(spec.mart)
-    return store.write_months(spec.mart, updated, month, "id", base, months, sort_by=[spec.entity], loaded=loaded)
+    return store.write_months(spec.mart, updated, month, "id", base, months, sort_by=[spec.entity], loaded=loaded, gathered=True)
 
 
 # -- one refresh ---------------------------------------------------------------------------
@@ -372,7 +383,7 @@ def full_refresh(
     # Stored groups that the star no longer has find no partner and drop out.
     mart = store.read_or_empty(spec.mart, spec.schema)
     kept = apply_mart_delta(mart.join(rebuilt.select(*key), key, "left_semi"), rebuilt, spec, _highest_id(store, mart, spec))
-    version = store.write_months(spec.mart, kept, F.col("report_period"), "id", sort_by=[spec.entity])
+    version = store.write_months(spec.mart, kept, F.col("report_period"), "id", sort_by=[spec.entity], gathered=True)
     if on_step:
         on_step("mart")
     loaded = [star[t].agg(F.max("load_dttm")).first()[0] for t in ("f_order", *spec.dimensions)]
@@ -414,7 +425,7 @@ def rewrite_months(store: TableStore, star: Star, spec: MartSpec, arrived: DataF
     base, stored = store.current_version(spec.mart), store.read(spec.mart, spec.schema, months=months)
     key = [spec.entity, *GROUP]
     updated = apply_mart_delta(stored.join(rebuilt.select(*key), key, "left_semi"), rebuilt, spec, _highest_id(store, stored, spec))
-    store.write_months(spec.mart, updated, F.col("report_period"), "id", base, months, sort_by=[spec.entity])
+    store.write_months(spec.mart, updated, F.col("report_period"), "id", base, months, sort_by=[spec.entity], gathered=True)
     return months
 
 

@@ -119,9 +119,12 @@ def customer_report(star: Star, as_of: dt.date = AS_OF, restrict: Restrict | Non
 
     No buyer measure depends on the reporting date; ``as_of`` is accepted so
     both marts share one refresh routine.
+
+    A buyer has few orders in a month, so partial sums would be larger than the orders themselves.
+    The orders are gathered by buyer instead, where they also meet the buyer's own columns.
     """
     detail = _restrict(_facts_with_products(star).select(*_order_columns()), restrict)
-    agg = detail.groupBy("customer_id", "report_period").agg(
+    agg = detail.repartition("customer_id").groupBy("customer_id", "report_period").agg(
         *partial_order_measures(
             [F.mode("craftsman_id", deterministic=True).alias("top_craftsman_id")]
         )

@@ -8,7 +8,7 @@ import pytest
 
 from starmart import schemas
 from starmart.operators.merge import assign_surrogate_keys, merge_upsert
-from starmart.plans import control, incremental, load_audit, warehouse
+from starmart.plans import control, incremental, load_audit, reports, warehouse
 
 DAY, STAMP = dt.date(2023, 5, 1), dt.datetime(2023, 6, 1)
 
@@ -59,11 +59,17 @@ def test_ids_need_no_shuffle_after_the_ranges(large):
 def test_mart_values_are_shuffled_once(large):
     spec = incremental.CUSTOMER_MART
     mart = large.createDataFrame([], spec.schema)
-    assert _shuffles(incremental.apply_mart_delta(mart, mart.drop("id"), spec), "customer_spending") == 2  # stored and new rows
+    assert _shuffles(incremental.apply_mart_delta(mart, mart.drop("id"), spec), "customer_spending") == 1
     star = {t: large.createDataFrame([], schemas.STAR[t]) for t in warehouse.STAR_TABLES}
     assert _shuffles(incremental.mart_reconciliation(mart, star, spec), "customer_spending") == 0
 
 
+def test_orders_meet_their_buyer_in_the_shuffle_that_sums_them_up(large):
+    star = {t: large.createDataFrame([], schemas.STAR[t]) for t in warehouse.STAR_TABLES}
+    assert _shuffles(reports.customer_report(star), "product_price") == 2  # by product, and by buyer
+    assert _shuffles(reports.customer_report(star), "buf") == 0
+
+
 def test_stored_orders_are_compared_with_a_batch_once(large):
     star = {t: large.createDataFrame([], schemas.STAR[t]) for t in warehouse.STAR_TABLES}
     keyed = star["f_order"].drop("order_id", "load_dttm")
